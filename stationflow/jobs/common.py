@@ -75,3 +75,52 @@ def split_forecasts(spark: SparkSession, root: str) -> DataFrame:
 def out(spark: SparkSession, name: str) -> str:
     """Output folder of a job."""
     return job_dir(spark, name)
+
+
+# DuckDB statements over the raw tables (registered as views under their own
+# names) that restate the cleaning rules independently of Spark.  Every query
+# statement in the job modules starts with this chain of named steps:
+# parsed -> timed -> bounded -> clean (end side required) and hourly (both
+# sides required); ghosts, low and removed name the excluded stations; kept is
+# the clean trips that touch no removed station.
+CLEAN_TRIPS_SQL = r"""
+WITH parsed AS (
+  SELECT ride_id, rideable_type,
+    CASE WHEN regexp_full_match(trim(started_at), '\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d{1,6})?')
+         THEN TRY_CAST(replace(trim(started_at), 'T', ' ') AS TIMESTAMP) END AS started_at,
+    CASE WHEN regexp_full_match(trim(ended_at), '\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d{1,6})?')
+         THEN TRY_CAST(replace(trim(ended_at), 'T', ' ') AS TIMESTAMP) END AS ended_at,
+    start_station_name, start_station_id, end_station_name, end_station_id,
+    start_lat, start_lng, end_lat, end_lng, member_casual, source_file
+  FROM rides
+), timed AS (
+  SELECT *, (epoch_us(ended_at) - epoch_us(started_at)) / 60000000.0 AS duration_mins
+  FROM parsed WHERE started_at IS NOT NULL AND ended_at IS NOT NULL
+), bounded AS (
+  SELECT * FROM timed WHERE duration_mins BETWEEN 1 AND 1440
+), clean AS (
+  SELECT * FROM bounded
+  WHERE end_station_name IS NOT NULL AND end_lat IS NOT NULL AND end_lng IS NOT NULL
+), hourly AS (
+  SELECT * FROM bounded
+  WHERE start_station_name IS NOT NULL AND end_station_name IS NOT NULL AND start_lat IS NOT NULL
+    AND start_lng IS NOT NULL AND end_lat IS NOT NULL AND end_lng IS NOT NULL
+), names AS (
+  SELECT start_station_name AS station FROM clean WHERE start_station_name IS NOT NULL
+  UNION SELECT end_station_name FROM clean
+), ghosts AS (
+  SELECT station FROM names
+  WHERE regexp_matches(lower(station), 'test|workshop|maintenance|dot|charging|check|hub|warehouse')
+), low AS (
+  SELECT start_station_name AS station, count(*) AS departures FROM clean
+  WHERE start_station_name IS NOT NULL GROUP BY 1 HAVING count(*) < 5
+), removed AS (
+  SELECT coalesce(g.station, l.station) AS station, g.station IS NOT NULL AS is_ghost,
+         l.station IS NOT NULL AS is_low_activity
+  FROM ghosts g FULL JOIN low l ON g.station = l.station
+), kept AS (
+  SELECT * FROM clean c
+  WHERE NOT EXISTS (SELECT 1 FROM removed x WHERE x.station = c.start_station_name)
+    AND NOT EXISTS (SELECT 1 FROM removed x WHERE x.station = c.end_station_name)
+)
+"""

@@ -59,7 +59,9 @@ def hourly_feature_panel(spark: SparkSession, root: str) -> DataFrame:
 
 def panel_weather_join(spark: SparkSession, root: str) -> DataFrame:
     """The month grid with each hour's weather and the rain and snow flags."""
-    return features.attach_weather(common.months_grid(spark, root), common.weather(spark, root))
+    joined = features.attach_weather(common.months_grid(spark, root), common.weather(spark, root))
+    return joined.select("station", "datetime_hour", "net_demand", "lat", "lng",
+                         *features.WEATHER_MEASURES, "is_raining", "is_snowing")
 
 
 def calendar_features(spark: SparkSession, root: str) -> DataFrame:
@@ -255,3 +257,137 @@ def validation_split(spark: SparkSession, root: str) -> DataFrame:
     """Hourly panel rows labelled train, val (14 days) or test (7 days) by date."""
     return split_ops.validation_split(common.hourly_panel(spark, root)).select(
         "station", "datetime_hour", "date", "split")
+
+
+# --- DuckDB statements of what the jobs above return ---------------------
+
+# Flows of the kept trips (arrivals at the end hour), flows of the hourly build
+# (both ends at the start hour), station positions of each, and both grids.
+_FLOWS_SQL = common.CLEAN_TRIPS_SQL + """
+, legs AS (
+  SELECT start_station_name AS station, date_trunc('hour', started_at) AS datetime_hour, 1 AS o, 0 AS i
+  FROM kept WHERE start_station_name IS NOT NULL
+  UNION ALL SELECT end_station_name, date_trunc('hour', ended_at), 0, 1 FROM kept
+), flow AS (
+  SELECT station, datetime_hour, sum(o)::BIGINT AS outflow, sum(i)::BIGINT AS inflow,
+         (sum(i) - sum(o))::BIGINT AS net_demand
+  FROM legs GROUP BY 1, 2
+), hlegs AS (
+  SELECT start_station_name AS station, date_trunc('hour', started_at) AS datetime_hour, 1 AS o, 0 AS i
+  FROM hourly
+  UNION ALL SELECT end_station_name, date_trunc('hour', started_at), 0, 1 FROM hourly
+), hflow AS (
+  SELECT station, datetime_hour, sum(o)::BIGINT AS outflow, sum(i)::BIGINT AS inflow,
+         (sum(i) - sum(o))::BIGINT AS net_demand
+  FROM hlegs GROUP BY 1, 2
+), kept_ends AS (
+  SELECT start_station_name AS station, start_lat AS lat, start_lng AS lng FROM kept
+  UNION ALL SELECT end_station_name, end_lat, end_lng FROM kept
+), coords AS (
+  SELECT station, avg(lat) AS lat, avg(lng) AS lng FROM kept_ends
+  WHERE station IS NOT NULL AND lat IS NOT NULL AND lng IS NOT NULL GROUP BY station
+), hourly_ends AS (
+  SELECT start_station_name AS station, start_lat AS lat, start_lng AS lng FROM hourly
+  UNION ALL SELECT end_station_name, end_lat, end_lng FROM hourly
+), hcoords AS (
+  SELECT station, avg(lat) AS lat, avg(lng) AS lng FROM hourly_ends GROUP BY station
+), month_hours AS (
+  SELECT unnest(generate_series(m, m + INTERVAL 1 MONTH - INTERVAL 1 HOUR, INTERVAL 1 HOUR)) AS datetime_hour
+  FROM (SELECT DISTINCT date_trunc('month', datetime_hour) AS m FROM flow)
+), range_hours AS (
+  SELECT unnest(generate_series(min(datetime_hour), max(datetime_hour), INTERVAL 1 HOUR)) AS datetime_hour
+  FROM hflow
+), mgrid AS (
+  SELECT c.station, h.datetime_hour, coalesce(f.net_demand, 0)::BIGINT AS net_demand, c.lat, c.lng
+  FROM coords c CROSS JOIN month_hours h
+  LEFT JOIN flow f ON f.station = c.station AND f.datetime_hour = h.datetime_hour
+), rgrid AS (
+  SELECT c.station, h.datetime_hour, coalesce(f.net_demand, 0)::BIGINT AS net_demand, c.lat, c.lng
+  FROM hcoords c CROSS JOIN range_hours h
+  LEFT JOIN hflow f ON f.station = c.station AND f.datetime_hour = h.datetime_hour
+), hpanel AS (
+  SELECT station, CAST(datetime_hour AS DATE) AS date, hour(datetime_hour)::INTEGER AS hour, datetime_hour,
+         CASE WHEN isodow(datetime_hour) >= 6 THEN 1 ELSE 0 END AS is_weekend,
+         net_demand::DOUBLE AS net_demand, lat, lng,
+         sin(2 * pi() * hour(datetime_hour) / 24.0) AS hour_sin,
+         cos(2 * pi() * hour(datetime_hour) / 24.0) AS hour_cos,
+         (isodow(datetime_hour) - 1)::INTEGER AS day_of_week,
+         sin(2 * pi() * (isodow(datetime_hour) - 1) / 7.0) AS day_sin,
+         cos(2 * pi() * (isodow(datetime_hour) - 1) / 7.0) AS day_cos,
+         lag(net_demand, 1) OVER w::DOUBLE AS lag_1h, lag(net_demand, 2) OVER w::DOUBLE AS lag_2h,
+         lag(net_demand, 3) OVER w::DOUBLE AS lag_3h, lag(net_demand, 24) OVER w::DOUBLE AS lag_24h,
+         avg(net_demand) OVER (w ROWS BETWEEN 3 PRECEDING AND 1 PRECEDING) AS rolling_mean_3h,
+         row_number() OVER w AS rn
+  FROM rgrid WINDOW w AS (PARTITION BY station ORDER BY datetime_hour)
+)
+"""
+
+STATION_HOUR_COUNTS_SQL = _FLOWS_SQL + """
+SELECT CASE WHEN o = 1 THEN 'departure' ELSE 'arrival' END AS side, station, datetime_hour,
+       count(*)::BIGINT AS trips
+FROM legs GROUP BY 1, 2, 3
+"""
+
+STATION_HOUR_NET_FLOW_SQL = _FLOWS_SQL + "SELECT station, datetime_hour, outflow, inflow, net_demand FROM flow"
+
+STATION_HOUR_NET_FLOW_START_SQL = _FLOWS_SQL + """
+SELECT station, datetime_hour, outflow, inflow, net_demand FROM hflow
+"""
+
+MONTHLY_FLOW_ROW_COUNTS_SQL = _FLOWS_SQL + """
+SELECT strftime(datetime_hour, '%Y%m') AS month_key, count(*)::BIGINT AS rows FROM flow GROUP BY 1
+"""
+
+STATION_HOUR_GRID_MONTHS_SQL = _FLOWS_SQL + "SELECT station, datetime_hour, net_demand, lat, lng FROM mgrid"
+
+STATION_HOUR_GRID_RANGE_SQL = _FLOWS_SQL + "SELECT station, datetime_hour, net_demand, lat, lng FROM rgrid"
+
+HOURLY_FEATURE_PANEL_SQL = _FLOWS_SQL + """
+SELECT station, date, hour, datetime_hour, is_weekend, net_demand, lat, lng, hour_sin, hour_cos,
+       day_of_week, day_sin, day_cos, lag_1h, lag_2h, lag_3h, lag_24h, rolling_mean_3h
+FROM hpanel WHERE rn > 24
+"""
+
+STATION_ENCODING_SQL = _FLOWS_SQL + """
+SELECT station, (row_number() OVER (ORDER BY station COLLATE "binary") - 1)::INTEGER AS station_id
+FROM (SELECT DISTINCT station FROM hpanel WHERE rn > 24)
+"""
+
+STATION_ACTIVITY_SQL = _FLOWS_SQL + """
+SELECT station, activity,
+       row_number() OVER (ORDER BY activity DESC, station COLLATE "binary")::INTEGER AS rank
+FROM (SELECT station, sum(abs(net_demand))::BIGINT AS activity FROM mgrid GROUP BY station)
+"""
+
+# Weather lines: line 4 of each file names the columns; a header field binds
+# by its text before ' ('.
+WEATHER_HOURS_SQL = r"""
+WITH hdr AS (
+  SELECT file_name, list_transform(string_split(line, ','), lambda x: split_part(x, ' (', 1)) AS h
+  FROM weather_lines WHERE line_no = 4
+), data AS (
+  SELECT string_split(w.line, ',') AS f, h FROM weather_lines w JOIN hdr USING (file_name)
+  WHERE w.line_no > 4
+), typed AS (
+  SELECT CASE WHEN regexp_full_match(f[list_position(h, 'time')], '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}')
+              THEN TRY_CAST(replace(f[list_position(h, 'time')], 'T', ' ') || ':00' AS TIMESTAMP)
+         END AS datetime_hour,
+         TRY_CAST(f[list_position(h, 'temperature_2m')] AS DOUBLE) AS temp_2m,
+         TRY_CAST(f[list_position(h, 'relative_humidity_2m')] AS DOUBLE) AS rh_2m,
+         TRY_CAST(f[list_position(h, 'rain')] AS DOUBLE) AS rain_mm,
+         TRY_CAST(f[list_position(h, 'snowfall')] AS DOUBLE) AS snow_cm,
+         TRY_CAST(f[list_position(h, 'wind_speed_10m')] AS DOUBLE) AS wind_kmh,
+         TRY_CAST(f[list_position(h, 'precipitation')] AS DOUBLE) AS precip_mm,
+         TRY_CAST(f[list_position(h, 'cloud_cover')] AS DOUBLE) AS cloud_cover,
+         TRY_CAST(f[list_position(h, 'cloud_cover_low')] AS DOUBLE) AS cloud_low,
+         TRY_CAST(f[list_position(h, 'cloud_cover_mid')] AS DOUBLE) AS cloud_mid,
+         TRY_CAST(f[list_position(h, 'cloud_cover_high')] AS DOUBLE) AS cloud_high
+  FROM data
+)
+SELECT * FROM typed WHERE datetime_hour IS NOT NULL
+"""
+
+WEATHER_DUPLICATE_HOURS_SQL = WEATHER_HOURS_SQL.replace("SELECT * FROM typed WHERE datetime_hour IS NOT NULL", """
+SELECT datetime_hour, count(*)::BIGINT AS rows, (count(*) - 1)::BIGINT AS extra FROM typed
+WHERE datetime_hour IS NOT NULL GROUP BY 1 HAVING count(*) > 1
+""")

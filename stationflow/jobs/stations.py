@@ -76,3 +76,72 @@ def imbalance_snapshot(spark: SparkSession, root: str, hour: int = 8) -> DataFra
     """Sources and sinks at one hour of day and their magnitudes."""
     from stationflow.operators.explore import imbalance_snapshot as snapshot
     return snapshot(hour_of_day_station_flow(spark, root), hour)
+
+
+# --- DuckDB statements of what the jobs above return ---------------------
+
+_C = common.CLEAN_TRIPS_SQL
+
+GHOST_STATIONS_SQL = _C + "SELECT station FROM ghosts"
+
+LOW_ACTIVITY_STATIONS_SQL = _C + "SELECT station, departures::BIGINT AS departures FROM low"
+
+STATIONS_TO_REMOVE_SQL = _C + "SELECT station, is_ghost, is_low_activity FROM removed"
+
+STATION_EXCLUSION_SQL = _C + """
+SELECT ride_id, rideable_type, started_at, ended_at, start_station_name, start_station_id,
+       end_station_name, end_station_id, start_lat, start_lng, end_lat, end_lng, member_casual,
+       source_file, duration_mins
+FROM kept
+"""
+
+STATION_COORDINATES_SQL = _C + """
+, ends AS (
+  SELECT start_station_name AS station, start_lat AS lat, start_lng AS lng FROM kept
+  UNION ALL SELECT end_station_name, end_lat, end_lng FROM kept
+)
+SELECT station, avg(lat) AS lat, avg(lng) AS lng, count(*)::BIGINT AS observations FROM ends
+WHERE station IS NOT NULL AND lat IS NOT NULL AND lng IS NOT NULL GROUP BY station
+"""
+
+TOP_START_STATIONS_SQL = _C + """
+SELECT * FROM (
+  SELECT row_number() OVER (ORDER BY count(*) DESC, start_station_name COLLATE "binary")::INTEGER AS rank,
+         start_station_name AS station, count(*)::BIGINT AS trip_count
+  FROM kept WHERE start_station_name IS NOT NULL GROUP BY start_station_name
+) WHERE rank <= 10
+"""
+
+TOP_END_STATIONS_SQL = _C + """
+SELECT * FROM (
+  SELECT row_number() OVER (ORDER BY count(*) DESC, end_station_name COLLATE "binary")::INTEGER AS rank,
+         end_station_name AS station, count(*)::BIGINT AS trip_count
+  FROM kept GROUP BY end_station_name
+) WHERE rank <= 10
+"""
+
+HOUR_OF_DAY_STATION_FLOW_SQL = _C + """
+, legs AS (
+  SELECT start_station_name AS station, hour(started_at) AS hour, 1 AS o, 0 AS i FROM clean
+  WHERE start_station_name IS NOT NULL
+  UNION ALL SELECT end_station_name, hour(started_at), 0, 1 FROM clean
+), ends AS (
+  SELECT start_station_name AS station, start_lat AS lat, start_lng AS lng FROM clean
+  UNION ALL SELECT end_station_name, end_lat, end_lng FROM clean
+), coords AS (
+  SELECT station, avg(lat) AS lat, avg(lng) AS lng FROM ends
+  WHERE station IS NOT NULL AND lat IS NOT NULL AND lng IS NOT NULL GROUP BY station
+)
+SELECT l.station, l.hour::INTEGER AS hour, sum(o)::BIGINT AS outflow, sum(i)::BIGINT AS inflow,
+       (sum(i) - sum(o))::BIGINT AS net_flow, any_value(c.lat) AS lat, any_value(c.lng) AS lng
+FROM legs l LEFT JOIN coords c ON c.station = l.station GROUP BY l.station, l.hour
+"""
+
+IMBALANCE_SNAPSHOT_SQL = HOUR_OF_DAY_STATION_FLOW_SQL.replace(
+    "SELECT l.station, l.hour::INTEGER", ", flow AS (SELECT l.station, l.hour::INTEGER", 1) + """
+)
+SELECT station, lat, lng, net_flow, abs(net_flow)::BIGINT AS magnitude,
+       CASE WHEN net_flow > 0 THEN 'sink' WHEN net_flow < 0 THEN 'source' ELSE 'balanced' END AS role,
+       (max(abs(net_flow)) OVER ())::BIGINT AS max_magnitude
+FROM flow WHERE hour = 8
+"""

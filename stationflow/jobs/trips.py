@@ -102,3 +102,108 @@ def weekday_trips_by_rider(spark: SparkSession, root: str) -> DataFrame:
     """Kept trips by day of week and rider type."""
     return explore.weekday_by_rider(common.kept_trips(spark, root))
 
+
+
+# --- DuckDB statements of what the jobs above return ---------------------
+
+_C = common.CLEAN_TRIPS_SQL
+
+TRIP_TIME_PARSE_SQL = _C + """
+SELECT ride_id, source_file, started_at, ended_at FROM parsed
+WHERE started_at IS NOT NULL AND ended_at IS NOT NULL
+"""
+
+TRIP_DURATION_FILTER_SQL = _C + """
+SELECT ride_id, source_file, started_at, ended_at, duration_mins FROM bounded
+"""
+
+CLEANED_TRIPS_SQL = _C + """
+SELECT ride_id, rideable_type, started_at, ended_at, start_station_name, start_station_id,
+       end_station_name, end_station_id, start_lat, start_lng, end_lat, end_lng, member_casual,
+       source_file, duration_mins
+FROM clean
+"""
+
+CLEANING_SUMMARY_SQL = _C + """
+, labelled AS (
+  SELECT CASE WHEN started_at IS NULL OR ended_at IS NULL THEN 'drop_invalid_timestamp'
+              WHEN (epoch_us(ended_at) - epoch_us(started_at)) / 60000000.0 < 1 THEN 'drop_duration_lt_1m'
+              WHEN (epoch_us(ended_at) - epoch_us(started_at)) / 60000000.0 > 1440 THEN 'drop_duration_gt_1440m'
+              WHEN end_station_name IS NULL OR end_lat IS NULL OR end_lng IS NULL
+                THEN 'drop_missing_end_station_or_coords' END AS reason
+  FROM parsed
+)
+SELECT 'raw_rows' AS metric, count(*)::BIGINT AS value FROM labelled
+UNION ALL SELECT m, (SELECT count(*) FROM labelled WHERE reason = m)::BIGINT
+FROM (VALUES ('drop_invalid_timestamp'), ('drop_duration_lt_1m'), ('drop_duration_gt_1440m'),
+             ('drop_missing_end_station_or_coords')) v(m)
+"""
+
+NULL_PROFILE_SQL = """
+WITH counts AS (
+  UNPIVOT (SELECT count(*) - count(ride_id) AS ride_id, count(*) - count(rideable_type) AS rideable_type,
+                  count(*) - count(started_at) AS started_at, count(*) - count(ended_at) AS ended_at,
+                  count(*) - count(start_station_name) AS start_station_name,
+                  count(*) - count(start_station_id) AS start_station_id,
+                  count(*) - count(end_station_name) AS end_station_name,
+                  count(*) - count(end_station_id) AS end_station_id,
+                  count(*) - count(start_lat) AS start_lat, count(*) - count(start_lng) AS start_lng,
+                  count(*) - count(end_lat) AS end_lat, count(*) - count(end_lng) AS end_lng,
+                  count(*) - count(member_casual) AS member_casual,
+                  count(*) - count(source_file) AS source_file
+           FROM rides)
+  ON COLUMNS(*) INTO NAME column_name VALUE null_count
+)
+SELECT column_name, null_count::BIGINT AS null_count,
+       100.0 * null_count / (SELECT count(*) FROM rides) AS null_pct
+FROM counts
+"""
+
+RIDE_DUPLICATE_IDS_SQL = """
+SELECT ride_id, count(*)::BIGINT AS lines, count(DISTINCT source_file)::BIGINT AS files,
+       (count(*) - 1)::BIGINT AS copies,
+       count(DISTINCT (rideable_type, started_at, ended_at, start_station_name, start_station_id,
+                       end_station_name, end_station_id, start_lat, start_lng, end_lat, end_lng,
+                       member_casual)) = 1 AS identical
+FROM rides GROUP BY ride_id HAVING count(*) > 1
+"""
+
+TRIP_FILES_FOR_YEARS_SQL = """
+SELECT * FROM rides
+WHERE regexp_matches(source_file, '^[0-9]{6}')
+  AND CAST(substr(source_file, 1, 4) AS INTEGER) IN (2023, 2024, 2025)
+"""
+
+MONTHLY_TRIP_VOLUME_SQL = _C + """
+SELECT strftime(started_at, '%Y-%m') AS month, count(*)::BIGINT AS trips FROM hourly GROUP BY 1
+"""
+
+SYSTEM_HOURLY_HEARTBEAT_SQL = _C + """
+SELECT date_trunc('hour', started_at) AS datetime_hour, count(*)::BIGINT AS trips FROM clean GROUP BY 1
+"""
+
+HOURLY_TRIPS_BY_RIDER_SQL = _C + """
+SELECT hour(started_at)::INTEGER AS hour, member_casual, count(*)::BIGINT AS trip_count
+FROM kept GROUP BY 1, 2
+"""
+
+HOURLY_TRIPS_BY_DAYTYPE_SQL = _C + """
+SELECT hour(started_at)::INTEGER AS hour,
+       CASE WHEN isodow(started_at) >= 6 THEN 'weekend' ELSE 'weekday' END AS day_type,
+       count(*)::BIGINT AS trip_count
+FROM kept GROUP BY 1, 2
+"""
+
+HOURLY_RIDER_PIVOT_SQL = _C + """
+SELECT h.hour::INTEGER AS hour,
+       count(k.ride_id) FILTER (WHERE k.member_casual = 'member')::BIGINT AS member,
+       count(k.ride_id) FILTER (WHERE k.member_casual = 'casual')::BIGINT AS casual
+FROM range(24) h(hour) LEFT JOIN kept k ON hour(k.started_at) = h.hour
+GROUP BY 1
+"""
+
+WEEKDAY_TRIPS_BY_RIDER_SQL = _C + """
+SELECT (isodow(started_at) - 1)::INTEGER AS day_of_week, dayname(started_at) AS day_name, member_casual,
+       count(*)::BIGINT AS trip_count
+FROM kept GROUP BY 1, 2, 3
+"""

@@ -99,28 +99,53 @@ def describe_column(df: DataFrame, column: str, name: str | None = None) -> Data
 def feature_correlation(df: DataFrame, cols=CORRELATION_FEATURES) -> DataFrame:
     """Pairwise-complete Pearson correlation of every ordered pair, long form.
 
-    One aggregate computes each unordered pair once; zero variance or fewer than
-    two complete rows give null, and the diagonal is exactly 1 otherwise.
+    Rows are grouped by which of the columns are null (a handful of patterns),
+    and each group keeps only plain sums of shifted values and their products,
+    so the pass over the panel is one partially aggregated hash aggregate of
+    sums.  Values are shifted by each column's mean first, which leaves the
+    correlation unchanged and keeps the sums free of cancellation.  A pair then
+    combines the groups where both columns are present.  Zero variance or fewer
+    than two complete rows give null; the diagonal is exactly 1 otherwise.
     """
     cols = list(cols)
-    aggs = []
-    for i, a in enumerate(cols):
-        for b in cols[i:]:
-            x, y = F.col(a).cast("double"), F.col(b).cast("double")
-            both = x.isNotNull() & y.isNotNull()
-            xs, ys = F.when(both, x), F.when(both, y)
-            n = F.count_if(both)
-            sx, sy = F.stddev_samp(xs), F.stddev_samp(ys)
-            r = F.corr(xs, ys) if a != b else F.lit(1.0)
-            aggs.append(F.when((n >= 2) & (sx > 0) & (sy > 0), r).alias(f"{i}_{cols.index(b)}"))
-    row = df.agg(*aggs)
+    k = len(cols)
+    values = [F.col(c).cast("double") for c in cols]
+    shift = df.agg(*[F.avg(v).alias(f"m{i}") for i, v in enumerate(values)])
+    shifted = df.crossJoin(F.broadcast(shift)).select(
+        *[(values[i] - F.coalesce(F.col(f"m{i}"), F.lit(0.0))).alias(f"x{i}") for i in range(k)])
+    mask = sum((F.when(F.col(f"x{i}").isNotNull(), 1 << i).otherwise(0) for i in range(k)), F.lit(0))
+    sums = [F.sum(F.coalesce(F.col(f"x{i}"), F.lit(0.0))).alias(f"s{i}") for i in range(k)]
+    prods = [F.sum(F.coalesce(F.col(f"x{i}") * F.col(f"x{j}"), F.lit(0.0))).alias(f"p{i}_{j}")
+             for i in range(k) for j in range(i, k)]
+    groups = shifted.groupBy(mask.alias("mask")).agg(F.count(F.lit(1)).alias("n"), *sums, *prods)
     pairs = []
-    for i, a in enumerate(cols):
-        for j, b in enumerate(cols):
-            key = f"{min(i, j)}_{max(i, j)}"
-            pairs.append(F.struct(F.lit(a).alias("feature_a"), F.lit(b).alias("feature_b"),
-                                  F.col(key).alias("corr")))
-    return row.select(F.inline(F.array(*pairs)))
+    for i in range(k):
+        for j in range(k):
+            a, b = min(i, j), max(i, j)
+            pairs.append(F.struct(
+                F.lit(i).alias("i"), F.lit(j).alias("j"),
+                F.col(f"s{i}").alias("sx"), F.col(f"s{j}").alias("sy"),
+                F.col(f"p{i}_{i}").alias("sxx"), F.col(f"p{j}_{j}").alias("syy"),
+                F.col(f"p{a}_{b}").alias("sxy")))
+    long = groups.select("mask", "n", F.inline(F.array(*pairs)))
+    both = F.expr("(shiftright(mask, i) & 1) = 1 AND (shiftright(mask, j) & 1) = 1")
+    totals = long.filter(both).groupBy("i", "j").agg(
+        F.sum("n").alias("n"), F.sum("sx").alias("sx"), F.sum("sy").alias("sy"),
+        F.sum("sxx").alias("sxx"), F.sum("syy").alias("syy"), F.sum("sxy").alias("sxy"))
+    n = F.col("n").cast("double")
+    vx = F.col("sxx") - F.col("sx") * F.col("sx") / n
+    vy = F.col("syy") - F.col("sy") * F.col("sy") / n
+    cxy = F.col("sxy") - F.col("sx") * F.col("sy") / n
+    ok = (F.col("n") >= 2) & (vx > 0) & (vy > 0)
+    r = F.when(F.col("i") == F.col("j"), F.lit(1.0)).otherwise(
+        F.greatest(F.lit(-1.0), F.least(F.lit(1.0), cxy / F.sqrt(vx * vy))))
+    names = F.array(*[F.lit(c) for c in cols])
+    spark = df.sparkSession
+    every = spark.range(k * k).select((F.col("id") / k).cast("int").alias("i"),
+                                      (F.col("id") % k).cast("int").alias("j"))
+    return (every.join(totals, ["i", "j"], "left")
+                 .select(names[F.col("i")].alias("feature_a"), names[F.col("j")].alias("feature_b"),
+                         F.when(ok, r).alias("corr")))
 
 
 def dataset_overview(df: DataFrame, by: str | None = None, scopes=None) -> DataFrame:

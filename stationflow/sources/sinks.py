@@ -46,12 +46,15 @@ def write_report(df: DataFrame, path: str, fmt: str = "csv") -> DataFrame:
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Overwrite ``path`` with ``df`` as CSV with a header; doubles keep full precision."""
+    """Overwrite ``path`` with ``df`` as CSV with a header; doubles keep full precision
+    and text keeps its leading and trailing spaces."""
     (df.write.mode("overwrite").option("header", True)
+       .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
        .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").csv(path))
 
 
 def read_csv(spark, path: str, schema: str) -> DataFrame:
     """Read a CSV written by :func:`write_csv` with its declared schema."""
     return (spark.read.option("header", True).option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
+            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
             .schema(schema).csv(path))

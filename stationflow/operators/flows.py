@@ -36,6 +36,11 @@ def _net(legs: DataFrame, key_name: str, net_name: str = "net_demand") -> DataFr
                 .withColumn(net_name, F.col("inflow") - F.col("outflow")))
 
 
+def legs(trips: DataFrame, arrival: str = "end") -> DataFrame:
+    """One row per trip end with ``station``, ``datetime_hour`` and 0/1 ``o`` and ``i``."""
+    return _legs(trips, arrival, hour_floor).withColumnRenamed("k", "datetime_hour")
+
+
 def net_flow(trips: DataFrame, arrival: str = "end") -> DataFrame:
     """Sparse ``(station, datetime_hour) -> outflow, inflow, net_demand``.
 

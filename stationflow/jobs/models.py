@@ -167,3 +167,116 @@ def random_forest_train(spark: SparkSession, root: str) -> DataFrame:
     write_report(trees.impurity_importance(model, split_ops.ID13, spark), f"{base}/importance", "csv")
     preds = scored.filter(F.col("split") == "test").drop("split")
     return write_table(preds, f"{base}/predictions")
+
+
+# --- per-station ARIMAX ------------------------------------------------------
+
+def _arimax_rows(spark: SparkSession, root: str, base: str, split: str) -> DataFrame:
+    """Stored hourly panel rows with ``split`` by holdout ('holdout') or validation window."""
+    panel = common.hourly_panel(spark, root)
+    rows = split_ops.holdout_split(panel) if split == "holdout" else split_ops.validation_split(panel)
+    return write_table(rows, f"{base}/rows")
+
+
+def _chosen(spark: SparkSession, root: str, k: int) -> DataFrame:
+    from stationflow.jobs.stations import station_selection_top_activity
+    return station_selection_top_activity(spark, root, k).select("station")
+
+
+def _forecast_job(rows: DataFrame, exog, order, seasonal, min_train: int, train_splits=("train",)):
+    from stationflow.models import arimax
+
+    def run(pdf):
+        return arimax.station_forecast(pdf, exog, order, seasonal, min_train, train_splits, "test")
+
+    cols = ["station", "datetime_hour", "split", "net_demand", *exog]
+    return rows.select(*cols).groupBy("station").applyInPandas(run, arimax.FORECAST_SCHEMA)
+
+
+def _write_forecasts(out: DataFrame, base: str) -> DataFrame:
+    stored = write_table(out, f"{base}/forecast_rows")
+    coefs = stored.filter(F.col("coef").isNotNull()).select("station", "status", "train_rows", "coef")
+    write_table(coefs, f"{base}/coefficients")
+    per = stored.groupBy("station").agg(
+        F.first("status").alias("status"), F.first("train_rows").alias("train_rows"),
+        F.count(F.lit(1)).alias("test_rows"), F.first("seconds").alias("train_seconds"),
+        F.avg(F.abs(F.col("y_true") - F.col("y_pred"))).alias("mae"),
+        F.sqrt(F.avg((F.col("y_true") - F.col("y_pred")) ** 2)).alias("rmse"))
+    write_report(per, f"{base}/station_metrics", "csv")
+    ok = stored.filter(F.col("status") == "ok")
+    macro = per.filter(F.col("status") == "ok").agg(
+        F.lit("macro").alias("kind"), F.count(F.lit(1)).alias("stations"), F.avg("mae").alias("mae"),
+        F.avg("rmse").alias("rmse"))
+    pooled = ok.agg(F.lit("pooled").alias("kind"), F.count_distinct("station").alias("stations"),
+                    F.avg(F.abs(F.col("y_true") - F.col("y_pred"))).alias("mae"),
+                    F.sqrt(F.avg((F.col("y_true") - F.col("y_pred")) ** 2)).alias("rmse"))
+    write_report(macro.unionByName(pooled), f"{base}/macro_vs_pooled", "csv")
+    return stored.select("station", "datetime_hour", "y_true",
+                         F.when(F.col("status") == "ok", F.col("y_pred")).alias("y_pred"), "status")
+
+
+def arimax_station_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """ARIMAX (1,0,1) on the nine lag and calendar regressors, per station, over the test week."""
+    base = model_dir(spark, "arimax_station_forecast", root)
+    rows = _arimax_rows(spark, root, base, "holdout")
+    out = _forecast_job(rows, split_ops.EXOG9, (1, 0, 1), (0, 0, 0, 0), min_train=200)
+    return _write_forecasts(out, base)
+
+
+def arimax_seasonal_forecast(spark: SparkSession, root: str, k: int = 30) -> DataFrame:
+    """Seasonal ARIMAX (1,0,1)(1,0,1,24) for the 30 most active stations over the test week."""
+    base = model_dir(spark, "arimax_seasonal_forecast", root)
+    rows = _arimax_rows(spark, root, base, "holdout").join(_chosen(spark, root, k), "station", "left_semi")
+    out = _forecast_job(rows, split_ops.EXOG9, (1, 0, 1), (1, 0, 1, 24), min_train=504)
+    return _write_forecasts(out, base)
+
+
+def _order_search(spark: SparkSession, root: str, name: str, exog, grid, tune_k: int, final_k: int,
+                  min_train: int) -> DataFrame:
+    from stationflow.models import arimax
+
+    base = model_dir(spark, name, root)
+    rows = _arimax_rows(spark, root, base, "validation")
+    tune = rows.join(_chosen(spark, root, tune_k), "station", "left_semi")
+
+    def run(pdf):
+        return arimax.search_station(pdf, exog, grid, min_train)
+
+    cols = ["station", "datetime_hour", "split", "net_demand", *exog]
+    per = write_table(tune.select(*cols).groupBy("station").applyInPandas(run, arimax.SEARCH_SCHEMA),
+                      f"{base}/station_trials")
+    texts = spark.createDataFrame(
+        [(i + 1, arimax.order_text(o), arimax.order_text(s)) for i, (o, s) in enumerate(grid)],
+        "trial int, order string, seasonal_order string")
+    ok = F.col("status") == "ok"
+    scores = per.groupBy("trial").agg(
+        F.count_if(ok).cast("int").alias("stations_ok"),
+        F.avg(F.when(ok, F.col("val_mae"))).alias("val_mae_mean"),
+        F.avg(F.when(ok, F.col("val_rmse"))).alias("val_rmse_mean"), F.sum("seconds").alias("seconds"))
+    trials = texts.join(scores, "trial", "left").select(
+        "trial", "order", "seasonal_order", F.coalesce("stations_ok", F.lit(0)).alias("stations_ok"),
+        "val_mae_mean", "val_rmse_mean", F.coalesce("seconds", F.lit(0.0)).alias("seconds"))
+    trials = write_report(trials, f"{base}/trials", "csv")
+    best = trials.filter(F.col("val_mae_mean").isNotNull()).orderBy("val_mae_mean", "trial").limit(1)
+    write_report(best, f"{base}/best", "json")
+    winner = best.select("trial").collect()
+    if winner:
+        order, seasonal = grid[winner[0]["trial"] - 1]
+        final = rows.join(_chosen(spark, root, final_k), "station", "left_semi")
+        refit = _forecast_job(final, exog, order, seasonal, min_train, train_splits=("train", "val"))
+        _write_forecasts(refit, f"{base}/refit")
+    return trials
+
+
+def arimax_order_search(spark: SparkSession, root: str) -> DataFrame:
+    """All 64 (p,d,q)(P,D,Q,24) orders with 0/1 terms scored on the validation window."""
+    import itertools
+    grid = [((p, d, q), (P, D, Q, 24)) for p, d, q, P, D, Q in itertools.product((0, 1), repeat=6)]
+    return _order_search(spark, root, "arimax_order_search", split_ops.EXOG9, grid, 12, 30, 720)
+
+
+def arimax_safe_order_search(spark: SparkSession, root: str) -> DataFrame:
+    """The 32 orders without seasonal differencing, calendar regressors only, scored on levels."""
+    import itertools
+    grid = [((p, d, q), (P, 0, Q, 24)) for p, d, q, P, Q in itertools.product((0, 1), repeat=5)]
+    return _order_search(spark, root, "arimax_safe_order_search", split_ops.EXOG4, grid, 8, 20, 720)

@@ -280,3 +280,114 @@ def arimax_safe_order_search(spark: SparkSession, root: str) -> DataFrame:
     import itertools
     grid = [((p, d, q), (P, 0, Q, 24)) for p, d, q, P, Q in itertools.product((0, 1), repeat=5)]
     return _order_search(spark, root, "arimax_safe_order_search", split_ops.EXOG4, grid, 8, 20, 720)
+
+
+# --- neural regressor --------------------------------------------------------
+
+def _scaled_rows(rows: DataFrame, fit_on: DataFrame, features):
+    """Rows with features and ``label`` scaled by ``fit_on``'s mean and population deviation."""
+    from stationflow.models import scaling
+    cols = [*features, "label"]
+    scaler = scaling.fit_scaler(fit_on, cols)
+    return scaling.transform(rows, scaler, cols), scaler
+
+
+def _unscaled_prediction(scored: DataFrame, scaler) -> DataFrame:
+    from stationflow.models import scaling
+    return scored.withColumn("y_pred", scaling.inverse(F.col("y_pred"), *scaler["label"]))
+
+
+def _mlp_fit_score(spark, train: DataFrame, target: DataFrame, features, settings: dict):
+    """Fit on ``train`` and score ``target``; returns (params, scaler, history, scored target)."""
+    from stationflow.models import mlp
+    train_s, scaler = _scaled_rows(train, train, features)
+    params, history = mlp.fit(train_s, features, **settings)
+    target_s, _ = _scaled_rows(target, train, features)
+    pb = spark.sparkContext.broadcast(params)
+    scored = mlp.score(pb, target_s.select("station", "datetime_hour", "split", *features, "label"), features)
+    out = _unscaled_prediction(scored, scaler).join(
+        target.select("station", "datetime_hour", F.col("label").alias("y_true")), ["station", "datetime_hour"])
+    return params, scaler, history, out
+
+
+def _scaler_table(spark, scaler):
+    return spark.createDataFrame([(c, float(m), float(s)) for c, (m, s) in scaler.items()],
+                                 "column string, mean double, sd double")
+
+
+def mlp_train(spark: SparkSession, root: str) -> DataFrame:
+    """Network (128, 64) on the 14 standardised features, scored on the final week.
+
+    Saves the parameters and scalers, train and test metrics with sMAPE, and
+    the per-epoch training loss.
+    """
+    from stationflow.models import mlp
+    base = model_dir(spark, "mlp_train", root)
+    rows = hourly_model_rows(spark, root, base)
+    train = rows.filter(F.col("split") == "train")
+    settings = {"layers": (128, 64), "alpha": 1e-4, "rate": 1e-3, "batch": 4096, "epochs": 50, "patience": 5}
+    params, scaler, history, scored = _mlp_fit_score(spark, train, rows, split_ops.DOW14, settings)
+    mlp.save(params, f"{base}/model/params", spark)
+    write_table(_scaler_table(spark, scaler), f"{base}/model/scalers")
+    write_report(spark.createDataFrame(history, "epoch int, train_loss double, holdout_mse double"),
+                 f"{base}/epochs", "csv")
+    stored = write_table(scored.select("station", "datetime_hour", "split", "y_true", "y_pred"),
+                         f"{base}/scored")
+    m = evaluate.grouped_metrics(stored, "split").join(
+        stored.groupBy("split").agg(F.avg(F.lit(2.0) * F.abs(F.col("y_true") - F.col("y_pred")) /
+                                          (F.abs("y_true") + F.abs("y_pred") + F.lit(1e-8))).alias("smape")),
+        "split")
+    write_report(m, f"{base}/metrics", "json")
+    return stored.filter(F.col("split") == "test").select("station", "datetime_hour", "y_true", "y_pred")
+
+
+# The random search space of the neural regressor.
+MLP_SPACE = {
+    "layers": [(128, 64), (256, 128), (256, 128, 64), (128, 128)],
+    "alpha": [1e-5, 1e-4, 5e-4, 1e-3],
+    "rate": [5e-4, 1e-3, 2e-3],
+    "batch": [1024, 2048, 4096],
+    "epochs": [35, 50],
+}
+
+
+def draw_trials(n: int = 12, seed: int = 42) -> list[dict]:
+    import numpy as np
+    rng = np.random.default_rng(seed)
+    return [{k: vals[int(rng.integers(len(vals)))] for k, vals in MLP_SPACE.items()} for _ in range(n)]
+
+
+def mlp_random_search(spark: SparkSession, root: str, trials: int = 12) -> DataFrame:
+    """Random search on the validation window; the best is refit on train plus val.
+
+    Writes the trials, the best settings (for reuse), and the refit model's test
+    predictions and metrics.
+    """
+    import time
+
+    base = model_dir(spark, "mlp_random_search", root)
+    panel = with_station_ids(common.hourly_panel(spark, root))
+    rows = write_table(split_ops.validation_split(panel).withColumn("label", F.col("net_demand").cast("double")),
+                       f"{base}/rows")
+    train, val = rows.filter(F.col("split") == "train"), rows.filter(F.col("split") == "val")
+    out = []
+    for i, s in enumerate(draw_trials(trials), start=1):
+        t0 = time.perf_counter()
+        _, _, _, scored = _mlp_fit_score(spark, train, val, split_ops.DOW14, {**s, "patience": 5})
+        m = evaluate.metrics(scored).first()
+        out.append((i, str(tuple(s["layers"])), str(s["alpha"]), str(s["rate"]), str(s["batch"]),
+                    str(s["epochs"]), float(m["mae"]), float(m["rmse"]), time.perf_counter() - t0))
+    best = min(out, key=lambda r: (r[6], r[0]))
+    table = spark.createDataFrame(
+        [r + (r[0] == best[0],) for r in out],
+        "trial int, hidden_layers string, alpha string, learning_rate string, batch_size string, "
+        "epochs string, val_mae double, val_rmse double, train_seconds double, best boolean")
+    table = write_report(table, f"{base}/trials", "csv")
+    write_report(table.filter("best"), f"{base}/best_params", "json")
+    chosen = draw_trials(trials)[best[0] - 1]
+    both = rows.filter(F.col("split").isin("train", "val"))
+    test = rows.filter(F.col("split") == "test")
+    _, _, _, scored = _mlp_fit_score(spark, both, test, split_ops.DOW14, {**chosen, "patience": 5})
+    preds = write_table(scored.select("station", "datetime_hour", "y_true", "y_pred"), f"{base}/test_predictions")
+    write_report(evaluate.metrics(preds), f"{base}/test_metrics", "json")
+    return table

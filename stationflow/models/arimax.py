@@ -43,6 +43,30 @@ def _lagged(x: np.ndarray, lags, start: int) -> np.ndarray:
     return np.column_stack([x[start - lag:n - lag] for lag in lags]) if lags else np.empty((n - start, 0))
 
 
+def stabilise(coef: np.ndarray, lags, limit: float = 0.99) -> np.ndarray:
+    """Shrink AR coefficients so every root of ``1 - sum(a_l z^l)`` lies outside the unit circle.
+
+    The companion matrix's eigenvalues are the inverse roots; when the largest
+    reaches 1, each ``a_l`` is scaled by ``c^l`` with ``c = limit / radius``,
+    which scales every eigenvalue by ``c``.
+    """
+    if len(coef) == 0:
+        return coef
+    order = max(lags)
+    poly = np.zeros(order)
+    for c, lag in zip(coef, lags):
+        poly[lag - 1] = c
+    companion = np.zeros((order, order))
+    companion[0, :] = poly
+    if order > 1:
+        companion[1:, :-1] = np.eye(order - 1)
+    radius = float(np.max(np.abs(np.linalg.eigvals(companion))))
+    if radius < limit:
+        return coef
+    c = limit / radius
+    return np.array([a * c ** lag for a, lag in zip(coef, lags)])
+
+
 def fit(y: np.ndarray, X: np.ndarray, order, seasonal=(0, 0, 0, 0)) -> dict:
     """Coefficients of ``y = X b + u`` with SARIMA errors; raises when the series is too short."""
     p, d, q = order
@@ -69,7 +93,7 @@ def fit(y: np.ndarray, X: np.ndarray, order, seasonal=(0, 0, 0, 0)) -> dict:
     resid = np.zeros_like(u)
     resid[start:] = u[start:] - (Z @ coef if Z.shape[1] else 0.0)
     return {"order": tuple(order), "seasonal": tuple(seasonal), "beta": beta, "ar_lags": ar, "ma_lags": ma,
-            "ar": coef[:len(ar)], "ma": coef[len(ar):], "u": u, "eps": resid}
+            "ar": stabilise(coef[:len(ar)], ar), "ma": coef[len(ar):], "u": u, "eps": resid}
 
 
 def forecast(model: dict, y_train: np.ndarray, X_train: np.ndarray, X_future: np.ndarray) -> np.ndarray:

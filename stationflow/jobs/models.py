@@ -391,3 +391,18 @@ def mlp_random_search(spark: SparkSession, root: str, trials: int = 12) -> DataF
     preds = write_table(scored.select("station", "datetime_hour", "y_true", "y_pred"), f"{base}/test_predictions")
     write_report(evaluate.metrics(preds), f"{base}/test_metrics", "json")
     return table
+
+
+def forecast_dispatch_refresh(spark: SparkSession, root: str, threshold: float = -5.0,
+                              horizon: int = 3) -> DataFrame:
+    """Retrain the weather booster on the latest panel and publish the dispatch list.
+
+    The booster's forecasts for the final week stand for the coming hours; a
+    station is listed in an hour when its next ``horizon`` forecast hours sum
+    below ``threshold`` (net loss of bikes), most urgent first.  The list is
+    written as a report beside the model.
+    """
+    base = model_dir(spark, "boosting_weather_train", root)
+    forecasts = boosting_weather_train(spark, root)
+    listed = evaluate.dispatch_list(forecasts, threshold, horizon)
+    return write_report(listed, f"{base}/dispatch_list", "csv")

@@ -24,8 +24,7 @@ def _col(c) -> Column:
 def parse_trip_time(c) -> Column:
     """Parse trip time text to ``TIMESTAMP_NTZ``; null when the text is invalid."""
     text = F.trim(_col(c))
-    return F.when(text.rlike(TRIP_TIME_PATTERN),
-                  F.regexp_replace(text, "T", " ").try_cast("timestamp_ntz"))
+    return F.when(text.rlike(TRIP_TIME_PATTERN), F.translate(text, "T", " ").try_cast("timestamp_ntz"))
 
 
 def parse_weather_time(c) -> Column:
@@ -54,8 +53,12 @@ def _as_utc_instant(c) -> Column:
 
 
 def micros_between(start, end) -> Column:
-    """Signed microseconds from ``start`` to ``end``."""
-    return F.unix_micros(_as_utc_instant(end)) - F.unix_micros(_as_utc_instant(start))
+    """Signed microseconds from ``start`` to ``end``.
+
+    On ``TIMESTAMP_NTZ`` values the difference is taken on the wall clock and
+    does not consult the session time zone.
+    """
+    return F.timestamp_diff("MICROSECOND", _col(start), _col(end))
 
 
 def duration_mins(start, end) -> Column:

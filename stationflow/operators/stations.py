@@ -48,12 +48,19 @@ def low_activity_stations(trips: DataFrame, threshold: int = LOW_ACTIVITY_THRESH
 
 def stations_to_remove(trips: DataFrame, keywords=GHOST_KEYWORDS,
                        threshold: int = LOW_ACTIVITY_THRESHOLD) -> DataFrame:
-    """Ghost and low-activity names with a flag for each reason."""
-    ghosts = ghost_stations(trips, keywords).withColumn("is_ghost", F.lit(True))
-    low = low_activity_stations(trips, threshold).select("station", F.lit(True).alias("is_low_activity"))
-    return (ghosts.join(low, "station", "full")
-                  .select("station", F.coalesce("is_ghost", F.lit(False)).alias("is_ghost"),
-                          F.coalesce("is_low_activity", F.lit(False)).alias("is_low_activity")))
+    """Ghost and low-activity names with a flag for each reason.
+
+    One pass: both trip ends are emitted with a departure flag and grouped by
+    name, so each name's departures and its keyword test come from a single
+    partially aggregated hash aggregate.
+    """
+    ends = F.array(F.struct(F.col("start_station_name").alias("station"), F.lit(1).alias("dep")),
+                   F.struct(F.col("end_station_name").alias("station"), F.lit(0).alias("dep")))
+    per_name = (trips.select(F.inline(ends)).filter(F.col("station").isNotNull())
+                     .groupBy("station").agg(F.sum("dep").alias("departures")))
+    ghost = F.col("station").rlike(keyword_pattern(keywords))
+    low = F.col("departures").between(1, threshold - 1)
+    return per_name.filter(ghost | low).select("station", ghost.alias("is_ghost"), low.alias("is_low_activity"))
 
 
 def exclude_stations(trips: DataFrame, removed: DataFrame) -> DataFrame:

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import datetime as dt
 import math
-from collections import Counter
 
 import duckdb
 
@@ -28,11 +27,7 @@ def _norm(v):
         return None
     if isinstance(v, bool):
         return v
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return round(v, 6) + 0.0
-    if isinstance(v, int):
+    if isinstance(v, (int, float)):
         return float(v)
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None).isoformat()
@@ -41,17 +36,28 @@ def _norm(v):
     return v
 
 
-def normalised(rows):
-    return Counter(tuple(_norm(v) for v in r) for r in rows)
+def _sort_key(row):
+    return tuple((0, "") if v is None else (1, round(v, 3) if isinstance(v, float) and not math.isnan(v) else str(v))
+                 for v in row)
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        if math.isnan(a) or math.isnan(b):
+            return math.isnan(a) and math.isnan(b)
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    return a == b
 
 
 def assert_same(df, data_dir: str, sql: str):
-    """Rows of ``df`` equal the statement's rows as a bag, columns by name."""
+    """Rows of ``df`` equal the statement's rows as a bag, columns by name,
+    floats within a relative 1e-9."""
     cols, expected = duckdb_rows(data_dir, sql)
-    got = [tuple(r[c] for c in cols) for r in df.select(*cols).collect()]
-    a, b = normalised(got), normalised(expected)
-    if a != b:
-        missing = list((b - a).items())[:5]
-        extra = list((a - b).items())[:5]
-        raise AssertionError(f"{len(got)} rows vs {len(expected)} expected; "
-                             f"missing {missing}; unexpected {extra}")
+    got = [tuple(_norm(r[c]) for c in cols) for r in df.select(*cols).collect()]
+    want = [tuple(_norm(v) for v in r) for r in expected]
+    assert len(got) == len(want), f"{len(got)} rows vs {len(want)} expected"
+    got.sort(key=_sort_key)
+    want.sort(key=_sort_key)
+    for g, w in zip(got, want):
+        if not all(_close(a, b) for a, b in zip(g, w)):
+            raise AssertionError(f"row {g} differs from expected {w}")

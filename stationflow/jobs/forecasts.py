@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationflow.jobs import common
+from stationflow.jobs.panels import PANEL_STEPS_SQL
 from stationflow.operators import evaluate, split, stations
 from stationflow.sources.sinks import read_csv, write_csv, write_report, write_table
 
@@ -125,3 +126,90 @@ def prediction_store_roundtrip(spark: SparkSession, root: str) -> DataFrame:
     if from_csv.exceptAll(stored).limit(1).count() or stored.exceptAll(from_csv).limit(1).count():
         raise ValueError("the CSV copy of the predictions does not match the Parquet copy")
     return stored
+
+
+# --- DuckDB statements of what the jobs above return ---------------------
+
+
+# The hourly panel with its holdout split and the seasonal naive forecast.
+_NAIVE_SQL = PANEL_STEPS_SQL + """
+, panel AS (SELECT * FROM hpanel WHERE rn > 24)
+, split AS (
+  SELECT *, CASE WHEN datetime_hour <= (SELECT max(datetime_hour) - INTERVAL 7 DAY FROM panel)
+                 THEN 'train' ELSE 'test' END AS split,
+         net_demand AS y_true, lag_24h AS y_pred
+  FROM panel
+), test AS (SELECT * FROM split WHERE split = 'test')
+"""
+
+
+def _metrics_sql(rows: str, group: str = "") -> str:
+    """rows, rmse, mae, r2 over ``rows`` (optionally grouped by ``group``)."""
+    keys = f"{group}, " if group else ""
+    by = f" GROUP BY {group}" if group else ""
+    return f"""
+SELECT {keys}count(*)::BIGINT AS rows, sqrt(avg((y_true - y_pred) ^ 2)) AS rmse, avg(abs(y_true - y_pred)) AS mae,
+       CASE WHEN count(*) = 0 THEN NULL
+            WHEN var_pop(y_true) = 0 THEN CASE WHEN sum((y_true - y_pred) ^ 2) = 0 THEN 1.0 ELSE 0.0 END
+            ELSE 1 - sum((y_true - y_pred) ^ 2) / (var_pop(y_true) * count(*)) END AS r2
+FROM {rows}{by}"""
+
+
+FORECAST_METRICS_SQL = _NAIVE_SQL + _metrics_sql("test")
+
+BASELINE_COMPARISON_SQL = _NAIVE_SQL + """
+, long AS (
+  SELECT 'zero' AS model, y_true, 0.0 AS y_pred FROM test
+  UNION ALL SELECT 'lag_1h', y_true, lag_1h FROM test
+  UNION ALL SELECT 'lag_24h', y_true, lag_24h FROM test
+  UNION ALL SELECT 'rolling_mean_3h', y_true, rolling_mean_3h FROM test
+)""" + _metrics_sql("long", "model")
+
+PERCENTAGE_ERRORS_SQL = _NAIVE_SQL + """
+SELECT avg(abs(y_true - y_pred) / greatest(abs(y_true), 2.220446049250313e-16)) AS mape,
+       avg(2 * abs(y_true - y_pred) / (abs(y_true) + abs(y_pred) + 1e-8)) AS smape
+FROM test
+"""
+
+NONZERO_METRICS_SQL = _NAIVE_SQL + """
+, nz AS (SELECT * FROM test WHERE y_true <> 0)
+, m AS (""" + _metrics_sql("nz") + """)
+SELECT (SELECT avg(CASE WHEN y_true = 0 THEN 1.0 ELSE 0.0 END) FROM test) AS zero_share,
+       rows AS nonzero_rows, rmse, mae, r2 FROM m
+"""
+
+HOURLY_MAE_SQL = _NAIVE_SQL + """
+SELECT hour(datetime_hour)::INTEGER AS hour, count(*)::BIGINT AS rows, avg(abs(y_true - y_pred)) AS mae
+FROM test GROUP BY 1
+"""
+
+STATION_METRICS_SQL = _NAIVE_SQL + """
+SELECT station, count(*) FILTER (WHERE split = 'train')::BIGINT AS train_rows,
+       count(*) FILTER (WHERE split = 'test')::BIGINT AS test_rows,
+       avg(abs(y_true - y_pred)) FILTER (WHERE split = 'test') AS mae,
+       sqrt(avg((y_true - y_pred) ^ 2) FILTER (WHERE split = 'test')) AS rmse
+FROM split GROUP BY station
+"""
+
+SPLIT_COMPARISON_SQL = _NAIVE_SQL + _metrics_sql("split", "split")
+
+DATASET_OVERVIEW_SQL = _NAIVE_SQL + """
+SELECT s.scope, count(p.station)::BIGINT AS rows, count(DISTINCT p.station)::BIGINT AS stations,
+       min(p.datetime_hour) AS first_hour, max(p.datetime_hour) AS last_hour
+FROM (VALUES ('all'), ('train'), ('test')) s(scope)
+LEFT JOIN split p ON s.scope = 'all' OR p.split = s.scope
+GROUP BY s.scope
+"""
+
+HOLDOUT_SPLIT_SQL = _NAIVE_SQL + """
+SELECT station, datetime_hour, split, (SELECT max(datetime_hour) - INTERVAL 7 DAY FROM panel) AS cutoff
+FROM split
+"""
+
+VALIDATION_SPLIT_SQL = _NAIVE_SQL + """
+, cut AS (SELECT max(date) - INTERVAL 7 DAY AS test_cut FROM panel)
+SELECT station, datetime_hour, date,
+       CASE WHEN date <= (SELECT test_cut FROM cut) - INTERVAL 14 DAY THEN 'train'
+            WHEN date <= (SELECT test_cut FROM cut) THEN 'val' ELSE 'test' END AS split
+FROM panel
+"""

@@ -263,7 +263,7 @@ def validation_split(spark: SparkSession, root: str) -> DataFrame:
 
 # Flows of the kept trips (arrivals at the end hour), flows of the hourly build
 # (both ends at the start hour), station positions of each, and both grids.
-_FLOWS_SQL = common.CLEAN_TRIPS_SQL + """
+PANEL_STEPS_SQL = common.CLEAN_TRIPS_SQL + """
 , legs AS (
   SELECT start_station_name AS station, date_trunc('hour', started_at) AS datetime_hour, 1 AS o, 0 AS i
   FROM kept WHERE start_station_name IS NOT NULL
@@ -322,38 +322,38 @@ _FLOWS_SQL = common.CLEAN_TRIPS_SQL + """
 )
 """
 
-STATION_HOUR_COUNTS_SQL = _FLOWS_SQL + """
+STATION_HOUR_COUNTS_SQL = PANEL_STEPS_SQL + """
 SELECT CASE WHEN o = 1 THEN 'departure' ELSE 'arrival' END AS side, station, datetime_hour,
        count(*)::BIGINT AS trips
 FROM legs GROUP BY 1, 2, 3
 """
 
-STATION_HOUR_NET_FLOW_SQL = _FLOWS_SQL + "SELECT station, datetime_hour, outflow, inflow, net_demand FROM flow"
+STATION_HOUR_NET_FLOW_SQL = PANEL_STEPS_SQL + "SELECT station, datetime_hour, outflow, inflow, net_demand FROM flow"
 
-STATION_HOUR_NET_FLOW_START_SQL = _FLOWS_SQL + """
+STATION_HOUR_NET_FLOW_START_SQL = PANEL_STEPS_SQL + """
 SELECT station, datetime_hour, outflow, inflow, net_demand FROM hflow
 """
 
-MONTHLY_FLOW_ROW_COUNTS_SQL = _FLOWS_SQL + """
+MONTHLY_FLOW_ROW_COUNTS_SQL = PANEL_STEPS_SQL + """
 SELECT strftime(datetime_hour, '%Y%m') AS month_key, count(*)::BIGINT AS rows FROM flow GROUP BY 1
 """
 
-STATION_HOUR_GRID_MONTHS_SQL = _FLOWS_SQL + "SELECT station, datetime_hour, net_demand, lat, lng FROM mgrid"
+STATION_HOUR_GRID_MONTHS_SQL = PANEL_STEPS_SQL + "SELECT station, datetime_hour, net_demand, lat, lng FROM mgrid"
 
-STATION_HOUR_GRID_RANGE_SQL = _FLOWS_SQL + "SELECT station, datetime_hour, net_demand, lat, lng FROM rgrid"
+STATION_HOUR_GRID_RANGE_SQL = PANEL_STEPS_SQL + "SELECT station, datetime_hour, net_demand, lat, lng FROM rgrid"
 
-HOURLY_FEATURE_PANEL_SQL = _FLOWS_SQL + """
+HOURLY_FEATURE_PANEL_SQL = PANEL_STEPS_SQL + """
 SELECT station, date, hour, datetime_hour, is_weekend, net_demand, lat, lng, hour_sin, hour_cos,
        day_of_week, day_sin, day_cos, lag_1h, lag_2h, lag_3h, lag_24h, rolling_mean_3h
 FROM hpanel WHERE rn > 24
 """
 
-STATION_ENCODING_SQL = _FLOWS_SQL + """
+STATION_ENCODING_SQL = PANEL_STEPS_SQL + """
 SELECT station, (row_number() OVER (ORDER BY station COLLATE "binary") - 1)::INTEGER AS station_id
 FROM (SELECT DISTINCT station FROM hpanel WHERE rn > 24)
 """
 
-STATION_ACTIVITY_SQL = _FLOWS_SQL + """
+STATION_ACTIVITY_SQL = PANEL_STEPS_SQL + """
 SELECT station, activity,
        row_number() OVER (ORDER BY activity DESC, station COLLATE "binary")::INTEGER AS rank
 FROM (SELECT station, sum(abs(net_demand))::BIGINT AS activity FROM mgrid GROUP BY station)

@@ -2,7 +2,7 @@
 
 import pytest
 
-from stationflow.jobs import panels, stations, trips
+from stationflow.jobs import forecasts, panels, stations, trips
 from oracle import assert_same
 
 CASES = {
@@ -40,12 +40,24 @@ CASES = {
     "hourly_feature_panel": (panels.hourly_feature_panel, panels.HOURLY_FEATURE_PANEL_SQL),
     "weather_hours": (panels.weather_hours, panels.WEATHER_HOURS_SQL),
     "weather_duplicate_hours": (panels.weather_duplicate_hours, panels.WEATHER_DUPLICATE_HOURS_SQL),
+    "forecast_metrics": (forecasts.forecast_metrics, forecasts.FORECAST_METRICS_SQL),
+    "baseline_comparison": (forecasts.baseline_comparison, forecasts.BASELINE_COMPARISON_SQL),
+    "percentage_errors": (forecasts.percentage_errors, forecasts.PERCENTAGE_ERRORS_SQL),
+    "nonzero_metrics": (forecasts.nonzero_metrics, forecasts.NONZERO_METRICS_SQL),
+    "hourly_mae": (forecasts.hourly_mae, forecasts.HOURLY_MAE_SQL),
+    "station_metrics": (forecasts.station_metrics, forecasts.STATION_METRICS_SQL),
+    "split_comparison": (forecasts.split_comparison, forecasts.SPLIT_COMPARISON_SQL),
+    "dataset_overview": (panels.dataset_overview, forecasts.DATASET_OVERVIEW_SQL),
+    "holdout_split": (panels.holdout_split, forecasts.HOLDOUT_SPLIT_SQL),
+    "validation_split": (panels.validation_split, forecasts.VALIDATION_SPLIT_SQL),
 }
 
 # Jobs that only aggregate trips run on the odd copy as well, whose nulls,
 # repeated rows and repeated keys exercise the edge rules.
-TRIP_LEVEL = [n for n in CASES if not n.startswith(("station_hour_grid", "hourly_feature", "station_activity",
-                                                     "station_encoding"))]
+PANEL_LEVEL = ("station_hour_grid", "hourly_feature", "station_activity", "station_encoding", "forecast_metrics",
+               "baseline_comparison", "percentage_errors", "nonzero_metrics", "hourly_mae", "station_metrics",
+               "split_comparison", "dataset_overview", "holdout_split", "validation_split")
+TRIP_LEVEL = [n for n in CASES if not n.startswith(PANEL_LEVEL)]
 
 
 @pytest.mark.parametrize("name", list(CASES))

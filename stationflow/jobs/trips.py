@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stationflow.jobs import common
+from stationflow.jobs.panels import PANEL_STEPS_SQL
 from stationflow.operators import clean, explore
 from stationflow.sources.sinks import write_report
 from stationflow.sources.tables import RIDE_COLUMNS, files_for_years
@@ -207,3 +208,15 @@ SELECT (isodow(started_at) - 1)::INTEGER AS day_of_week, dayname(started_at) AS
        count(*)::BIGINT AS trip_count
 FROM kept GROUP BY 1, 2, 3
 """
+
+
+def _describe_sql(values: str, name: str) -> str:
+    return f"""
+SELECT '{name}' AS column_name, count(v)::BIGINT AS count, avg(v) AS mean, stddev_samp(v) AS std, min(v) AS min,
+       quantile_cont(v, 0.25) AS q25, quantile_cont(v, 0.5) AS q50, quantile_cont(v, 0.75) AS q75,
+       max(v) AS max, avg(CASE WHEN v = 0 THEN 1.0 ELSE 0.0 END) FILTER (WHERE v IS NOT NULL) AS zero_share
+FROM ({values})"""
+
+
+DURATION_DESCRIBE_SQL = PANEL_STEPS_SQL + _describe_sql("SELECT duration_mins AS v FROM clean", "duration_mins") + \
+    "\nUNION ALL" + _describe_sql("SELECT net_demand AS v FROM hpanel WHERE rn > 24", "net_demand")

@@ -7,7 +7,7 @@ one row per group and task however skewed the trips are.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationflow.functions.times import duration_mins, hour_floor
@@ -84,17 +84,68 @@ def null_profile(df: DataFrame) -> DataFrame:
                        (F.lit(100.0) * F.col("null_count") / F.col("_n")).alias("null_pct"))
 
 
+def exact_quantiles(df: DataFrame, column: str, probs=DESCRIBE_QUANTILES, partitions: int | None = None) -> list:
+    """Linearly interpolated quantiles of a column, exactly, without one task holding it.
+
+    The values are range-partitioned and sorted within partitions; the row
+    count of every partition gives each one's first global rank, so only the
+    partitions holding a wanted rank are searched, each by its own task.  The
+    driver receives partition counts and the wanted values only.
+    """
+    from pyspark import StorageLevel
+
+    spark = df.sparkSession
+    parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    v = F.col(column).cast("double")
+    ranged = (df.select(v.alias("v")).filter(F.col("v").isNotNull() & ~F.isnan("v"))
+                .repartitionByRange(parts, "v").sortWithinPartitions("v")
+                .withColumn("pid", F.spark_partition_id()).persist(StorageLevel.MEMORY_AND_DISK))
+    try:
+        counts = sorted((r["pid"], r["n"]) for r in ranged.groupBy("pid").agg(F.count(F.lit(1)).alias("n")).collect())
+        n = sum(c for _, c in counts)
+        if n == 0:
+            return [None for _ in probs]
+        starts, acc = {}, 0
+        for pid, c in counts:
+            starts[pid] = acc
+            acc += c
+        wanted = set()
+        for q in probs:
+            h = (n - 1) * q
+            lo = int(h)
+            wanted.update({lo, min(lo + 1, n - 1)})
+        where = {}
+        for r in wanted:
+            pid = max(p for p, s0 in starts.items() if s0 <= r)
+            where.setdefault(pid, []).append(r - starts[pid])
+        w = Window.partitionBy("pid").orderBy("v")
+        local = ranged.filter(F.col("pid").isin(list(where))).withColumn("k", F.row_number().over(w) - 1)
+        cond = F.lit(False)
+        for pid, ks in where.items():
+            cond = cond | ((F.col("pid") == pid) & F.col("k").isin(ks))
+        found = {starts[r["pid"]] + r["k"]: r["v"] for r in local.filter(cond).collect()}
+    finally:
+        ranged.unpersist()
+    out = []
+    for q in probs:
+        h = (n - 1) * q
+        lo = int(h)
+        hi = min(lo + 1, n - 1)
+        out.append(found[lo] + (h - lo) * (found[hi] - found[lo]))
+    return out
+
+
 def describe_column(df: DataFrame, column: str, name: str | None = None) -> DataFrame:
     """Count, mean, sample deviation, min, interpolated quartiles, max and zero share."""
     c = F.col(column).cast("double")
-    q = F.percentile(c, DESCRIBE_QUANTILES)
+    q = exact_quantiles(df, column, DESCRIBE_QUANTILES)
     return df.agg(
         F.lit(name or column).alias("column_name"), F.count(c).alias("count"), F.avg(c).alias("mean"),
-        F.stddev_samp(c).alias("std"), F.min(c).alias("min"), q.alias("_q"), F.max(c).alias("max"),
+        F.stddev_samp(c).alias("std"), F.min(c).alias("min"), F.max(c).alias("max"),
         (F.count_if(c == 0) / F.count(c)).alias("zero_share"),
-    ).select("column_name", "count", "mean", "std", "min", F.col("_q")[0].alias("q25"),
-             F.col("_q")[1].alias("q50"), F.col("_q")[2].alias("q75"), "max", "zero_share")
-
+    ).select("column_name", "count", "mean", "std", "min",
+             *[F.lit(v).cast("double").alias(a) for v, a in zip(q, ("q25", "q50", "q75"))],
+             "max", "zero_share")
 
 def feature_correlation(df: DataFrame, cols=CORRELATION_FEATURES) -> DataFrame:
     """Pairwise-complete Pearson correlation of every ordered pair, long form.

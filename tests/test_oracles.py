@@ -40,6 +40,7 @@ CASES = {
     "hourly_feature_panel": (panels.hourly_feature_panel, panels.HOURLY_FEATURE_PANEL_SQL),
     "weather_hours": (panels.weather_hours, panels.WEATHER_HOURS_SQL),
     "weather_duplicate_hours": (panels.weather_duplicate_hours, panels.WEATHER_DUPLICATE_HOURS_SQL),
+    "duration_describe": (trips.duration_describe, trips.DURATION_DESCRIBE_SQL),
     "forecast_metrics": (forecasts.forecast_metrics, forecasts.FORECAST_METRICS_SQL),
     "baseline_comparison": (forecasts.baseline_comparison, forecasts.BASELINE_COMPARISON_SQL),
     "percentage_errors": (forecasts.percentage_errors, forecasts.PERCENTAGE_ERRORS_SQL),
@@ -54,7 +55,7 @@ CASES = {
 
 # Jobs that only aggregate trips run on the odd copy as well, whose nulls,
 # repeated rows and repeated keys exercise the edge rules.
-PANEL_LEVEL = ("station_hour_grid", "hourly_feature", "station_activity", "station_encoding", "forecast_metrics",
+PANEL_LEVEL = ("duration_describe", "station_hour_grid", "hourly_feature", "station_activity", "station_encoding", "forecast_metrics",
                "baseline_comparison", "percentage_errors", "nonzero_metrics", "hourly_mae", "station_metrics",
                "split_comparison", "dataset_overview", "holdout_split", "validation_split")
 TRIP_LEVEL = [n for n in CASES if not n.startswith(PANEL_LEVEL)]

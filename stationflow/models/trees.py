@@ -51,10 +51,17 @@ def boosted_trees(features, preset: str = "v2", nullable=(), label: str = "label
 
 
 def random_forest(features, trees: int = 300, depth: int = 30, label: str = "label") -> Pipeline:
-    """Square-root column sampling per split, leaf size 1; MLlib caps depth at 30."""
+    """Square-root column sampling per split, leaf size 1; MLlib caps depth at 30.
+
+    Deep trees keep each row's current node cached between levels
+    (``cacheNodeIds``, cut by checkpoints every 10 levels) instead of
+    re-walking every tree from its root on each pass, and a larger node budget
+    per pass lets more open nodes share one pass over the rows.
+    """
     rf = RandomForestRegressor(featuresCol="features", labelCol=label, predictionCol="y_pred", numTrees=trees,
                                featureSubsetStrategy="sqrt", maxDepth=depth, minInstancesPerNode=1,
-                               subsamplingRate=1.0, bootstrap=True, seed=SEED)
+                               subsamplingRate=1.0, bootstrap=True, seed=SEED, cacheNodeIds=True,
+                               checkpointInterval=10, maxMemoryInMB=1024)
     return Pipeline(stages=_assembler(features) + [rf])
 
 

@@ -134,6 +134,47 @@ def null_counts(df: DataFrame) -> DataFrame:
     return df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in df.columns])
 
 
+def window_audit(panel: DataFrame, lags=LAGS, n: int = 3) -> DataFrame:
+    """One row of every per-row audit, from a single pass over the panel.
+
+    The recomputed lags, the trailing mean and the previous hour share one
+    station window, so the panel is shuffled and sorted once; the calendar and
+    leakage measures are plain aggregates of the same rows.
+    """
+    w = Window.partitionBy("station").orderBy("datetime_hour")
+    frame = w.rowsBetween(-n, -1)
+    y = F.col("net_demand")
+    rows = panel.select(
+        "*", F.lag("datetime_hour").over(w).alias("_prev"),
+        *[F.lag("net_demand", k).over(w).alias(f"_e{k}") for k in lags],
+        F.count("net_demand").over(frame).alias("_rc"),
+        F.avg(y.cast("double")).over(frame).alias("_re"))
+    gap = F.col("_prev").isNotNull() & (F.timestamp_diff("HOUR", F.col("_prev"), F.col("datetime_hour")) != 1)
+    have_r = F.col("_rc") == n
+    off = F.col("rolling_mean_3h").isNull() | (
+        F.abs(F.col("rolling_mean_3h") - F.col("_re")) > F.lit(1e-6) + F.lit(1e-5) * F.abs(F.col("_re")))
+    h = F.lit(TWO_PI) * F.col("hour") / 24.0
+    d = F.lit(TWO_PI) * F.col("day_of_week") / 7.0
+    aggs = [F.count_if(gap).alias("gaps")]
+    for k in lags:
+        aggs.append(F.count_if(F.col(f"_e{k}").isNotNull()
+                               & ~F.col(f"lag_{k}h").eqNullSafe(F.col(f"_e{k}"))).alias(f"lag_{k}h_mismatches"))
+    aggs += [
+        F.count_if(have_r & off).alias("rolling_mismatches"),
+        F.max(F.abs(F.col("hour_sin") - F.sin(h))).alias("hour_sin_err"),
+        F.max(F.abs(F.col("hour_cos") - F.cos(h))).alias("hour_cos_err"),
+        F.max(F.abs(F.col("day_sin") - F.sin(d))).alias("day_sin_err"),
+        F.max(F.abs(F.col("day_cos") - F.cos(d))).alias("day_cos_err"),
+        F.count_if(~F.col("is_weekend").eqNullSafe((F.col("day_of_week") >= 5).cast("int"))).alias(
+            "weekend_mismatches"),
+        F.min("hour").cast("int").alias("hour_min"), F.max("hour").cast("int").alias("hour_max"),
+        F.min("day_of_week").cast("int").alias("day_min"), F.max("day_of_week").cast("int").alias("day_max"),
+        F.avg((y == F.col("lag_24h")).cast("double")).alias("exact_match_ratio"),
+        F.avg(F.abs(y - F.col("lag_24h"))).alias("lag24_mae"),
+    ]
+    return rows.agg(*aggs)
+
+
 def validate_training_dataset(panel: DataFrame) -> DataFrame:
     """The fourteen named checks and ``all_checks_passed``: ``(check, passed)``.
 
@@ -146,11 +187,15 @@ def validate_training_dataset(panel: DataFrame) -> DataFrame:
         values = {c: False for c in CHECKS}
     else:
         dup = duplicate_keys(panel, ["station", "datetime_hour"]).first()["duplicates"]
-        gaps = time_gaps(panel).limit(1).count()
-        lags = {r["lag"]: r["mismatches"] for r in audit_lags(panel).collect()}
-        rolling = audit_rolling(panel).first()["mismatches"]
-        leak = leakage_report(panel).first()
-        cal = audit_calendar(panel).first()
+        per_group = panel.groupBy("station", "hour").agg(F.count_distinct("net_demand").alias("k"))
+        all_constant = per_group.agg(F.coalesce(F.bool_and(F.col("k") == 1), F.lit(True))).first()[0]
+        row = window_audit(panel).first()
+        gaps = row["gaps"]
+        lags = {f"lag_{k}h": row[f"lag_{k}h_mismatches"] for k in LAGS}
+        rolling = row["rolling_mismatches"]
+        leak = {"exact_match_ratio": row["exact_match_ratio"], "lag24_mae": row["lag24_mae"],
+                "all_constant": all_constant}
+        cal = row
         values = {
             "schema_complete": True,
             "no_key_duplicates": dup == 0,

@@ -90,3 +90,15 @@ def test_arimax_differencing_is_undone_on_levels():
     m = arimax.fit(y[:500], x[:500], (0, 1, 0))
     pred = arimax.forecast(m, y[:500], x[:500], x[500:])
     assert np.allclose(pred, y[500:], atol=1e-6)
+
+
+def test_boosting_accepts_null_weather(spark, planted, tmp_path):
+    """Made-up weather gaps: every fifth hour has no reading."""
+    gappy = planted.withColumn("temp", F.when(F.hour("datetime_hour") % 5 == 0, None).otherwise(F.col("x2")))
+    pipe = trees.boosted_trees(["x1", "temp"], "v1", nullable=["temp"])
+    model = trees.fit_or_load(pipe, gappy.filter("split = 'train'"), str(tmp_path / "w"))
+    scored = model.transform(gappy.filter("split = 'test'"))
+    assert scored.filter(F.col("y_pred").isNull() | F.isnan("y_pred")).count() == 0
+    assert scored.count() == gappy.filter("split = 'test'").count()
+    rmse = trees.round_rmse(model, gappy.filter("split = 'test'"))
+    assert len(rmse) == 100 and all(np.isfinite(rmse))

@@ -213,3 +213,29 @@ SELECT station, datetime_hour, date,
             WHEN date <= (SELECT test_cut FROM cut) THEN 'val' ELSE 'test' END AS split
 FROM panel
 """
+
+MACRO_VS_POOLED_SQL = _NAIVE_SQL + """
+, per AS (
+  SELECT station, avg(abs(y_true - y_pred)) AS mae, sqrt(avg((y_true - y_pred) ^ 2)) AS rmse
+  FROM test GROUP BY station
+)
+SELECT 'macro' AS kind, count(*)::BIGINT AS stations, avg(mae) AS mae, avg(rmse) AS rmse FROM per
+UNION ALL
+SELECT 'pooled', count(DISTINCT station)::BIGINT, avg(abs(y_true - y_pred)), sqrt(avg((y_true - y_pred) ^ 2))
+FROM test
+"""
+
+DISPATCH_LIST_SQL = _NAIVE_SQL + """
+, ahead AS (
+  SELECT t.station, t.datetime_hour, count(n.station) AS k, sum(n.y_pred) AS next_sum
+  FROM test t LEFT JOIN test n ON n.station = t.station
+   AND n.datetime_hour IN (t.datetime_hour + INTERVAL 1 HOUR, t.datetime_hour + INTERVAL 2 HOUR,
+                           t.datetime_hour + INTERVAL 3 HOUR)
+  GROUP BY t.station, t.datetime_hour
+)
+SELECT datetime_hour,
+       row_number() OVER (PARTITION BY datetime_hour ORDER BY next_sum, station COLLATE "binary")::INTEGER
+         AS priority,
+       station, next_sum
+FROM ahead WHERE k = 3 AND next_sum < -5
+"""

@@ -391,3 +391,11 @@ WEATHER_DUPLICATE_HOURS_SQL = WEATHER_HOURS_SQL.replace("SELECT * FROM typed WHE
 SELECT datetime_hour, count(*)::BIGINT AS rows, (count(*) - 1)::BIGINT AS extra FROM typed
 WHERE datetime_hour IS NOT NULL GROUP BY 1 HAVING count(*) > 1
 """)
+
+PANEL_TIME_GAPS_SQL = PANEL_STEPS_SQL + """
+SELECT station, prev_hour, datetime_hour,
+       (epoch(datetime_hour) - epoch(prev_hour)) / 3600.0 AS gap_hours
+FROM (SELECT station, datetime_hour,
+             lag(datetime_hour) OVER (PARTITION BY station ORDER BY datetime_hour) AS prev_hour FROM mgrid)
+WHERE prev_hour IS NOT NULL AND datetime_hour - prev_hour <> INTERVAL 1 HOUR
+"""

@@ -51,13 +51,17 @@ CASES = {
     "dataset_overview": (panels.dataset_overview, forecasts.DATASET_OVERVIEW_SQL),
     "holdout_split": (panels.holdout_split, forecasts.HOLDOUT_SPLIT_SQL),
     "validation_split": (panels.validation_split, forecasts.VALIDATION_SPLIT_SQL),
+    "macro_vs_pooled": (forecasts.macro_vs_pooled, forecasts.MACRO_VS_POOLED_SQL),
+    "dispatch_list": (forecasts.dispatch_list, forecasts.DISPATCH_LIST_SQL),
+    "panel_time_gaps": (panels.panel_time_gaps, panels.PANEL_TIME_GAPS_SQL),
 }
 
 # Jobs that only aggregate trips run on the odd copy as well, whose nulls,
 # repeated rows and repeated keys exercise the edge rules.
 PANEL_LEVEL = ("duration_describe", "station_hour_grid", "hourly_feature", "station_activity", "station_encoding", "forecast_metrics",
                "baseline_comparison", "percentage_errors", "nonzero_metrics", "hourly_mae", "station_metrics",
-               "split_comparison", "dataset_overview", "holdout_split", "validation_split")
+               "split_comparison", "dataset_overview", "holdout_split", "validation_split", "macro_vs_pooled",
+               "dispatch_list", "panel_time_gaps")
 TRIP_LEVEL = [n for n in CASES if not n.startswith(PANEL_LEVEL)]
 
 

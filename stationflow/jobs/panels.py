@@ -399,3 +399,31 @@ FROM (SELECT station, datetime_hour,
              lag(datetime_hour) OVER (PARTITION BY station ORDER BY datetime_hour) AS prev_hour FROM mgrid)
 WHERE prev_hour IS NOT NULL AND datetime_hour - prev_hour <> INTERVAL 1 HOUR
 """
+
+PANEL_LAGS_SQL = PANEL_STEPS_SQL + """
+SELECT station, datetime_hour, net_demand,
+       coalesce(lag(net_demand, 1) OVER w, 0)::BIGINT AS lag_1h, coalesce(lag(net_demand, 2) OVER w, 0)::BIGINT AS lag_2h,
+       coalesce(lag(net_demand, 3) OVER w, 0)::BIGINT AS lag_3h,
+       coalesce(lag(net_demand, 24) OVER w, 0)::BIGINT AS lag_24h,
+       (coalesce(lag(net_demand, 1) OVER w, 0) + coalesce(lag(net_demand, 2) OVER w, 0)
+        + coalesce(lag(net_demand, 3) OVER w, 0)) / 3.0 AS rolling_mean_3h
+FROM mgrid WINDOW w AS (PARTITION BY station ORDER BY datetime_hour)
+"""
+
+PANEL_ROLLING_MEAN_SQL = PANEL_STEPS_SQL + """
+SELECT station, datetime_hour, net_demand,
+       CASE WHEN count(*) OVER f = 3 THEN avg(net_demand) OVER f END AS rolling_mean_3h
+FROM rgrid WINDOW f AS (PARTITION BY station ORDER BY datetime_hour ROWS BETWEEN 3 PRECEDING AND 1 PRECEDING)
+"""
+
+CALENDAR_FEATURES_SQL = PANEL_STEPS_SQL + """
+SELECT datetime_hour, CAST(datetime_hour AS DATE) AS date, hour(datetime_hour)::INTEGER AS hour,
+       (isodow(datetime_hour) - 1)::INTEGER AS day_of_week, dayname(datetime_hour) AS day_name,
+       CASE WHEN isodow(datetime_hour) >= 6 THEN 1 ELSE 0 END AS is_weekend,
+       CASE WHEN isodow(datetime_hour) >= 6 THEN 'weekend' ELSE 'weekday' END AS day_type,
+       strftime(datetime_hour, '%Y%m') AS month_key, month(datetime_hour)::INTEGER AS month,
+       sin(2 * pi() * hour(datetime_hour) / 24.0) AS hour_sin, cos(2 * pi() * hour(datetime_hour) / 24.0) AS hour_cos,
+       sin(2 * pi() * (isodow(datetime_hour) - 1) / 7.0) AS day_sin,
+       cos(2 * pi() * (isodow(datetime_hour) - 1) / 7.0) AS day_cos
+FROM (SELECT DISTINCT datetime_hour FROM flow)
+"""

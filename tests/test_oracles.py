@@ -54,6 +54,9 @@ CASES = {
     "macro_vs_pooled": (forecasts.macro_vs_pooled, forecasts.MACRO_VS_POOLED_SQL),
     "dispatch_list": (forecasts.dispatch_list, forecasts.DISPATCH_LIST_SQL),
     "panel_time_gaps": (panels.panel_time_gaps, panels.PANEL_TIME_GAPS_SQL),
+    "panel_lags": (panels.panel_lags, panels.PANEL_LAGS_SQL),
+    "panel_rolling_mean": (panels.panel_rolling_mean, panels.PANEL_ROLLING_MEAN_SQL),
+    "calendar_features": (panels.calendar_features, panels.CALENDAR_FEATURES_SQL),
 }
 
 # Jobs that only aggregate trips run on the odd copy as well, whose nulls,
@@ -61,7 +64,7 @@ CASES = {
 PANEL_LEVEL = ("duration_describe", "station_hour_grid", "hourly_feature", "station_activity", "station_encoding", "forecast_metrics",
                "baseline_comparison", "percentage_errors", "nonzero_metrics", "hourly_mae", "station_metrics",
                "split_comparison", "dataset_overview", "holdout_split", "validation_split", "macro_vs_pooled",
-               "dispatch_list", "panel_time_gaps")
+               "dispatch_list", "panel_time_gaps", "panel_lags", "panel_rolling_mean")
 TRIP_LEVEL = [n for n in CASES if not n.startswith(PANEL_LEVEL)]
 
 

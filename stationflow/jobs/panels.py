@@ -427,3 +427,24 @@ SELECT datetime_hour, CAST(datetime_hour AS DATE) AS date, hour(datetime_hour)::
        cos(2 * pi() * (isodow(datetime_hour) - 1) / 7.0) AS day_cos
 FROM (SELECT DISTINCT datetime_hour FROM flow)
 """
+
+_STATION_HOUR_SQL = PANEL_STEPS_SQL + """
+, panel AS (SELECT * FROM hpanel WHERE rn > 24)
+, per AS (SELECT station, hour, count(DISTINCT net_demand) AS k FROM panel GROUP BY station, hour)
+"""
+
+LEAKAGE_GATE_SQL = _STATION_HOUR_SQL + """
+, t AS (SELECT avg(CASE WHEN net_demand = lag_24h THEN 1.0 ELSE 0.0 END) AS exact_match_ratio,
+               avg(abs(net_demand - lag_24h)) AS lag24_mae FROM panel)
+, g AS (SELECT count(*)::BIGINT AS station_hour_groups, coalesce(bool_and(k = 1), true) AS all_constant FROM per)
+SELECT exact_match_ratio, lag24_mae, station_hour_groups, all_constant,
+       coalesce(exact_match_ratio < 0.999999 AND lag24_mae > 1e-12 AND NOT all_constant, false) AS passed
+FROM t, g
+"""
+
+STATION_HOUR_VARIABILITY_SQL = _STATION_HOUR_SQL + """
+SELECT count(*)::BIGINT AS groups, avg(CASE WHEN k = 1 THEN 1.0 ELSE 0.0 END) AS constant_ratio,
+       min(k)::BIGINT AS nunique_min, quantile_cont(k, 0.5) AS nunique_median, max(k)::BIGINT AS nunique_max,
+       avg(CASE WHEN k = 1 THEN 1.0 ELSE 0.0 END) = 1 AS all_constant
+FROM per
+"""

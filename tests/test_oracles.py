@@ -57,6 +57,8 @@ CASES = {
     "panel_lags": (panels.panel_lags, panels.PANEL_LAGS_SQL),
     "panel_rolling_mean": (panels.panel_rolling_mean, panels.PANEL_ROLLING_MEAN_SQL),
     "calendar_features": (panels.calendar_features, panels.CALENDAR_FEATURES_SQL),
+    "leakage_gate": (panels.leakage_gate, panels.LEAKAGE_GATE_SQL),
+    "station_hour_variability": (panels.station_hour_variability, panels.STATION_HOUR_VARIABILITY_SQL),
 }
 
 # Jobs that only aggregate trips run on the odd copy as well, whose nulls,
@@ -64,7 +66,8 @@ CASES = {
 PANEL_LEVEL = ("duration_describe", "station_hour_grid", "hourly_feature", "station_activity", "station_encoding", "forecast_metrics",
                "baseline_comparison", "percentage_errors", "nonzero_metrics", "hourly_mae", "station_metrics",
                "split_comparison", "dataset_overview", "holdout_split", "validation_split", "macro_vs_pooled",
-               "dispatch_list", "panel_time_gaps", "panel_lags", "panel_rolling_mean")
+               "dispatch_list", "panel_time_gaps", "panel_lags", "panel_rolling_mean",
+               "leakage_gate", "station_hour_variability")
 TRIP_LEVEL = [n for n in CASES if not n.startswith(PANEL_LEVEL)]
 
 

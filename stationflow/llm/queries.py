@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationflow.llm import language, prefix_tokens, sharding, token_files
+from stationflow.llm import language, main_text, mixing, nearest, prefix_tokens, sharding, token_files
+from stationflow.llm.decontaminate import contaminated
+from stationflow.llm.near_duplicates import near_duplicate_classes
 from stationflow.session import fresh_dir
 
 
@@ -43,3 +45,43 @@ def token_id_files(spark: SparkSession, root: str) -> DataFrame:
     path = fresh_dir(spark, "token-ids")
     token_files.write_token_table(_table(spark, root, "documents"), path, _tokenizer("byte_bpe_50k.json"), end_id=2)
     return token_files.read_token_table(spark, path)
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The five highest inner products for every fiftieth embedding, in whole steps of 1/256."""
+    whole = F.transform("embedding", lambda x: F.floor(256 * x.cast("double")))
+    # floor() turns NaN into a number, so such vectors are dropped beforehand
+    finite = ~F.exists("embedding", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
+    vectors = _table(spark, root, "embeddings").filter(finite).select("vec_id", whole.cast("array<double>").alias("vector"))
+    return nearest.top_k(vectors, vectors.filter(F.col("vec_id") % 50 == 0), k=5)
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of every page."""
+    pages = _table(spark, root, "pages").select("page_id", "url", "html")
+    return main_text.main_texts(pages, main_text.fit(pages)).withColumn("n_chars", F.length("text").cast("long"))
+
+
+#: The share of tokens that each domain should have.
+MIX_TARGETS = {"good": 0.95, "plain": 0.05, "toxic": 0.0}
+
+
+def quality_domains(labels: DataFrame) -> DataFrame:
+    """Toxic documents are one domain; the others are good or plain by their quality."""
+    domain = F.when(F.col("toxic") == 1, "toxic").when(F.col("quality") == 1, "good").when(F.col("quality") == 0, "plain")
+    return labels.select("doc_id", domain.alias("domain"))
+
+
+def source_mix(spark: SparkSession, root: str) -> DataFrame:
+    """How often each document should be read for the domains to reach their target weights."""
+    return mixing.mix(_table(spark, root, "documents"), quality_domains(_table(spark, root, "labels")), MIX_TARGETS)
+
+
+def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """The near-duplicate class of every document."""
+    return near_duplicate_classes(_table(spark, root, "documents")).drop("text_hash")
+
+
+def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
+    """Every benchmark item that a document contains, copied or paraphrased."""
+    return contaminated(_table(spark, root, "documents"), _table(spark, root, "benchmark"))

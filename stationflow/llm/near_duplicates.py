@@ -33,6 +33,9 @@ from stationflow.llm.components import connected_components
 from stationflow.llm.tables import stored
 
 SHINGLE, BANDS, ROWS = 5, 16, 2
+#: Partners that a later round draws for the nodes of a bucket.
+DRAWS = 6
+_BITS = 1 << 24
 _FACTORS = mixed(np.arange(1, BANDS * ROWS + 1)) | np.uint64(1)
 
 
@@ -75,8 +78,14 @@ def band_keys(own: np.ndarray, edges: np.ndarray) -> np.ndarray:
     return np.stack([mixed(sketches[2 * b] + mixed(sketches[2 * b + 1]) + np.uint64(b)) for b in range(BANDS)], axis=1).astype(np.int64)
 
 
+def _digests(texts: Sequence[str], hashes: np.ndarray, edges: np.ndarray) -> list[bytes]:
+    """The node of each text: a digest of its words, or of its characters if it has none."""
+    return [hashlib.blake2b(hashes[a:b].tobytes() if b > a else b"-" + t.encode("utf-8", "replace"), digest_size=16).digest()
+            for a, b, t in zip(edges, edges[1:], texts)]
+
+
 def _sketch(docs: DataFrame) -> DataFrame:
-    """Per row: its number, id, node (a digest of its words), words as 32-bit hashes, and band keys."""
+    """Per row: its number, document id, a hash of the text, its node and the band keys."""
 
     def sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         number = TaskContext.get().partitionId() << 40
@@ -89,16 +98,41 @@ def _sketch(docs: DataFrame) -> DataFrame:
                 if filled.size:
                     own, where = shingles(hashes, edges)
                     keys[filled] = list(band_keys(own, np.append(where[:-1][filled], where[-1])))
-                packed = [(hashes[a:b] >> np.uint64(32)).astype("<u4").tobytes() for a, b in zip(edges, edges[1:])]
-                digests = [hashlib.blake2b(hashes[a:b].tobytes() if b > a else b"-" + t.encode("utf-8", "replace"), digest_size=16).digest()
-                           for a, b, t in zip(edges, edges[1:], texts[part])]
-                yield pd.DataFrame({"row": number + np.arange(len(packed)), "doc_id": rows["doc_id"].iloc[part].to_numpy(),
-                                    "text_hash": rows["text_hash"].iloc[part].to_numpy(), "node": digests, "words": packed, "bands": keys})
-                number += len(packed)
+                yield pd.DataFrame({"row": number + np.arange(len(keys)), "doc_id": rows["doc_id"].iloc[part].to_numpy(),
+                                    "text_hash": rows["text_hash"].iloc[part].to_numpy(), "node": _digests(texts[part], hashes, edges), "bands": keys})
+                number += len(keys)
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash")).mapInPandas(
-        sketch, f"row long, doc_id {kind}, text_hash long, node binary, words binary, bands array<long>")
+        sketch, f"row long, doc_id {kind}, text_hash long, node binary, bands array<long>")
+
+
+def _words_of(docs: DataFrame, chosen: DataFrame) -> DataFrame:
+    """``node`` and its ``words``, as 32-bit hashes, for the rows of ``docs`` that ``chosen`` names.
+
+    Most documents are no candidates.  A bitmap of fixed size turns nearly all of
+    them away before their words are shuffled; a join removes the rest.
+    """
+    place = F.pmod(F.xxhash64("doc_id", "text_hash"), F.lit(_BITS))
+    spot = place + 1  # buckets count from one
+    maps = chosen.groupBy(F.bitmap_bucket_number(spot).alias("bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(spot)).alias("bits")).collect()
+    wanted = np.zeros((_BITS >> 15, 1 << 12), np.uint8)
+    for r in maps:
+        wanted[r["bucket"] - 1] = np.frombuffer(r["bits"], np.uint8)
+    shared = docs.sparkSession.sparkContext.broadcast(wanted.ravel())
+
+    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        bits = np.unpackbits(shared.value, bitorder="little").astype(bool)
+        for rows in batches:
+            texts = [t or "" for t in rows["text"][bits[rows["place"].to_numpy()]]]
+            for part in slices(texts):
+                hashes, edges = words(texts[part])
+                packed = [(hashes[a:b] >> np.uint64(32)).astype("<u4").tobytes() for a, b in zip(edges, edges[1:])]
+                yield pd.DataFrame({"node": _digests(texts[part], hashes, edges), "words": packed})
+
+    found = docs.withColumn("text_hash", F.xxhash64("text")).select("text", place.alias("place")).mapInPandas(pack, "node binary, words binary")
+    return found.join(chosen.select("node"), "node", "left_semi").dropDuplicates(["node"])
 
 
 def similarity(a: Sequence[int], b: Sequence[int], least: float) -> float:
@@ -139,33 +173,33 @@ def near_duplicate_classes(docs: DataFrame, least: float = 0.8) -> DataFrame:
     ``class_id`` is the smallest document id of the class; one row of each class stays.
     """
     rows = stored(_sketch(docs), "sketches")
-    nodes = rows.groupBy("node").agg(F.min("row").alias("row"))
-    single = stored(rows.join(nodes.select("row"), "row", "left_semi").select("node", "words", "bands"), "nodes")
-    bands = single.select("node", F.explode("bands").alias("key"))
+    nodes = rows.join(rows.groupBy("node").agg(F.min("row").alias("row")).select("row"), "row", "left_semi")
+    bands = stored(nodes.select("node", F.explode("bands").alias("key")), "bands")
     shared = bands.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1")
-    buckets = bands.join(shared, "key")
-    known = buckets.groupBy("node").agg(F.sum("n").alias("known"))
-    buckets = stored(buckets.join(known, "node"), "buckets")
+    buckets = stored(bands.join(shared, "key"), "buckets")
+    known = stored(buckets.groupBy("node").agg(F.sum("n").alias("known")), "known")
+    buckets = buckets.join(known, "node").select("key", "node", "known", F.col("node").alias("home"))
+    texts = stored(_words_of(docs, nodes.join(known, "node").select("doc_id", "text_hash", "node")), "words")
     links = found = None
     turn = 0
     while True:
-        # the first partner is the best known node of a bucket, later ones are drawn anew
-        placed = buckets.withColumn("home", F.col("node"))
-        if links is not None:
-            placed = buckets.join(links.withColumnRenamed("root", "home"), "node", "left").withColumn("home", F.coalesce("home", "node"))
-            apart = placed.groupBy("key").agg(F.min("home").alias("x"), F.max("home").alias("y")).filter("x != y").select("key")
-            placed = placed.join(apart, "key")
-        order = F.struct(F.col("known") if turn == 0 else F.xxhash64("node", F.lit(turn)), F.col("node"), F.col("home"))
-        heads = placed.groupBy("key").agg(F.max(order).alias("head")).select("key", F.col("head.node").alias("b"), F.col("head.home").alias("other"))
-        pairs = placed.join(heads, "key").filter("home != other").select(
+        # the first partner is the best known node of a bucket; later ones are drawn anew, several at a time
+        drawn = buckets.withColumn("draw", F.explode(F.array(*map(F.lit, range(DRAWS if turn else 1)))))
+        order = F.struct(F.xxhash64("node", "draw", F.lit(turn)) if turn else F.col("known"), F.col("node"), F.col("home"))
+        heads = drawn.groupBy("key", "draw").agg(F.max(order).alias("head")).select("key", F.col("head.node").alias("b"), F.col("head.home").alias("other"))
+        pairs = buckets.join(heads, "key").filter("home != other").select(
             F.greatest("node", "b").alias("a"), F.least("node", "b").alias("b")).distinct()
-        new = stored(_verified(pairs, single, least), "links")
-        if new.isEmpty():
-            if turn:
-                break
-        else:
+        new = stored(_verified(pairs, texts, least), "links")
+        if not new.isEmpty():
             found = new if found is None else found.unionByName(new)
             links = connected_components(found)
+            homes = links.withColumnRenamed("root", "home")
+            buckets = buckets.drop("home").join(homes, "node", "left").withColumn("home", F.coalesce("home", "node"))
+        elif turn:
+            break
+        apart = buckets.groupBy("key").agg(F.min("home").alias("x"), F.max("home").alias("y")).filter("x != y").select("key")
+        buckets = stored(buckets.join(apart, "key"), "buckets")
+        texts = stored(texts.join(buckets.select("node").distinct(), "node", "left_semi"), "words")
         turn += 1
     sizes = rows.groupBy("node").agg(F.min("doc_id").alias("first"), F.min(F.struct("doc_id", "row")).alias("stays"), F.count("*").alias("n"))
     sizes = sizes.withColumn("root", F.col("node")) if links is None else sizes.join(

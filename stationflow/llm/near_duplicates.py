@@ -34,7 +34,7 @@ from stationflow.llm.tables import stored
 
 SHINGLE, BANDS, ROWS = 5, 16, 2
 #: Partners that a later round draws for the nodes of a bucket.
-DRAWS = 6
+DRAWS = 2
 _BITS = 1 << 24
 _FACTORS = mixed(np.arange(1, BANDS * ROWS + 1)) | np.uint64(1)
 
@@ -108,7 +108,7 @@ def _sketch(docs: DataFrame) -> DataFrame:
 
 
 def _words_of(docs: DataFrame, chosen: DataFrame) -> DataFrame:
-    """``node`` and its ``words``, as 32-bit hashes, for the rows of ``docs`` that ``chosen`` names.
+    """``node`` and its shingles, 32-bit hashes in text order (``words``), for the rows of ``docs`` that ``chosen`` names.
 
     Most documents are no candidates.  A bitmap of fixed size turns nearly all of
     them away before their words are shuffled; a join removes the rest.
@@ -128,7 +128,9 @@ def _words_of(docs: DataFrame, chosen: DataFrame) -> DataFrame:
             texts = [t or "" for t in rows["text"][bits[rows["place"].to_numpy()]]]
             for part in slices(texts):
                 hashes, edges = words(texts[part])
-                packed = [(hashes[a:b] >> np.uint64(32)).astype("<u4").tobytes() for a, b in zip(edges, edges[1:])]
+                own, where = shingles(hashes, edges)
+                own = (own >> np.uint64(32)).astype("<u4")
+                packed = [own[a:b].tobytes() for a, b in zip(where, where[1:])]
                 yield pd.DataFrame({"node": _digests(texts[part], hashes, edges), "words": packed})
 
     found = docs.withColumn("text_hash", F.xxhash64("text")).select("text", place.alias("place")).mapInPandas(pack, "node binary, words binary")
@@ -151,17 +153,25 @@ def similarity(a: Sequence[int], b: Sequence[int], least: float) -> float:
     return share if share >= least else 0.0
 
 
+def _may_match(a: list[np.ndarray], b: list[np.ndarray], least: float) -> np.ndarray:
+    """The pairs that hold enough equal shingles in any order; only these need an alignment."""
+    sizes = [np.array([len(x) for x in side]) for side in (a, b)]
+    pair = [np.repeat(np.arange(len(n)), n) for n in sizes]
+    keys = [p << 32 | np.concatenate(side).astype(np.int64) for p, side in zip(pair, (a, b))]
+    most = np.minimum(*(np.bincount(pair[i][np.isin(keys[i], keys[1 - i])], minlength=len(a)) for i in (0, 1)))
+    return np.flatnonzero(most >= least * (sizes[0] + sizes[1] - most) - 1e-9)
+
+
 def _verified(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
     """The pairs ``a, b`` whose texts are similar."""
 
     def align(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        def sequence(data: bytes) -> np.ndarray:
-            hashes = np.frombuffer(data, "<u4").astype(np.uint64)
-            return shingles(hashes, np.array([0, len(hashes)]))[0]
-
         for rows in batches:
-            kept = [similarity(sequence(a), sequence(b), least) > 0 for a, b in zip(rows["words_a"], rows["words_b"])]
-            yield rows.loc[kept, ["a", "b"]]
+            a, b = ([np.frombuffer(x, "<u4") for x in rows[c]] for c in ("words_a", "words_b"))
+            for k in range(0, len(rows), 500):
+                likely = _may_match(a[k : k + 500], b[k : k + 500], least)
+                kept = [k + i for i in likely if similarity(a[k + i], b[k + i], least) > 0]
+                yield rows[["a", "b"]].iloc[kept]
 
     side = lambda name: texts.select(F.col("node").alias(name), F.col("words").alias(f"words_{name}"))
     return pairs.join(side("a"), "a").join(side("b"), "b").mapInPandas(align, "a binary, b binary")

@@ -6,6 +6,8 @@
 
 from __future__ import annotations
 
+import zlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -72,9 +74,12 @@ def split_forecasts(spark: SparkSession, root: str) -> DataFrame:
         F.col("lag_24h").alias("y_pred"))
 
 
-def out(spark: SparkSession, name: str) -> str:
-    """Output folder of a job."""
-    return job_dir(spark, name)
+def out(spark: SparkSession, name: str, root: str | None = None) -> str:
+    """Output folder of a job, its own for each source folder ``root``."""
+    if root is None:
+        return job_dir(spark, name)
+    source = root.rstrip("/")
+    return job_dir(spark, f"{name}/{source.rsplit('/', 1)[-1]}-{zlib.crc32(source.encode()):08x}")
 
 
 # DuckDB statements over the raw tables (registered as views under their own

@@ -24,7 +24,7 @@ PREDICTION_SCHEMA = ("y_true double, y_pred double, lag_1h double, lag_24h doubl
 def baseline_comparison(spark: SparkSession, root: str) -> DataFrame:
     """Zero, previous-hour, same-hour-yesterday and 3-hour-mean forecasts scored; JSON report."""
     table = evaluate.baseline_comparison(common.naive_forecasts(spark, root))
-    return write_report(table, common.out(spark, "baseline_comparison"), "json")
+    return write_report(table, common.out(spark, "baseline_comparison", root), "json")
 
 
 def forecast_metrics(spark: SparkSession, root: str) -> DataFrame:
@@ -45,13 +45,13 @@ def nonzero_metrics(spark: SparkSession, root: str) -> DataFrame:
 def hourly_mae(spark: SparkSession, root: str) -> DataFrame:
     """MAE by hour of day; written as a report."""
     table = evaluate.hourly_mae(common.naive_forecasts(spark, root))
-    return write_report(table, common.out(spark, "hourly_mae"), "csv")
+    return write_report(table, common.out(spark, "hourly_mae", root), "csv")
 
 
 def station_metrics(spark: SparkSession, root: str) -> DataFrame:
     """Per-station row counts and test errors; written as a report."""
     table = evaluate.station_metrics(common.split_forecasts(spark, root))
-    return write_report(table, common.out(spark, "station_metrics"), "csv")
+    return write_report(table, common.out(spark, "station_metrics", root), "csv")
 
 
 def macro_vs_pooled(spark: SparkSession, root: str) -> DataFrame:
@@ -116,7 +116,7 @@ def standardize_features(spark: SparkSession, root: str) -> DataFrame:
 
 def prediction_store_roundtrip(spark: SparkSession, root: str) -> DataFrame:
     """Forecast rows stored as Parquet and CSV and read back; a rerun overwrites."""
-    base = common.out(spark, "prediction_store_roundtrip")
+    base = common.out(spark, "prediction_store_roundtrip", root)
     preds = common.naive_forecasts(spark, root).select(
         F.col("y_true").cast("double").alias("y_true"), F.col("y_pred").cast("double").alias("y_pred"),
         "lag_1h", "lag_24h", "rolling_mean_3h", "datetime_hour", "date", "station")

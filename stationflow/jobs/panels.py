@@ -36,7 +36,7 @@ def station_hour_net_flow_start(spark: SparkSession, root: str) -> DataFrame:
 def monthly_flow_row_counts(spark: SparkSession, root: str) -> DataFrame:
     """Sparse flow rows per month of the flow hour; written as a report."""
     counts = flows.monthly_flow_counts(station_hour_net_flow(spark, root))
-    return write_report(counts, common.out(spark, "monthly_flow_row_counts"), "csv")
+    return write_report(counts, common.out(spark, "monthly_flow_row_counts", root), "csv")
 
 
 # --- grids and features ------------------------------------------------------
@@ -114,7 +114,7 @@ def enriched_panel_build(spark: SparkSession, root: str) -> DataFrame:
     """
     from stationflow.operators import clean
 
-    base = common.out(spark, "enriched_panel_build")
+    base = common.out(spark, "enriched_panel_build", root)
     rides = common.rides(spark, root)
     write_report(clean.cleaning_summary(rides), f"{base}/cleaning_summary", "csv")
     cleaned = write_table(clean.clean_trips(rides, "end"), f"{base}/tables/clean_trips")
@@ -140,7 +140,7 @@ def enriched_panel_build(spark: SparkSession, root: str) -> DataFrame:
 def profile_panel_build(spark: SparkSession, root: str) -> DataFrame:
     """The leaky exploration panel, written; the leakage gate must reject it."""
     panel = write_table(panels.profile_panel(common.rides(spark, root)),
-                        common.out(spark, "profile_panel_build") + "/panel")
+                        common.out(spark, "profile_panel_build", root) + "/panel")
     if quality.leakage_report(panel).first()["passed"]:
         raise ValueError("the profile panel unexpectedly passed the leakage gate")
     return panel
@@ -153,13 +153,14 @@ def hourly_panel_build(spark: SparkSession, root: str) -> DataFrame:
     repeats; after writing, the stored panel is re-read and the fourteen-check
     validation report is written as JSON with null counts per column.
     """
-    base = common.out(spark, "hourly_panel_build")
+    base = common.out(spark, "hourly_panel_build", root)
     trips = read_zipped(read_ride_archives(spark, root))
-    staged = write_table(panels.hourly_panel(panels.hourly_trips(trips)), f"{base}/staging/panel")
+    staged = panels.hourly_panel(panels.hourly_trips(trips)).persist()
     quality.assert_no_leakage(quality.leakage_report(staged))
     if quality.duplicate_keys(staged, ["station", "datetime_hour"]).first()["duplicates"]:
         raise ValueError("repeated station and hour keys in the hourly panel")
     stored = write_table(staged.select(*panels.HOURLY_COLUMNS), f"{base}/panel")
+    staged.unpersist()
     checks = quality.validate_training_dataset(stored)
     nulls = quality.null_counts(stored)
     report = checks.groupBy().agg(F.map_from_entries(F.collect_list(F.struct("check", "passed"))).alias("checks"))
@@ -178,7 +179,7 @@ def monthly_panel_extend(spark: SparkSession, root: str) -> DataFrame:
     """
     from stationflow.operators import grid as grid_ops
 
-    base = common.out(spark, "monthly_panel_extend")
+    base = common.out(spark, "monthly_panel_extend", root)
     kept = write_table(common.kept_trips(spark, root), f"{base}/tables/kept_trips")
     flow = flows.net_flow(kept, arrival="end")
     coords = stations.station_coords(kept)
@@ -191,7 +192,7 @@ def monthly_panel_extend(spark: SparkSession, root: str) -> DataFrame:
     stored = write_table(history.filter(F.col("month_key") < latest), f"{base}/panel", partition_by=["month_key"])
     new_grid = full_grid.filter(month_key("datetime_hour") == latest)
     new_rows = panels.extend_panel(stored, new_grid, weather)
-    write_table(new_rows.withColumn("month_key", F.lit(latest)), f"{base}/panel", partition_by=["month_key"])
+    write_table(new_rows.withColumn("month_key", F.lit(latest)), f"{base}/panel", partition_by=["month_key"], keep_others=True)
     return spark.read.parquet(f"{base}/panel").filter(F.col("month_key") == latest).select(*panels.ENRICHED_COLUMNS)
 
 
@@ -201,7 +202,7 @@ def monthly_panel_extend(spark: SparkSession, root: str) -> DataFrame:
 def leakage_gate(spark: SparkSession, root: str) -> DataFrame:
     """Whether the hourly panel leaks its target; raises when it does."""
     report = quality.leakage_report(common.hourly_panel(spark, root))
-    stored = write_report(report, common.out(spark, "leakage_gate"), "json")
+    stored = write_report(report, common.out(spark, "leakage_gate", root), "json")
     quality.assert_no_leakage(stored)
     return stored
 
@@ -228,7 +229,7 @@ def calendar_audit(spark: SparkSession, root: str) -> DataFrame:
 
 def training_dataset_validation(spark: SparkSession, root: str) -> DataFrame:
     """The fourteen named checks on the stored hourly panel, plus null counts as JSON."""
-    base = common.out(spark, "training_dataset_validation")
+    base = common.out(spark, "training_dataset_validation", root)
     stored = write_table(common.hourly_panel(spark, root), f"{base}/panel")
     checks = quality.validate_training_dataset(stored)
     nulls = quality.null_counts(stored)

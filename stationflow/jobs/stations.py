@@ -22,7 +22,7 @@ def low_activity_stations(spark: SparkSession, root: str) -> DataFrame:
 def stations_to_remove(spark: SparkSession, root: str) -> DataFrame:
     """Ghost and low-activity names with their reasons; written as a report."""
     removed = common.removed_stations(spark, root)
-    return write_report(removed, common.out(spark, "stations_to_remove"), "csv")
+    return write_report(removed, common.out(spark, "stations_to_remove", root), "csv")
 
 
 def station_exclusion(spark: SparkSession, root: str) -> DataFrame:
@@ -33,20 +33,20 @@ def station_exclusion(spark: SparkSession, root: str) -> DataFrame:
 def station_coordinates(spark: SparkSession, root: str) -> DataFrame:
     """Mean position per station over the kept trips; written as a table."""
     coords = stations.station_coords(common.kept_trips(spark, root))
-    return write_report(coords, common.out(spark, "station_coordinates"), "csv")
+    return write_report(coords, common.out(spark, "station_coordinates", root), "csv")
 
 
 def top_start_stations(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """The ten busiest start stations; the full ranking is written as a report."""
     full = write_report(stations.top_stations(common.kept_trips(spark, root), "start", None),
-                        common.out(spark, "top_start_stations"), "csv")
+                        common.out(spark, "top_start_stations", root), "csv")
     return full.filter(full["rank"] <= k)
 
 
 def top_end_stations(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """The ten busiest end stations; the full ranking is written as a report."""
     full = write_report(stations.top_stations(common.kept_trips(spark, root), "end", None),
-                        common.out(spark, "top_end_stations"), "csv")
+                        common.out(spark, "top_end_stations", root), "csv")
     return full.filter(full["rank"] <= k)
 
 

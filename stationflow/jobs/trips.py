@@ -35,7 +35,7 @@ def dockless_trip_drop(spark: SparkSession, root: str) -> DataFrame:
 def cleaning_summary(spark: SparkSession, root: str) -> DataFrame:
     """Lines dropped at each cleaning rule, first failure only; written as a report."""
     summary = clean.cleaning_summary(common.rides(spark, root))
-    return write_report(summary, common.out(spark, "cleaning_summary"), "csv")
+    return write_report(summary, common.out(spark, "cleaning_summary", root), "csv")
 
 
 def null_profile(spark: SparkSession, root: str) -> DataFrame:
@@ -85,13 +85,13 @@ def system_hourly_heartbeat(spark: SparkSession, root: str) -> DataFrame:
 def hourly_trips_by_rider(spark: SparkSession, root: str) -> DataFrame:
     """Kept trips by start hour and rider type; written as a report."""
     table = explore.hourly_by_rider(common.kept_trips(spark, root))
-    return write_report(table, common.out(spark, "hourly_trips_by_rider"), "csv")
+    return write_report(table, common.out(spark, "hourly_trips_by_rider", root), "csv")
 
 
 def hourly_trips_by_daytype(spark: SparkSession, root: str) -> DataFrame:
     """Kept trips by start hour and weekday/weekend; written as a report."""
     table = explore.hourly_by_daytype(common.kept_trips(spark, root))
-    return write_report(table, common.out(spark, "hourly_trips_by_daytype"), "csv")
+    return write_report(table, common.out(spark, "hourly_trips_by_daytype", root), "csv")
 
 
 def hourly_rider_pivot(spark: SparkSession, root: str) -> DataFrame:

@@ -83,7 +83,9 @@ def fit(y: np.ndarray, X: np.ndarray, order, seasonal=(0, 0, 0, 0)) -> dict:
         raise ValueError("series too short for the order")
     eps = np.zeros_like(u)
     if ma:
-        m = min(max(need + 1, 2 * need), len(u) // 3)
+        m = max(need + 1, 2 * need)
+        if 3 * m > len(u):
+            raise ValueError("series too short for the order")
         A = _lagged(u, list(range(1, m + 1)), m)
         phi = np.linalg.lstsq(A, u[m:], rcond=None)[0]
         eps[m:] = u[m:] - A @ phi

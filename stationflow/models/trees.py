@@ -105,7 +105,7 @@ def tree_model(model: PipelineModel):
 
 
 def split_importance(model: PipelineModel, features, model_path: str, spark) -> DataFrame:
-    """Per feature: splits (internal nodes splitting on it) and mean gain of those splits.
+    """Per feature: splits (internal nodes splitting on it) and the mean loss reduction of those splits.
 
     Read from the saved node table of the ensemble, one row per tree node, so
     the trees are counted by Spark rather than walked on the driver.
@@ -115,7 +115,7 @@ def split_importance(model: PipelineModel, features, model_path: str, spark) ->
     nodes = spark.read.parquet(f"{last}/data")
     inner = nodes.filter(F.col("nodeData.leftChild") >= 0)
     stats = inner.groupBy(F.col("nodeData.split.featureIndex").alias("idx")).agg(
-        F.count(F.lit(1)).alias("splits"), F.avg("nodeData.gain").alias("gain"))
+        F.count(F.lit(1)).alias("splits"), F.avg(F.col("nodeData.gain") * F.col("nodeData.rawCount")).alias("gain"))
     names = spark.createDataFrame([(i, f) for i, f in enumerate(features)], "idx int, feature string")
     return (names.join(stats, "idx", "left")
                  .select("feature", F.coalesce("splits", F.lit(0)).cast("bigint").alias("splits"),

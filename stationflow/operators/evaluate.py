@@ -108,9 +108,10 @@ def residual_histogram(preds: DataFrame, bins: int = 60) -> DataFrame:
     spark = preds.sparkSession
     r = preds.select(_err().alias("r"))
     lo = r.agg(F.min("r")).scalar()
-    width = r.agg((F.max("r") - F.min("r")) / F.lit(float(bins))).scalar()
-    b = F.when(width == 0, F.lit(0)).otherwise(
-        F.least(F.floor((F.col("r") - lo) / width).cast("int"), F.lit(bins - 1)))
+    span = r.agg(F.max("r") - F.min("r")).scalar()
+    width = span / F.lit(float(bins))
+    b = F.when(span == 0, F.lit(0)).otherwise(
+        F.least(F.floor((F.col("r") - lo) * bins / span).cast("int"), F.lit(bins - 1)))
     counts = r.groupBy(b.alias("bin")).agg(F.count(F.lit(1)).alias("count"))
     spine = spark.range(bins).select(F.col("id").cast("int").alias("bin"))
     return (spine.join(counts, "bin", "left")

@@ -75,11 +75,11 @@ def monthly_flow_counts(flows: DataFrame) -> DataFrame:
 def write_monthly_flows(flows: DataFrame, path: str) -> None:
     """One flow partition per ``month_key``, rows sorted by station and hour.
 
-    Dynamic partition overwrite replaces exactly the months being written, so a
-    rerun never appends a second copy.
+    The whole table is replaced, so a rerun leaves neither a second copy nor
+    months that the new flows no longer have.
     """
     (flows.withColumn("month_key", month_key("datetime_hour"))
           .repartition("month_key")
           .sortWithinPartitions("station", "datetime_hour")
-          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+          .write.mode("overwrite").option("partitionOverwriteMode", "static")
           .partitionBy("month_key").parquet(path))

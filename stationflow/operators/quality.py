@@ -149,7 +149,7 @@ def window_audit(panel: DataFrame, lags=LAGS, n: int = 3) -> DataFrame:
         *[F.lag("net_demand", k).over(w).alias(f"_e{k}") for k in lags],
         F.count("net_demand").over(frame).alias("_rc"),
         F.avg(y.cast("double")).over(frame).alias("_re"))
-    gap = F.col("_prev").isNotNull() & (F.timestamp_diff("HOUR", F.col("_prev"), F.col("datetime_hour")) != 1)
+    gap = F.col("_prev").isNotNull() & (F.timestamp_diff("MICROSECOND", F.col("_prev"), F.col("datetime_hour")) != 3_600_000_000)
     have_r = F.col("_rc") == n
     off = F.col("rolling_mean_3h").isNull() | (
         F.abs(F.col("rolling_mean_3h") - F.col("_re")) > F.lit(1e-6) + F.lit(1e-5) * F.abs(F.col("_re")))

@@ -17,6 +17,9 @@ from pyspark.sql import functions as F
 GHOST_KEYWORDS = ("test", "workshop", "maintenance", "dot", "charging", "check", "hub", "warehouse")
 LOW_ACTIVITY_THRESHOLD = 5
 
+#: Station names that every executor can hold.
+BROADCAST_NAMES = 200_000
+
 
 def keyword_pattern(keywords=GHOST_KEYWORDS) -> str:
     return "(?i)(" + "|".join(keywords) + ")"
@@ -66,9 +69,12 @@ def stations_to_remove(trips: DataFrame, keywords=GHOST_KEYWORDS,
 def exclude_stations(trips: DataFrame, removed: DataFrame) -> DataFrame:
     """Drop a trip when either end name equals a removed name.
 
-    Anti joins keep a trip with a null start name, which matches nothing.
+    Anti joins keep a trip with a null start name, which matches nothing.  Trips
+    are not shuffled as long as the names are few enough to broadcast.
     """
-    names = removed.select("station").distinct()
+    names = removed.select("station").distinct().persist()
+    if names.count() <= BROADCAST_NAMES:
+        names = F.broadcast(names)
     kept = trips.join(names.withColumnRenamed("station", "start_station_name"),
                       "start_station_name", "left_anti")
     kept = kept.join(names.withColumnRenamed("station", "end_station_name"),

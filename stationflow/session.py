@@ -18,7 +18,8 @@ def build_session(master: str = "local[*]", app_name: str = "stationflow",
     Adaptive execution re-plans joins at runtime: a join side is broadcast only
     after its materialised size is measured under the broadcast threshold, and
     skewed shuffle partitions are split.  Times carry no zone, so the session
-    zone is pinned to UTC for any conversion that still happens.
+    zone is pinned to UTC for any conversion that still happens.  Joins may reuse
+    a partitioning by some of their keys, so the station grid stays in place.
     """
     builder = (
         SparkSession.builder.master(master).appName(app_name)
@@ -28,6 +29,7 @@ def build_session(master: str = "local[*]", app_name: str = "stationflow",
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
+        .config("spark.sql.requireAllClusterKeysForCoPartition", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.sql.sources.partitionOverwriteMode", "dynamic")

@@ -11,6 +11,7 @@ afterwards in Spark.
 
 from __future__ import annotations
 
+import csv
 import io
 import zipfile
 
@@ -34,14 +35,29 @@ def is_trip_member(name: str) -> bool:
 
 
 def _member_batches(handle, member: str, archive: str):
-    """Arrow batches of one CSV member, columns bound by header name."""
-    reader = pacsv.open_csv(
-        handle,
+    """Arrow batches of one CSV member, columns bound by header name.
+
+    A line with too few fields gets nulls for those it lacks, one with too many
+    loses the surplus; an empty member has no rows.
+    """
+    uneven = []
+
+    def keep(row):
+        uneven.append(row.text)
+        return "skip"
+
+    options = dict(
         read_options=pacsv.ReadOptions(block_size=BLOCK_BYTES),
-        parse_options=pacsv.ParseOptions(newlines_in_values=True),
+        parse_options=pacsv.ParseOptions(newlines_in_values=True, invalid_row_handler=keep),
         convert_options=pacsv.ConvertOptions(
             column_types={c: pa.string() for c in TRIP_COLUMNS}, null_values=NULL_TOKENS,
             strings_can_be_null=True, quoted_strings_can_be_null=True, auto_dict_encode=False))
+    try:
+        reader = pacsv.open_csv(handle, **options)
+    except pa.ArrowInvalid as error:
+        if "Empty CSV" in str(error):
+            return
+        raise
     header = reader.schema.names
     for batch in reader:
         n = batch.num_rows
@@ -55,6 +71,11 @@ def _member_batches(handle, member: str, archive: str):
         cols.append(pa.array([member] * n, pa.string()))
         cols.append(pa.array([archive] * n, pa.string()))
         yield pa.RecordBatch.from_arrays(cols, schema=RAW_SCHEMA)
+    if uneven:
+        rows = [dict(zip(header, fields)) for fields in csv.reader(uneven)]
+        value = lambda row, c: None if row.get(c) in (None, *NULL_TOKENS) else row[c]
+        cols = [pa.array([value(row, c) for row in rows], pa.string()) for c in TRIP_COLUMNS]
+        yield pa.RecordBatch.from_arrays([*cols, pa.array([member] * len(rows)), pa.array([archive] * len(rows))], schema=RAW_SCHEMA)
 
 
 def _read_archives(batches):

@@ -12,6 +12,7 @@ and overwrites the same partitions, so no row is doubled or lost.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from stationflow.sources.archives import zipped_trip_rows
@@ -24,8 +25,10 @@ def _has_table(spark, path: str) -> bool:
     """Whether a committed Parquet table exists at ``path``."""
     try:
         spark.read.parquet(path).schema
-    except Exception:
-        return False
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return False
+        raise
     return True
 
 

@@ -11,18 +11,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 
-def write_table(df: DataFrame, path: str, partition_by=None, sort_within=None) -> DataFrame:
+def write_table(df: DataFrame, path: str, partition_by=None, sort_within=None, keep_others: bool = False) -> DataFrame:
     """Overwrite ``path`` with ``df`` as Parquet and return the stored table.
 
-    With ``partition_by`` only the partitions being written are replaced
-    (dynamic partition overwrite).
+    The whole table is replaced; with ``partition_by`` and ``keep_others``, only
+    the partitions being written are.
     """
     out = df
     if sort_within:
         out = out.sortWithinPartitions(*sort_within)
     writer = out.write.mode("overwrite")
     if partition_by:
-        writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)
+        mode = "dynamic" if keep_others else "static"
+        writer = writer.option("partitionOverwriteMode", mode).partitionBy(*partition_by)
     writer.parquet(path)
     return df.sparkSession.read.parquet(path)
 

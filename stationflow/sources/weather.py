@@ -63,6 +63,6 @@ def weather_hours(lines: DataFrame) -> DataFrame:
     fields = F.split(F.col("line"), ",")
     pos = F.col("positions")
     parsed = data.select(
-        parse_weather_time(F.element_at(fields, pos[F.lit("datetime_hour")])).alias("datetime_hour"),
+        parse_weather_time(F.try_element_at(fields, pos[F.lit("datetime_hour")])).alias("datetime_hour"),
         *[_measure(fields, pos, m) for m in MEASURES])
     return parsed.filter(F.col("datetime_hour").isNotNull())

@@ -72,3 +72,17 @@ def test_no_csv_member_is_an_error(spark, tmp_path):
     df = spark.createDataFrame([("x.zip", buf.getvalue())], "archive_name string, content binary")
     with pytest.raises(ValueError):
         zipped_trip_rows(df)
+
+
+def test_uneven_lines_and_empty_members_are_kept_out_of_the_way(spark):
+    # made up for the test: a line that stops early, one with a field too many, and an empty member
+    header, full = ",".join(TRIP_COLUMNS), ",".join(f"v{i}" if c not in COORD_COLUMNS else "1.5" for i, c in enumerate(TRIP_COLUMNS))
+    packed = io.BytesIO()
+    with zipfile.ZipFile(packed, "w") as zf:
+        zf.writestr("202401-tripdata_1.csv", "\n".join([header, full, "short,classic_bike", full + ",more"]) + "\n")
+        zf.writestr("202401-tripdata_2.csv", "")
+    table = spark.createDataFrame([("a.zip", bytearray(packed.getvalue()))], "archive_name string, content binary")
+    rows = zipped_trip_rows(table).collect()
+    assert len(rows) == 3
+    short = next(r for r in rows if r["ride_id"] == "short")
+    assert short["rideable_type"] == "classic_bike" and short["started_at"] is None

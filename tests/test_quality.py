@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from stationflow.operators import quality
+from stationflow.operators import evaluate, quality
 from stationflow.plans import panels
 from stationflow.sources.tables import read_rides
 
@@ -54,3 +54,17 @@ def test_leaky_panel_fails_the_gate(panel):
     with pytest.raises(ValueError):
         quality.assert_no_leakage(report)
     assert not _checks(leaky)["not_perfect_lag24_leakage"]
+
+
+def test_a_gap_of_ninety_minutes_is_found(panel):
+    last = panel.agg(F.max("datetime_hour")).first()[0]
+    late = F.col("datetime_hour") + F.expr("INTERVAL 30 MINUTES")
+    damaged = panel.withColumn("datetime_hour", F.when(F.col("datetime_hour") == last, late).otherwise(F.col("datetime_hour")))
+    assert not _checks(damaged)["all_checks_passed"]
+
+
+def test_histogram_bins_hold_their_lower_edge(spark):
+    for span in (46, 62, 66, 70, 92):
+        whole = spark.range(span + 1).select(F.col("id").cast("double").alias("y_true"), F.lit(0.0).alias("y_pred"))
+        got = [r["count"] for r in evaluate.residual_histogram(whole).orderBy("bin").collect()]
+        assert got == [sum(min(r * 60 // span, 59) == b for r in range(span + 1)) for b in range(60)]

@@ -95,7 +95,7 @@ class PieceVocabulary:
         self._forget()
 
     def _forget(self) -> None:
-        self._index, self._ids = _Index(), np.zeros(1 << 16, np.uint32)
+        self._index, self._ids = _Index(), np.zeros(0, np.uint32)
         self.offsets = np.zeros(1, np.int64)
 
     def normalise(self, text: str) -> str:
@@ -188,38 +188,34 @@ class PieceVocabulary:
             where = new[where]
             raw = chars.tobytes()
             pieces = [raw[4 * b : 4 * e].decode("utf-32-le", "surrogatepass") for b, e in zip(begins[where], ends[where])]
-            self._learn(pieces, special[where])
-            self._index.add(distinct)
+            self._index.add(distinct[self._learn(pieces, special[where])])
             rows[new] = self._index.find(keys[new])
         return rows
 
-    def _learn(self, pieces: list[str], special: np.ndarray) -> None:
-        """Append the ids of new pieces; plain words are encoded together, which is faster."""
-        ids: list = [None] * len(pieces)
-        joint, single = [], []
-        for i, piece in enumerate(pieces):
-            if special[i] >= 0:
-                ids[i] = [int(special[i])]
-            else:
-                word = piece[1:] if self.keeps_space else piece
-                (joint if word.isalpha() and (piece[0] == " ") == self.keeps_space else single).append(i)
+    def _learn(self, pieces: list[str], special: np.ndarray) -> np.ndarray:
+        """Append the ids of new pieces; returns the order in which they were appended.
+
+        Plain words are encoded together, which is faster; the others one by one.
+        """
+        blank = " " if self.keeps_space else ""
+        joint = [i for i, p in enumerate(pieces) if p.startswith(blank) and p[len(blank) :].isalpha() and special[i] < 0]
+        order, ids, sizes = [], [self._ids[: self.offsets[-1]]], []
         for k in range(0, len(joint), 1000):
             group = joint[k : k + 1000]
-            got = self.tokenizer.encode(("" if self.keeps_space else " ").join(pieces[i] for i in group), add_special_tokens=False)
-            sizes = np.bincount(np.array(got.word_ids, np.int64), minlength=len(group))
-            if len(sizes) == len(group) and sizes.all():
-                for i, own in zip(group, np.split(np.array(got.ids, np.uint32), np.cumsum(sizes)[:-1])):
-                    ids[i] = own
-            else:
-                single += group
-        for i, got in zip(single, self.tokenizer.encode_batch([pieces[i] for i in single], add_special_tokens=False)):
-            ids[i] = got.ids
-        sizes = np.array([len(x) for x in ids])
-        end = int(self.offsets[-1] + sizes.sum())
-        if end > len(self._ids):
-            self._ids = np.concatenate((self._ids, np.zeros(end, np.uint32)))
-        self._ids[self.offsets[-1] : end] = np.concatenate([np.asarray(x, np.uint32) for x in ids])
-        self.offsets = np.concatenate((self.offsets, self.offsets[-1] + np.cumsum(sizes)))
+            got = self.tokenizer.encode(("" if self.keeps_space else " ").join([pieces[i] for i in group]), add_special_tokens=False)
+            own = np.bincount(np.array(got.word_ids, np.int64), minlength=len(group))
+            if len(own) == len(group) and own.all():  # it was split as expected
+                order += group
+                ids.append(np.array(got.ids, np.uint32))
+                sizes.append(own)
+        single = np.setdiff1d(np.arange(len(pieces)), order).tolist()
+        encoded = self.tokenizer.encode_batch(["" if special[i] >= 0 else pieces[i] for i in single], add_special_tokens=False)
+        found = [e.ids if special[i] < 0 else [int(special[i])] for i, e in zip(single, encoded)]
+        ids.append(np.array([x for own in found for x in own], np.uint32))
+        sizes.append(np.array([len(own) for own in found], np.int64))
+        self._ids = np.concatenate(ids)
+        self.offsets = np.concatenate((self.offsets, self.offsets[-1] + np.cumsum(np.concatenate(sizes))))
+        return np.array(order + single)
 
     def counts(self, rows: np.ndarray) -> np.ndarray:
         """Tokens of each piece."""

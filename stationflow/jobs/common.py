@@ -16,6 +16,7 @@ from stationflow.operators import split as split_ops
 from stationflow.operators import stations as station_ops
 from stationflow.plans import panels
 from stationflow.session import job_dir
+from stationflow.sources.sinks import write_table
 from stationflow.sources.tables import read_rides, read_weather_lines
 from stationflow.sources.weather import weather_hours
 
@@ -50,6 +51,11 @@ def hourly_panel(spark: SparkSession, root: str) -> DataFrame:
     return panels.hourly_panel(hourly_trips(spark, root))
 
 
+def stored_hourly_panel(spark: SparkSession, root: str, job: str) -> DataFrame:
+    """The hourly panel, written once for ``job`` and read back: what it then reads is what is stored."""
+    return write_table(hourly_panel(spark, root), out(spark, job, root) + "/panel")
+
+
 def months_grid(spark: SparkSession, root: str) -> DataFrame:
     return panels.months_grid(kept_trips(spark, root))
 

@@ -70,6 +70,11 @@ def residual_histogram(spark: SparkSession, root: str) -> DataFrame:
     return evaluate.residual_histogram(common.naive_forecasts(spark, root))
 
 
+def residual_density(spark: SparkSession, root: str) -> DataFrame:
+    """The smooth density curve over the histogram of the naive forecast's residuals."""
+    return evaluate.residual_density(common.naive_forecasts(spark, root))
+
+
 def normalized_trace(spark: SparkSession, root: str) -> DataFrame:
     """The first 168 forecast rows, truth and forecast min-max scaled."""
     return evaluate.normalized_trace(common.naive_forecasts(spark, root))
@@ -225,6 +230,19 @@ SELECT 'pooled', count(DISTINCT station)::BIGINT, avg(abs(y_true - y_pred)), sqr
 FROM test
 """
 
+RESIDUAL_DENSITY_SQL = _NAIVE_SQL + """
+, r AS (SELECT (y_true - y_pred)::DOUBLE AS r FROM test)
+, s AS (SELECT count(*) AS n, min(r) AS lo, max(r) AS hi, stddev_samp(r) * count(*) ^ -0.2 AS h FROM r)
+, x AS (SELECT point, lo + (hi - lo) * point / 199 AS x, n, hi - lo AS span, h FROM s, range(200) p(point))
+, d AS (
+  SELECT point, x, n, span, sum(exp(-((x - r) ^ 2) / (2 * h ^ 2))) / (n * h * sqrt(2 * pi())) AS d
+  FROM x, r GROUP BY point, x, n, span, h
+)
+SELECT point::INTEGER AS point, x AS residual, CASE WHEN d < 1e-12 THEN 0 ELSE d END AS density,
+       CASE WHEN d < 1e-12 THEN 0 ELSE d END * n * span / 60 AS expected_count
+FROM d
+"""
+
 DISPATCH_LIST_SQL = _NAIVE_SQL + """
 , ahead AS (
   SELECT t.station, t.datetime_hour, count(n.station) AS k, sum(n.y_pred) AS next_sum

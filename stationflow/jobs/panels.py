@@ -90,6 +90,18 @@ def panel_time_gaps(spark: SparkSession, root: str) -> DataFrame:
     return quality.time_gaps(common.months_grid(spark, root))
 
 
+def daily_bike_requirement(spark: SparkSession, root: str) -> DataFrame:
+    """Bikes that each station needs at midnight to get through each day."""
+    return explore.daily_requirement(common.months_grid(spark, root))
+
+
+def weather_demand_effect(spark: SparkSession, root: str) -> DataFrame:
+    """Trips in wet and in dry hours, by day type and hour of day."""
+    weather = common.weather(spark, root)
+    features.assert_unique_hours(weather)
+    return explore.weather_effect(explore.system_heartbeat(common.clean_trips(spark, root)), weather)
+
+
 def weather_hours(spark: SparkSession, root: str) -> DataFrame:
     """Typed hourly weather rows parsed from the export lines."""
     return common.weather(spark, root)
@@ -209,12 +221,12 @@ def leakage_gate(spark: SparkSession, root: str) -> DataFrame:
 
 def lag_audit(spark: SparkSession, root: str) -> DataFrame:
     """Per-lag mismatches between stored and recomputed lags."""
-    return quality.audit_lags(common.hourly_panel(spark, root))
+    return quality.audit_lags(common.stored_hourly_panel(spark, root, "lag_audit"))
 
 
 def rolling_audit(spark: SparkSession, root: str) -> DataFrame:
     """Rows whose stored 3-hour mean is outside tolerance."""
-    return quality.audit_rolling(common.hourly_panel(spark, root))
+    return quality.audit_rolling(common.stored_hourly_panel(spark, root, "rolling_audit"))
 
 
 def station_hour_variability(spark: SparkSession, root: str) -> DataFrame:
@@ -224,7 +236,7 @@ def station_hour_variability(spark: SparkSession, root: str) -> DataFrame:
 
 def calendar_audit(spark: SparkSession, root: str) -> DataFrame:
     """Calendar and cyclical fields checked against their definitions."""
-    return quality.audit_calendar(common.hourly_panel(spark, root))
+    return quality.audit_calendar(common.stored_hourly_panel(spark, root, "calendar_audit"))
 
 
 def training_dataset_validation(spark: SparkSession, root: str) -> DataFrame:
@@ -246,7 +258,7 @@ def dataset_overview(spark: SparkSession, root: str) -> DataFrame:
 
 def feature_correlation(spark: SparkSession, root: str) -> DataFrame:
     """Pearson correlation of the fourteen panel features, long form."""
-    return explore.feature_correlation(common.hourly_panel(spark, root))
+    return explore.feature_correlation(common.stored_hourly_panel(spark, root, "feature_correlation"))
 
 
 def holdout_split(spark: SparkSession, root: str) -> DataFrame:
@@ -393,6 +405,36 @@ SELECT datetime_hour, count(*)::BIGINT AS rows, (count(*) - 1)::BIGINT AS extra
 WHERE datetime_hour IS NOT NULL GROUP BY 1 HAVING count(*) > 1
 """)
 
+WEATHER_DEMAND_EFFECT_SQL = common.CLEAN_TRIPS_SQL + ", weather AS (" + WEATHER_HOURS_SQL + """)
+, beat AS (SELECT date_trunc('hour', started_at) AS t, count(*) AS trips FROM clean GROUP BY 1)
+, hours AS (
+  SELECT CASE WHEN isodow(datetime_hour) >= 6 THEN 'weekend' ELSE 'weekday' END AS day_type,
+         hour(datetime_hour) AS hour, precip_mm > 0 AS wet, coalesce(trips, 0) AS trips
+  FROM weather LEFT JOIN beat ON t = datetime_hour
+  WHERE precip_mm IS NOT NULL AND datetime_hour BETWEEN (SELECT min(t) FROM beat) AND (SELECT max(t) FROM beat)
+), means AS (
+  SELECT d.day_type, h.hour::INTEGER AS hour, count(*) FILTER (WHERE NOT wet)::BIGINT AS dry_hours,
+         count(*) FILTER (WHERE wet)::BIGINT AS wet_hours, avg(trips) FILTER (WHERE NOT wet) AS dry_mean,
+         avg(trips) FILTER (WHERE wet) AS wet_mean
+  FROM (VALUES ('weekday'), ('weekend')) d(day_type) CROSS JOIN range(24) h(hour)
+  LEFT JOIN hours x ON x.day_type = d.day_type AND x.hour = h.hour
+  GROUP BY 1, 2
+)
+SELECT *, wet_mean / nullif(dry_mean, 0) - 1 AS change FROM means
+"""
+
+DAILY_BIKE_REQUIREMENT_SQL = PANEL_STEPS_SQL + """
+, balances AS (
+  SELECT station, CAST(datetime_hour AS DATE) AS date, hour(datetime_hour) AS hour, net_demand,
+         sum(net_demand) OVER (PARTITION BY station, CAST(datetime_hour AS DATE) ORDER BY datetime_hour) AS balance
+  FROM mgrid
+)
+SELECT station, date, greatest(0, -min(balance))::BIGINT AS bikes_needed,
+       CASE WHEN min(balance) < 0 THEN arg_min(hour, balance * 24 + hour) END::INTEGER AS critical_hour,
+       sum(net_demand)::BIGINT AS closing_balance
+FROM balances GROUP BY 1, 2
+"""
+
 PANEL_TIME_GAPS_SQL = PANEL_STEPS_SQL + """
 SELECT station, prev_hour, datetime_hour,
        (epoch(datetime_hour) - epoch(prev_hour)) / 3600.0 AS gap_hours

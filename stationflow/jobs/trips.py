@@ -7,11 +7,12 @@ DataFrame; jobs with reports write them below the session's work folder.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stationflow.jobs import common
 from stationflow.jobs.panels import PANEL_STEPS_SQL
 from stationflow.operators import clean, explore
-from stationflow.sources.sinks import write_report
+from stationflow.sources.sinks import write_report, write_table
 from stationflow.sources.tables import RIDE_COLUMNS, files_for_years
 
 
@@ -32,6 +33,16 @@ def dockless_trip_drop(spark: SparkSession, root: str) -> DataFrame:
     return common.clean_trips(spark, root).select(*RIDE_COLUMNS, "duration_mins")
 
 
+def deduplicated_trip_table(spark: SparkSession, root: str) -> DataFrame:
+    """Every ride once, stored by start month; rejected lines go to a quarantine table."""
+    base = common.out(spark, "deduplicated_trip_table", root)
+    write_table(clean.rejected_lines(common.rides(spark, root)), f"{base}/quarantine")
+    trips = clean.latest_deliveries(common.clean_trips(spark, root).select(*RIDE_COLUMNS, "duration_mins"))
+    stored = write_table(trips.withColumn("start_month", F.date_format("started_at", "yyyy-MM")), f"{base}/trips",
+                         partition_by=["start_month"])
+    return stored.drop("start_month")
+
+
 def cleaning_summary(spark: SparkSession, root: str) -> DataFrame:
     """Lines dropped at each cleaning rule, first failure only; written as a report."""
     summary = clean.cleaning_summary(common.rides(spark, root))
@@ -63,7 +74,7 @@ def duration_density(spark: SparkSession, root: str) -> DataFrame:
 def duration_describe(spark: SparkSession, root: str) -> DataFrame:
     """Distribution summary of clean trip durations and of hourly panel demand."""
     trips = explore.describe_column(common.clean_trips(spark, root), "duration_mins")
-    demand = explore.describe_column(common.hourly_panel(spark, root), "net_demand")
+    demand = explore.describe_column(common.stored_hourly_panel(spark, root, "duration_describe"), "net_demand")
     return trips.unionByName(demand)
 
 
@@ -125,6 +136,14 @@ SELECT ride_id, rideable_type, started_at, ended_at, start_station_name, start_s
 FROM clean
 """
 
+DEDUPLICATED_TRIPS_SQL = _C + """
+SELECT ride_id, rideable_type, started_at, ended_at, start_station_name, start_station_id,
+       end_station_name, end_station_id, start_lat, start_lng, end_lat, end_lng, member_casual,
+       source_file, duration_mins
+FROM (SELECT *, row_number() OVER (PARTITION BY ride_id ORDER BY source_file DESC) AS k FROM clean)
+WHERE k = 1
+"""
+
 CLEANING_SUMMARY_SQL = _C + """
 , labelled AS (
   SELECT CASE WHEN started_at IS NULL OR ended_at IS NULL THEN 'drop_invalid_timestamp'

@@ -79,6 +79,25 @@ def drop_reason(parsed: DataFrame) -> DataFrame:
                   .withColumn("drop_reason", reason))
 
 
+def rejected_lines(rides: DataFrame) -> DataFrame:
+    """Lines that fail cleaning, all columns as delivered, with the ``reason``."""
+    delivered = rides.withColumns({"_start": F.col("started_at"), "_end": F.col("ended_at")})
+    failed = drop_reason(with_parsed_times(delivered)).filter(F.col("drop_reason").isNotNull())
+    return failed.withColumns({"started_at": F.col("_start"), "ended_at": F.col("_end")}).select(
+        *rides.columns, F.col("drop_reason").alias("reason"))
+
+
+def latest_deliveries(trips: DataFrame) -> DataFrame:
+    """One line per ``ride_id``: that of the greatest ``source_file``, the latest delivery.
+
+    The greatest struct is kept, which is combined before the shuffle; copies
+    of a line are equal, so it does not matter which of them stays.
+    """
+    rest = [c for c in trips.columns if c not in ("ride_id", "source_file")]
+    latest = trips.groupBy("ride_id").agg(F.max(F.struct("source_file", *rest)).alias("line"))
+    return latest.select("ride_id", "line.*").select(*trips.columns)
+
+
 def summary_counts(labelled: DataFrame) -> DataFrame:
     """One row of the five counters over lines labelled by :func:`drop_reason`."""
     r = F.col("drop_reason")

@@ -7,6 +7,8 @@ map-side and never gather rows.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -120,6 +122,35 @@ def residual_histogram(preds: DataFrame, bins: int = 60) -> DataFrame:
                          F.coalesce("count", F.lit(0)).cast("bigint").alias("count")))
 
 
+def residual_density(preds: DataFrame, points: int = 200, bins: int = 60) -> DataFrame:
+    """Gaussian kernel density of ``y_true − y_pred`` at equally spaced points of its range.
+
+    The bandwidth is the sample deviation times ``n^(−1/5)``.  Equal residuals
+    are counted first, so each distinct one is spread over the points once.
+    ``expected_count`` is the curve on the scale of a histogram of ``bins`` bins.
+    Both are null when all residuals are equal.
+    """
+    spark = preds.sparkSession
+    r, n = F.col("r"), F.col("n")
+    counts = (preds.select(_err().cast("double").alias("r")).filter(r.isNotNull())
+                   .groupBy("r").agg(F.count(F.lit(1)).cast("double").alias("n")))
+    total = F.sum(n)
+    variance = (F.sum(n * r * r) - F.sum(n * r) * F.sum(n * r) / total) / F.nullif(total - 1, F.lit(0.0))
+    stats = counts.agg(F.struct(total.alias("n"), F.min(r).alias("lo"), (F.max(r) - F.min(r)).alias("span"),
+                                F.sqrt(variance).alias("s")).alias("stats")).scalar()
+    at = stats["lo"] + stats["span"] * F.col("point") / (points - 1)
+    width = F.nullif(stats["s"] * F.pow(stats["n"], F.lit(-0.2)), F.lit(0.0))
+    z = (at - r) / width
+    sums = (counts.select("r", "n", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point"))
+                  .groupBy("point").agg(F.sum(n * F.exp(-z * z / 2)).alias("kernels")))
+    density = F.col("kernels") / (stats["n"] * width * math.sqrt(2 * math.pi))
+    spine = spark.range(points).select(F.col("id").cast("int").alias("point"))
+    return (spine.join(sums, "point", "left")
+                 .select("point", at.alias("residual"),
+                         F.when(stats["span"] > 0, F.when(density < 1e-12, 0.0).otherwise(density)).alias("density"))
+                 .withColumn("expected_count", F.col("density") * stats["n"] * stats["span"] / bins))
+
+
 def normalized_trace(preds: DataFrame, n: int = 168) -> DataFrame:
     """First ``n`` rows by hour then station, truth and forecast each min-max scaled."""
     first = preds.orderBy("datetime_hour", "station").limit(n)

@@ -51,6 +51,46 @@ def system_heartbeat(trips: DataFrame) -> DataFrame:
     return trips.groupBy(hour_floor("started_at").alias("datetime_hour")).agg(F.count(F.lit(1)).alias("trips"))
 
 
+def weather_effect(heartbeat: DataFrame, weather: DataFrame) -> DataFrame:
+    """Mean trips of wet and dry hours for each day type and hour of day, and the relative change.
+
+    All hours between the first and the last trip count if their precipitation
+    is known; those without trips count as zero.  Always 48 rows.
+    """
+    spark = heartbeat.sparkSession
+    span = heartbeat.agg(F.struct(F.min("datetime_hour").alias("first"), F.max("datetime_hour").alias("last"))).scalar()
+    known = weather.select("datetime_hour", "precip_mm").filter(
+        F.col("precip_mm").isNotNull() & F.col("datetime_hour").between(span["first"], span["last"]))
+    hours = known.join(heartbeat, "datetime_hour", "left")
+    trips, wet = F.coalesce("trips", F.lit(0)), F.col("precip_mm") > 0
+    means = hours.groupBy(
+        F.when(F.weekday("datetime_hour") >= 5, "weekend").otherwise("weekday").alias("day_type"),
+        F.hour("datetime_hour").alias("hour"),
+    ).agg(F.count_if(~wet).alias("dry_hours"), F.count_if(wet).alias("wet_hours"),
+          F.avg(F.when(~wet, trips)).alias("dry_mean"), F.avg(F.when(wet, trips)).alias("wet_mean"))
+    spine = spark.range(48).select(F.when(F.col("id") < 24, "weekday").otherwise("weekend").alias("day_type"),
+                                   (F.col("id") % 24).cast("int").alias("hour"))
+    return spine.join(means, ["day_type", "hour"], "left").select(
+        "day_type", "hour", F.coalesce("dry_hours", F.lit(0)).alias("dry_hours"),
+        F.coalesce("wet_hours", F.lit(0)).alias("wet_hours"), "dry_mean", "wet_mean",
+        (F.col("wet_mean") / F.nullif("dry_mean", F.lit(0.0)) - 1).alias("change"))
+
+
+def daily_requirement(grid: DataFrame) -> DataFrame:
+    """Per station and day of a gap-free grid: how far the stock falls below its midnight level.
+
+    ``critical_hour`` is the first hour after which the stock is lowest, null if
+    it never falls below that level.
+    """
+    days = grid.select("station", F.to_date("datetime_hour").alias("date"), F.hour("datetime_hour").alias("hour"), "net_demand")
+    so_far = Window.partitionBy("station", "date").orderBy("hour")
+    lowest = F.min(F.struct("balance", "hour"))
+    return days.withColumn("balance", F.sum("net_demand").over(so_far)).groupBy("station", "date").agg(
+        lowest.alias("lowest"), F.sum("net_demand").cast("bigint").alias("closing_balance"),
+    ).select("station", "date", F.greatest(F.lit(0), -F.col("lowest.balance")).cast("bigint").alias("bikes_needed"),
+             F.when(F.col("lowest.balance") < 0, F.col("lowest.hour")).alias("critical_hour"), "closing_balance")
+
+
 def weekday_by_rider(trips: DataFrame) -> DataFrame:
     """Trips by day of week (Monday 0) and rider type."""
     return (trips.groupBy(F.weekday("started_at").alias("day_of_week"),
@@ -87,10 +127,12 @@ def null_profile(df: DataFrame) -> DataFrame:
 def exact_quantiles(df: DataFrame, column: str, probs=DESCRIBE_QUANTILES, partitions: int | None = None) -> list:
     """Linearly interpolated quantiles of a column, exactly, without one task holding it.
 
-    The values are range-partitioned and sorted within partitions; the row
-    count of every partition gives each one's first global rank, so only the
-    partitions holding a wanted rank are searched, each by its own task.  The
-    driver receives partition counts and the wanted values only.
+    Equal values are counted before they are shuffled, so a value that most rows
+    share is one row.  The distinct values are range-partitioned and sorted
+    within partitions; the rows that every partition stands for give its first
+    global rank, so only the partitions holding a wanted rank are searched, each
+    by its own task.  The driver receives partition counts and the wanted values
+    only.
     """
     from pyspark import StorageLevel
 
@@ -98,10 +140,11 @@ def exact_quantiles(df: DataFrame, column: str, probs=DESCRIBE_QUANTILES, partit
     parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     v = F.col(column).cast("double")
     ranged = (df.select(v.alias("v")).filter(F.col("v").isNotNull() & ~F.isnan("v"))
+                .groupBy("v").agg(F.count(F.lit(1)).alias("n"))
                 .repartitionByRange(parts, "v").sortWithinPartitions("v")
                 .withColumn("pid", F.spark_partition_id()).persist(StorageLevel.MEMORY_AND_DISK))
     try:
-        counts = sorted((r["pid"], r["n"]) for r in ranged.groupBy("pid").agg(F.count(F.lit(1)).alias("n")).collect())
+        counts = sorted((r["pid"], r["n"]) for r in ranged.groupBy("pid").agg(F.sum("n").alias("n")).collect())
         n = sum(c for _, c in counts)
         if n == 0:
             return [None for _ in probs]
@@ -119,11 +162,15 @@ def exact_quantiles(df: DataFrame, column: str, probs=DESCRIBE_QUANTILES, partit
             pid = max(p for p, s0 in starts.items() if s0 <= r)
             where.setdefault(pid, []).append(r - starts[pid])
         w = Window.partitionBy("pid").orderBy("v")
-        local = ranged.filter(F.col("pid").isin(list(where))).withColumn("k", F.row_number().over(w) - 1)
+        # a value holds the ranks from begin up to end of its partition
+        local = ranged.filter(F.col("pid").isin(list(where))).withColumn("end", F.sum("n").over(w))
+        local = local.withColumn("begin", F.col("end") - F.col("n"))
         cond = F.lit(False)
         for pid, ks in where.items():
-            cond = cond | ((F.col("pid") == pid) & F.col("k").isin(ks))
-        found = {starts[r["pid"]] + r["k"]: r["v"] for r in local.filter(cond).collect()}
+            for k in ks:
+                cond = cond | ((F.col("pid") == pid) & (F.col("begin") <= k) & (F.col("end") > k))
+        found = {starts[r["pid"]] + k: r["v"] for r in local.filter(cond).collect()
+                 for k in where[r["pid"]] if r["begin"] <= k < r["end"]}
     finally:
         ranged.unpersist()
     out = []

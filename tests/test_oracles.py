@@ -59,11 +59,15 @@ CASES = {
     "calendar_features": (panels.calendar_features, panels.CALENDAR_FEATURES_SQL),
     "leakage_gate": (panels.leakage_gate, panels.LEAKAGE_GATE_SQL),
     "station_hour_variability": (panels.station_hour_variability, panels.STATION_HOUR_VARIABILITY_SQL),
+    "residual_density": (forecasts.residual_density, forecasts.RESIDUAL_DENSITY_SQL),
+    "daily_bike_requirement": (panels.daily_bike_requirement, panels.DAILY_BIKE_REQUIREMENT_SQL),
+    "weather_demand_effect": (panels.weather_demand_effect, panels.WEATHER_DEMAND_EFFECT_SQL),
+    "deduplicated_trip_table": (trips.deduplicated_trip_table, trips.DEDUPLICATED_TRIPS_SQL),
 }
 
 # Jobs that only aggregate trips run on the odd copy as well, whose nulls,
 # repeated rows and repeated keys exercise the edge rules.
-PANEL_LEVEL = ("duration_describe", "station_hour_grid", "hourly_feature", "station_activity", "station_encoding", "forecast_metrics",
+PANEL_LEVEL = ("duration_describe", "residual_density", "daily_bike_requirement","station_hour_grid", "hourly_feature", "station_activity", "station_encoding", "forecast_metrics",
                "baseline_comparison", "percentage_errors", "nonzero_metrics", "hourly_mae", "station_metrics",
                "split_comparison", "dataset_overview", "holdout_split", "validation_split", "macro_vs_pooled",
                "dispatch_list", "panel_time_gaps", "panel_lags", "panel_rolling_mean",

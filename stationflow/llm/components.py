@@ -16,8 +16,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     with the logarithm of their size; each pass is written out.
     """
     edges = stored(edges.filter("a != b").select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root")).distinct(), "edges")
-    before = None
-    while True:
+    while not _settled(edges):
         both = edges.unionByName(edges.select(F.col("root").alias("node"), F.col("node").alias("root")))
         least = both.groupBy("node").agg(F.min("root").alias("least")).select("node", F.least("node", "least").alias("least"))
         large = both.join(least, "node").filter("root > node").select(F.col("root").alias("node"), F.col("least").alias("root"))
@@ -27,7 +26,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
         small = large.join(least, "node")
         edges = stored(small.select("node", F.col("least").alias("root")).unionByName(
             small.filter("root != least").select(F.col("root").alias("node"), F.col("least").alias("root"))).distinct(), "edges")
-        state = edges.agg(F.count("*").alias("n"), F.sum(F.xxhash64("node", "root").cast("decimal(38,0)")).alias("sum")).first()
-        if state == before:
-            return edges
-        before = state
+    return edges
+
+
+def _settled(edges: DataFrame) -> bool:
+    """Whether every node has one root, and no root hangs on another."""
+    ends = edges.select("node", F.lit(1).alias("up"), F.lit(0).alias("down")).unionByName(
+        edges.select(F.col("root").alias("node"), F.lit(0).alias("up"), F.lit(1).alias("down")))
+    open_ends = ends.groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down")).filter("up > 1 or up = 1 and down = 1")
+    return open_ends.count() == 0

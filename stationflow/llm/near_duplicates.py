@@ -9,8 +9,8 @@ decides: the matched share of all shingles must reach the threshold.
 
 Texts with the same words are one node from the start.  In a band's bucket nodes
 are compared with the one that shares most buckets, not with each other; nodes
-that stay apart meet other partners in later rounds, until a round links nothing
-new.  Linked nodes form a class.
+that stay apart meet others with which they share one or two buckets in later
+rounds, until a round links nothing new.  Linked nodes form a class.
 
 Texts without words, null ones included, are equal if their characters are.  A
 text of fewer than five words is a single shingle.
@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator, Sequence
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -33,8 +34,6 @@ from stationflow.llm.components import connected_components
 from stationflow.llm.tables import stored
 
 SHINGLE, BANDS, ROWS = 5, 16, 2
-#: Partners that a later round draws for the nodes of a bucket.
-DRAWS = 2
 _BITS = 1 << 24
 _FACTORS = mixed(np.arange(1, BANDS * ROWS + 1)) | np.uint64(1)
 
@@ -177,6 +176,17 @@ def _verified(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
     return pairs.join(side("a"), "a").join(side("b"), "b").mapInPandas(align, "a binary, b binary")
 
 
+def _shared_pairs(buckets: DataFrame) -> DataFrame:
+    """The buckets, and one more for every two that a node is in.
+
+    Similar texts meet in several buckets, texts with one common passage in few.
+    So the groups of two buckets hold likelier partners than a large bucket does.
+    """
+    nodes = buckets.groupBy("node", "home").agg(F.collect_set("key").alias("keys"))  # at most one key a band
+    both = F.flatten(F.transform("keys", lambda x: F.transform(F.filter("keys", lambda y: y >= x), lambda y: F.when(x == y, x).otherwise(F.xxhash64(x, y)))))
+    return nodes.select("node", "home", F.explode(both).alias("key"))
+
+
 def near_duplicate_classes(docs: DataFrame, least: float = 0.8) -> DataFrame:
     """Per row of ``docs``: ``doc_id, text_hash, class_id, class_size`` and whether it ``stays``.
 
@@ -190,25 +200,28 @@ def near_duplicate_classes(docs: DataFrame, least: float = 0.8) -> DataFrame:
     known = stored(buckets.groupBy("node").agg(F.sum("n").alias("known")), "known")
     buckets = buckets.join(known, "node").select("key", "node", "known", F.col("node").alias("home"))
     texts = stored(_words_of(docs, nodes.join(known, "node").select("doc_id", "text_hash", "node")), "words")
-    links = found = None
+    links = None
     turn = 0
     while True:
-        # the first partner is the best known node of a bucket; later ones are drawn anew, several at a time
-        drawn = buckets.withColumn("draw", F.explode(F.array(*map(F.lit, range(DRAWS if turn else 1)))))
-        order = F.struct(F.xxhash64("node", "draw", F.lit(turn)) if turn else F.col("known"), F.col("node"), F.col("home"))
-        heads = drawn.groupBy("key", "draw").agg(F.max(order).alias("head")).select("key", F.col("head.node").alias("b"), F.col("head.home").alias("other"))
-        pairs = buckets.join(heads, "key").filter("home != other").select(
+        # the first partner is the best known node of a bucket, later ones come from those that share two buckets
+        groups = _shared_pairs(buckets) if turn else buckets
+        order = F.struct(F.xxhash64("node", F.lit(turn)) if turn else F.col("known"), F.col("node"), F.col("home"))
+        heads = groups.groupBy("key").agg(F.max(order).alias("head")).select("key", F.col("head.node").alias("b"), F.col("head.home").alias("other"))
+        pairs = groups.join(heads, "key").filter("home != other").select(
             F.greatest("node", "b").alias("a"), F.least("node", "b").alias("b")).distinct()
         new = stored(_verified(pairs, texts, least), "links")
         if not new.isEmpty():
-            found = new if found is None else found.unionByName(new)
-            links = connected_components(found)
+            # classes found so far are stars already, so new links settle in few passes
+            known_links = [] if links is None else [links.select(F.col("node").alias("a"), F.col("root").alias("b"))]
+            links = connected_components(reduce(DataFrame.unionByName, known_links, new))
             homes = links.withColumnRenamed("root", "home")
             buckets = buckets.drop("home").join(homes, "node", "left").withColumn("home", F.coalesce("home", "node"))
         elif turn:
             break
         apart = buckets.groupBy("key").agg(F.min("home").alias("x"), F.max("home").alias("y")).filter("x != y").select("key")
         buckets = stored(buckets.join(apart, "key"), "buckets")
+        if buckets.isEmpty():
+            break
         texts = stored(texts.join(buckets.select("node").distinct(), "node", "left_semi"), "words")
         turn += 1
     sizes = rows.groupBy("node").agg(F.min("doc_id").alias("first"), F.min(F.struct("doc_id", "row")).alias("stays"), F.count("*").alias("n"))

@@ -8,9 +8,10 @@ sketches of a band are candidates, and a banded alignment of their shingles
 decides: the matched share of all shingles must reach the threshold.
 
 Texts with the same words are one node from the start.  In a band's bucket nodes
-are compared with the one that shares most buckets, not with each other; nodes
-that stay apart meet others with which they share one or two buckets in later
-rounds, until a round links nothing new.  Linked nodes form a class.
+are first compared with the one that shares most buckets.  Where that leaves a
+bucket in several parts, its nodes are searched completely: two texts that reach
+the threshold share one of their rarest shingles, so all pairs that do, and are not
+linked yet, are compared.  Linked nodes form a class.
 
 Texts without words, null ones included, are equal if their characters are.  A
 text of fewer than five words is a single shingle.
@@ -20,7 +21,6 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator, Sequence
-from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -35,6 +35,7 @@ from stationflow.llm.tables import stored
 
 SHINGLE, BANDS, ROWS = 5, 16, 2
 _BITS = 1 << 24
+_COUNTERS = 1 << 22
 _FACTORS = mixed(np.arange(1, BANDS * ROWS + 1)) | np.uint64(1)
 
 
@@ -176,15 +177,67 @@ def _verified(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
     return pairs.join(side("a"), "a").join(side("b"), "b").mapInPandas(align, "a binary, b binary")
 
 
-def _shared_pairs(buckets: DataFrame) -> DataFrame:
-    """The buckets, and one more for every two that a node is in.
+def _labelled(own: np.ndarray) -> np.ndarray:
+    """The shingles of a text, equal ones told apart by their occurrence."""
+    own = np.sort(own).astype(np.int64)
+    begins = np.flatnonzero(np.concatenate(([True], own[1:] != own[:-1])))
+    occurrence = np.arange(len(own)) - np.repeat(begins, np.diff(np.append(begins, len(own))))
+    return (own - (1 << 31)) * (1 << 32) + occurrence
 
-    Similar texts meet in several buckets, texts with one common passage in few.
-    So the groups of two buckets hold likelier partners than a large bucket does.
+
+def _counter(labelled: np.ndarray) -> np.ndarray:
+    return (mixed(labelled.view(np.uint64)) % np.uint64(_COUNTERS)).astype(np.int64)
+
+
+def _rarest(texts: DataFrame, least: float) -> DataFrame:
+    """The rarest shingles of each text, of which two similar texts share at least one.
+
+    Both texts are sorted by one order of all shingles.  If they share ``n``, the
+    first shared one has ``n - 1`` others after it in each.  ``n`` is at least
+    ``least`` times the longer text, and ``2 * least / (1 + least)`` times the
+    shorter one, whose part can therefore be smaller (``short``).  Shingles that
+    fall on the same counter only make the order less sharp.
     """
-    nodes = buckets.groupBy("node", "home").agg(F.collect_set("key").alias("keys"))  # at most one key a band
-    both = F.flatten(F.transform("keys", lambda x: F.transform(F.filter("keys", lambda y: y >= x), lambda y: F.when(x == y, x).otherwise(F.xxhash64(x, y)))))
-    return nodes.select("node", "home", F.explode(both).alias("key"))
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in batches:
+            if len(rows):
+                slot, n = np.unique(np.concatenate([_counter(_labelled(np.frombuffer(x, "<u4"))) for x in rows["words"]]), return_counts=True)
+                yield pd.DataFrame({"slot": slot.astype(np.int32), "n": n})
+
+    counts = texts.select("words").mapInPandas(count, "slot int, n long").groupBy("slot").agg(F.sum("n").alias("n")).toPandas()
+    often = np.zeros(_COUNTERS, np.int64)
+    often[counts["slot"]] = counts["n"]
+    shared = texts.sparkSession.sparkContext.broadcast(often)
+
+    def pick(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in batches:
+            for node, packed in zip(rows["node"], rows["words"]):
+                own = _labelled(np.frombuffer(packed, "<u4"))
+                n = shared.value[_counter(own)]
+                long, short = (len(own) - int(np.ceil(x * len(own) - 1e-6)) + 1 for x in (least, 2 * least / (1 + least)))
+                first = np.lexsort((own, n))[:long]
+                place = np.arange(len(first))
+                alone = n[first] < 2  # no other text has it
+                yield pd.DataFrame({"node": node, "shingle": own[first], "size": len(own), "place": place, "short": place < short})[~alone]
+
+    return texts.select("node", "words").mapInPandas(pick, "node binary, shingle long, size int, place int, short boolean")
+
+
+def _unlinked_pairs(texts: DataFrame, homes: DataFrame, least: float) -> DataFrame:
+    """All pairs ``a, b`` of texts with different homes that can be similar."""
+    rare = stored(_rarest(texts, least).join(homes, "node"), "rare-shingles")
+    # of two nodes with different homes, one is outside the home that most nodes with the shingle have
+    most = rare.groupBy("shingle", "home").agg(F.count("*").alias("n")).groupBy("shingle").agg(
+        F.max(F.struct("n", "home")).alias("most"), F.count("*").alias("homes")).filter("homes > 1").select("shingle", F.col("most.home").alias("main"))
+    rare = rare.join(most, "shingle")
+    x, y = rare.filter("home != main").alias("x"), rare.alias("y")
+    size = lambda f: f(F.col("x.size"), F.col("y.size"))
+    after = F.least(F.col("x.size") - F.col("x.place"), F.col("y.size") - F.col("y.place"))
+    fits = (size(F.least) >= least * size(F.greatest) - 1e-6) & (after >= least / (1 + least) * (F.col("x.size") + F.col("y.size")) - 1e-6)
+    roles = F.col("x.short") & (F.col("x.size") <= F.col("y.size")) | F.col("y.short") & (F.col("y.size") <= F.col("x.size"))
+    return x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.home") != F.col("y.home")) & fits & roles).select(
+        F.greatest("x.node", "y.node").alias("a"), F.least("x.node", "y.node").alias("b")).distinct()
 
 
 def near_duplicate_classes(docs: DataFrame, least: float = 0.8) -> DataFrame:
@@ -198,35 +251,22 @@ def near_duplicate_classes(docs: DataFrame, least: float = 0.8) -> DataFrame:
     shared = bands.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1")
     buckets = stored(bands.join(shared, "key"), "buckets")
     known = stored(buckets.groupBy("node").agg(F.sum("n").alias("known")), "known")
-    buckets = buckets.join(known, "node").select("key", "node", "known", F.col("node").alias("home"))
+    buckets = buckets.join(known, "node").select("key", "node", "known")
     texts = stored(_words_of(docs, nodes.join(known, "node").select("doc_id", "text_hash", "node")), "words")
-    links = None
-    turn = 0
-    while True:
-        # the first partner is the best known node of a bucket, later ones come from those that share two buckets
-        groups = _shared_pairs(buckets) if turn else buckets
-        order = F.struct(F.xxhash64("node", F.lit(turn)) if turn else F.col("known"), F.col("node"), F.col("home"))
-        heads = groups.groupBy("key").agg(F.max(order).alias("head")).select("key", F.col("head.node").alias("b"), F.col("head.home").alias("other"))
-        pairs = groups.join(heads, "key").filter("home != other").select(
-            F.greatest("node", "b").alias("a"), F.least("node", "b").alias("b")).distinct()
-        new = stored(_verified(pairs, texts, least), "links")
+    heads = buckets.groupBy("key").agg(F.max(F.struct("known", "node")).alias("head")).select("key", F.col("head.node").alias("head"))
+    pairs = buckets.join(heads, "key").filter("node != head").select(F.greatest("node", "head").alias("a"), F.least("node", "head").alias("b")).distinct()
+    links = connected_components(_verified(pairs, texts, least))
+    homes = buckets.join(links.withColumnRenamed("root", "home"), "node", "left").select("key", "node", F.coalesce("home", "node").alias("home"))
+    apart = homes.groupBy("key").agg(F.min("home").alias("x"), F.max("home").alias("y")).filter("x != y").select("key")
+    homes = stored(homes.join(apart, "key").select("node", "home").distinct(), "homes")
+    if not homes.isEmpty():
+        texts = stored(texts.join(homes.select("node"), "node", "left_semi"), "words")
+        new = stored(_verified(_unlinked_pairs(texts, homes, least), texts, least), "links")
         if not new.isEmpty():
             # classes found so far are stars already, so new links settle in few passes
-            known_links = [] if links is None else [links.select(F.col("node").alias("a"), F.col("root").alias("b"))]
-            links = connected_components(reduce(DataFrame.unionByName, known_links, new))
-            homes = links.withColumnRenamed("root", "home")
-            buckets = buckets.drop("home").join(homes, "node", "left").withColumn("home", F.coalesce("home", "node"))
-        elif turn:
-            break
-        apart = buckets.groupBy("key").agg(F.min("home").alias("x"), F.max("home").alias("y")).filter("x != y").select("key")
-        buckets = stored(buckets.join(apart, "key"), "buckets")
-        if buckets.isEmpty():
-            break
-        texts = stored(texts.join(buckets.select("node").distinct(), "node", "left_semi"), "words")
-        turn += 1
+            links = connected_components(links.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(new))
     sizes = rows.groupBy("node").agg(F.min("doc_id").alias("first"), F.min(F.struct("doc_id", "row")).alias("stays"), F.count("*").alias("n"))
-    sizes = sizes.withColumn("root", F.col("node")) if links is None else sizes.join(
-        links, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    sizes = sizes.join(links, "node", "left").withColumn("root", F.coalesce("root", "node"))
     classes = sizes.groupBy("root").agg(F.min("first").alias("class_id"), F.min("stays").alias("stays"), F.sum("n").alias("class_size"))
     classes = sizes.select("node", "root").join(classes, "root").select("node", "class_id", "class_size", F.col("stays.row").alias("kept"))
     return rows.select("row", "doc_id", "text_hash", "node").join(classes, "node").select(

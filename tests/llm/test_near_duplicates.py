@@ -77,3 +77,16 @@ def test_one_row_of_each_class_stays(documents):
     same = documents.filter("doc_id = 2")
     assert without_near_duplicates(same).count() == 1
     assert without_near_duplicates(documents.limit(0)).count() == 0
+
+
+def test_near_copies_among_many_half_similar_texts(spark):
+    luck = random.Random(3)
+    words = lambda n: ["".join(luck.choice("abcdefgh") for _ in range(7)) for _ in range(n)]
+    common, rows = words(170), []
+    for i in range(1500):
+        own = words(30)
+        rows.append((i, " ".join(common + own)))
+        if i < 60:
+            rows.append((10_000 + i, " ".join(common + own[:15] + words(15))))
+    got = near_duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.class_id for r in got} == {i: i % 10_000 for i, _ in rows}

@@ -2,15 +2,15 @@
 
 A classifier, trained on a bounded sample of labelled documents, gives every
 document its probability for each domain.  Each document then gets a rate, the
-number of times it should be read.  The rates are nonnegative and chosen by
-projected-gradient least squares, so that the tokens of each domain that are
-expected to be read match the target weights.  A step changes a rate by the
-document's domain probabilities only; documents with equal probabilities (they
-have two decimals) keep equal rates and are summed before the first step.
-
-The total is the largest that reads no domain more than once, so rates stay near
-or below one.  Documents without words have no tokens and keep the rate that
-their probabilities give.  Without labels, every document has rate one.
+number of times it should be read: the mean of its domains' rates, weighed by its
+probabilities.  The domains' rates are nonnegative and chosen by projected-gradient
+least squares, so that the tokens of each domain that are expected to be read match
+the target weights.  Every domain counts in units of its own goal, however rare it is.
+
+No wanted domain is read less than once: the scarce ones are repeated instead.
+Documents that more likely belong to domains with target 0 than to others are not
+read.  Documents without words have no tokens and keep the rate that their
+probabilities give.  Without labels, every document has rate one.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stationflow.llm.batches import slices, words
@@ -93,7 +93,7 @@ def _softmax(z: np.ndarray) -> np.ndarray:
 
 
 def memberships(docs: DataFrame, domains: list[str], weights: np.ndarray) -> DataFrame:
-    """``doc_id``, ``n_tokens`` (words) and ``membership``, the probabilities in whole hundredths."""
+    """``doc_id``, ``text_hash``, ``n_tokens`` (words) and ``membership``, the probabilities in whole hundredths."""
     used = np.flatnonzero(np.abs(weights).sum(axis=1) > 0)
     model = docs.sparkSession.sparkContext.broadcast((used, weights[used]))
 
@@ -108,61 +108,68 @@ def memberships(docs: DataFrame, domains: list[str], weights: np.ndarray) -> Dat
                 whole = np.floor(100 * p)  # the largest remainders make up what is missing from 100
                 rank = np.argsort(np.argsort(whole - 100 * p, axis=1), axis=1)
                 whole += rank < (100 - whole.sum(axis=1, keepdims=True))
-                yield pd.DataFrame({"doc_id": rows["doc_id"].iloc[part].to_numpy(), "n_tokens": sizes, "membership": list(whole.astype(np.int32))})
+                yield pd.DataFrame({"doc_id": rows["doc_id"].iloc[part].to_numpy(), "text_hash": rows["text_hash"].iloc[part].to_numpy(),
+                                    "n_tokens": sizes, "membership": list(whole.astype(np.int32))})
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInPandas(judge, f"doc_id {kind}, n_tokens long, membership array<int>")
-
-
-def fit_rates(members: DataFrame, targets: np.ndarray, steps: int = 40) -> DataFrame:
-    """The rate of each distinct ``membership``; ``targets``: the weight of each domain, in order."""
-    cells = members.groupBy("membership").agg(F.sum("n_tokens").cast("double").alias("tokens"))
-    cells = stored(cells.withColumns({"rate": F.lit(1.0), "ahead": F.lit(1.0)}).coalesce(
-        max(1, int(members.sparkSession.conf.get("spark.sql.shuffle.partitions")) // 8)), "mixing").persist()
-    share = [F.col("membership")[d] / 100 for d in range(len(targets))]
-    products = [F.sum(F.col("tokens") * a * b) for i, a in enumerate(share) for b in share[: i + 1]]
-    sums = np.array([x or 0.0 for x in cells.agg(*[F.sum(F.col("tokens") * a) for a in share], *products).first()])
-    supply, lower = sums[: len(targets)], np.zeros((len(targets), len(targets)))
-    if supply.sum() == 0:
-        return cells.select("membership", "rate")
-    lower[np.tril_indices(len(targets))] = sums[len(targets) :]
-    wanted = targets / targets.sum()
-    goal = wanted * (supply[wanted > 0] / wanted[wanted > 0]).min()
-    rate = 1 / np.linalg.eigvalsh(lower + np.tril(lower, -1).T).max()
-    # the rate after any number of steps follows from the gaps of these steps alone
-    pull, gaps = 1.0, []
-
-    def after(gaps: list[tuple[float, np.ndarray]]):
-        """Rate and look-ahead rate after the steps so far, as one expression of the membership."""
-        steps_ = F.array(*[F.struct(F.lit(float(m)).alias("m"), F.array(*[F.lit(float(g)) for g in gap]).alias("g")) for m, gap in gaps])
-        dot = lambda g: sum((F.col("membership")[d] / 100 * g[d] for d in range(len(targets))), F.lit(0.0))
-
-        def step(s, x):
-            new = F.greatest(F.lit(0.0), s["ahead"] - dot(x["g"]))
-            return F.struct(new.alias("rate"), (new + x["m"] * (new - s["rate"])).alias("ahead"))
-
-        return F.aggregate(steps_, F.struct(F.lit(1.0).alias("rate"), F.lit(1.0).alias("ahead")), step)
+    return docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash")).mapInPandas(judge, f"doc_id {kind}, text_hash long, n_tokens long, membership array<int>")
 
-    for _ in range(steps):
-        now = cells.withColumn("_s", after(gaps)) if gaps else cells.withColumn("_s", F.struct("rate", "ahead"))
-        got = now.agg(*[F.sum(F.col("tokens") * a * F.col("_s.ahead")) for a in share]).first()
-        gap = np.array([x or 0.0 for x in got]) - goal
-        following = (1 + np.sqrt(1 + 4 * pull**2)) / 2
-        gaps.append(((pull - 1) / following, gap * rate))
-        pull = following
-        if len(gaps) > 2 and np.abs(gaps[-1][1] - gaps[-2][1]).max() < 1e-4 * np.abs(gaps[0][1]).max():
+
+def domain_rates(shared: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """How often to read each domain, at least once, for the weights ``wanted``.
+
+    ``shared``: the tokens that each two domains have in common documents, by
+    both probabilities; a row adds up to the domain's tokens.
+    """
+    total = (shared.sum(axis=1) / wanted).max()  # reads the most abundant domain once
+    equations = shared / (wanted * total)[:, None]
+    unit = 1 / np.diag(equations)
+    equations = equations * unit
+    step = 1 / np.linalg.norm(equations, 2) ** 2
+    rates = ahead = np.ones(len(wanted))
+    pull = 1.0
+    for _ in range(100_000):
+        gaps = equations @ ahead - 1
+        new = np.maximum(ahead - step * (equations.T @ gaps), 0)
+        if np.abs(gaps).max() < 1e-4 or np.abs(new - ahead).max() < 1e-10:
             break
-    return cells.select("membership", after(gaps)["rate"].alias("rate"))
+        if (ahead - new) @ (new - rates) > 0:  # the momentum points uphill
+            pull = 1.0
+        following = (1 + np.sqrt(1 + 4 * pull**2)) / 2
+        ahead, rates, pull = new + (pull - 1) / following * (new - rates), new, following
+    rates = np.maximum(ahead, 0) * unit
+    # domains that the classifier hardly tells apart could ask for any number of repeats
+    return np.maximum(rates / max(rates.min(), 0.25), 1)
+
+
+def fit_rates(members: DataFrame, targets: np.ndarray) -> Column:
+    """The rate of a document by its ``membership``; ``targets``: the weight of each domain, in order."""
+    share = lambda d: F.col("membership")[d] / 100
+    total = lambda ds: sum((F.col("membership")[int(d)] for d in ds), F.lit(0)) / 100
+    wanted = np.flatnonzero(targets > 0)
+    if not len(wanted):
+        return F.lit(1.0)
+    read = total(wanted) >= 0.5
+    products = [F.sum(F.col("n_tokens") * share(int(a)) * share(int(b)) / total(wanted)) for i, a in enumerate(wanted) for b in wanted[: i + 1]]
+    lower = np.zeros((len(wanted), len(wanted)))
+    lower[np.tril_indices(len(wanted))] = [x or 0.0 for x in members.filter(read).agg(*products).first()]
+    shared = lower + np.tril(lower, -1).T
+    there = np.diag(shared) > 0
+    rates = np.ones(len(wanted))
+    if there.any():
+        rates[there] = domain_rates(shared[np.ix_(there, there)], targets[wanted][there] / targets[wanted][there].sum())
+    mean = sum((share(int(d)) * float(r) for d, r in zip(wanted, rates)), F.lit(0.0)) / total(wanted)
+    return F.when(read, mean).otherwise(0.0)
 
 
 def mix(docs: DataFrame, labels: DataFrame, targets: dict[str, float]) -> DataFrame:
-    """Per document: ``doc_id, n_tokens, membership`` (a map of probabilities) and ``rate``."""
+    """Per document: ``doc_id, text_hash, n_tokens, membership`` (a map of probabilities) and ``rate``."""
     model = fit(docs, labels)
     if model is None:
-        return docs.select("doc_id", F.size(F.split(F.coalesce("text", F.lit("")), r"\s+")).cast("long").alias("n_tokens"),
+        return docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.size(F.split(F.coalesce("text", F.lit("")), r"\s+")).cast("long").alias("n_tokens"),
                            F.lit(None).cast("map<string,double>").alias("membership"), F.lit(1.0).alias("rate"))
     domains, weights = model
     members = stored(memberships(docs, domains, weights), "memberships")
-    rates = fit_rates(members, np.array([targets.get(d, 0.0) for d in domains]))
+    rate = fit_rates(members, np.array([targets.get(d, 0.0) for d in domains]))
     named = F.map_from_arrays(F.array(*map(F.lit, domains)), F.transform("membership", lambda x: x / 100))
-    return members.join(rates, "membership").select("doc_id", "n_tokens", named.alias("membership"), "rate")
+    return members.select("doc_id", "text_hash", "n_tokens", named.alias("membership"), rate.alias("rate"))

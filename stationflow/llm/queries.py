@@ -74,7 +74,7 @@ def quality_domains(labels: DataFrame) -> DataFrame:
 
 def source_mix(spark: SparkSession, root: str) -> DataFrame:
     """How often each document should be read for the domains to reach their target weights."""
-    return mixing.mix(_table(spark, root, "documents"), quality_domains(_table(spark, root, "labels")), MIX_TARGETS)
+    return mixing.mix(_table(spark, root, "documents"), quality_domains(_table(spark, root, "labels")), MIX_TARGETS).drop("text_hash")
 
 
 def near_duplicates(spark: SparkSession, root: str) -> DataFrame:

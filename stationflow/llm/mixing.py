@@ -53,14 +53,18 @@ def _bag(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 def fit(docs: DataFrame, labels: DataFrame, sample: int = 3000, steps: int = 60) -> tuple[list[str], np.ndarray] | None:
     """Domain names and softmax weights, learned from about ``sample`` documents.
 
-    ``labels`` has one ``domain`` for a ``doc_id``; a null one is no label.
+    ``labels`` has one ``domain`` for a ``doc_id``; a null one is no label.  Rare
+    domains have a larger part of their labels in the sample than others, which the
+    weights make up for.
     """
     labels = labels.filter(F.col("domain").isNotNull() & F.col("doc_id").isNotNull()).groupBy("doc_id").agg(F.max("domain").alias("domain"))
-    n = labels.count()
-    if not n:
+    counts = {r["domain"]: r["count"] for r in labels.groupBy("domain").count().collect()}
+    if not counts:
         return None
+    usual, least = sample / sum(counts.values()), sample / (5 * len(counts))
+    part = {d: min(1.0, max(usual, least / n)) for d, n in counts.items()}
     luck = F.pmod(F.xxhash64("doc_id", F.lit("mix")), F.lit(1_000_000)) / 1e6
-    chosen = labels.filter(luck < sample / n).limit(2 * sample)
+    chosen = labels.filter(luck < F.create_map(*[F.lit(x) for pair in part.items() for x in pair])[F.col("domain")]).limit(2 * sample)
 
     def bags(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
@@ -84,6 +88,8 @@ def fit(docs: DataFrame, labels: DataFrame, sample: int = 3000, steps: int = 60)
         slope = np.stack([np.bincount(column, e[row], len(weights)) for e in error.T], axis=1) - 0.3 * weights
         seen += (slope**2).mean(axis=1, keepdims=True)
         weights += 0.1 * slope / np.sqrt(seen)
+    # every text fills one of the last 16 columns, so these can hold how much rarer a domain is than in the sample
+    weights[-16:] -= np.log([part[d] / min(part.values()) for d in domains])
     return domains, weights.astype(np.float32)
 
 

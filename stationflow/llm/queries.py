@@ -84,4 +84,4 @@ def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
 
 def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
     """Every benchmark item that a document contains, copied or paraphrased."""
-    return contaminated(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
+    return contaminated(_table(spark, root, "documents"), _table(spark, root, "benchmark")).drop("text_hash")

@@ -35,7 +35,7 @@ from stationflow.llm.tables import stored
 
 SHINGLE, BANDS, ROWS = 5, 16, 2
 _BITS = 1 << 24
-_COUNTERS = 1 << 22
+_COUNTERS = 1 << 20
 _FACTORS = mixed(np.arange(1, BANDS * ROWS + 1)) | np.uint64(1)
 
 
@@ -205,9 +205,9 @@ def _rarest(texts: DataFrame, least: float) -> DataFrame:
                 slot, n = np.unique(np.concatenate([_counter(_labelled(np.frombuffer(x, "<u4"))) for x in rows["words"]]), return_counts=True)
                 yield pd.DataFrame({"slot": slot.astype(np.int32), "n": n})
 
-    counts = texts.select("words").mapInPandas(count, "slot int, n long").groupBy("slot").agg(F.sum("n").alias("n")).toPandas()
+    counts = texts.select("words").mapInPandas(count, "slot int, n long").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
     often = np.zeros(_COUNTERS, np.int64)
-    often[counts["slot"]] = counts["n"]
+    often[counts["slot"].to_numpy()] = counts["n"].to_numpy()
     shared = texts.sparkSession.sparkContext.broadcast(often)
 
     def pick(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationflow.llm import language, main_text, mixing, nearest, prefix_tokens, sharding, token_files
+from stationflow.llm import fill_in_middle, language, main_text, mixing, nearest, prefix_tokens, sharding, token_files
 from stationflow.llm.decontaminate import contaminated
 from stationflow.llm.near_duplicates import near_duplicate_classes
 from stationflow.session import fresh_dir
@@ -85,3 +85,13 @@ def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
     """Every benchmark item that a document contains, copied or paraphrased."""
     return contaminated(_table(spark, root, "documents"), _table(spark, root, "benchmark")).drop("text_hash")
+
+
+def fill_in_middle_texts(spark: SparkSession, root: str) -> DataFrame:
+    """How every document is arranged for learning to fill gaps, with digests of the output and of the text rebuilt from it."""
+    docs = fill_in_middle.fill_in_middle(_table(spark, root, "documents").select("doc_id", "text"))
+    digest = lambda text: F.sha2(text.cast("binary"), 256)
+    return docs.select(
+        "doc_id", F.char_length(F.coalesce("text", F.lit(""))).cast("long").alias("n"), "form", "prefix_chars", "middle_chars",
+        digest(F.col("output")).alias("output_sha256"),
+        digest(fill_in_middle.restored(F.col("output"), F.col("form"))).alias("restored_sha256"))

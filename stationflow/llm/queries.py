@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationflow.llm import fill_in_middle, language, main_text, mixing, nearest, prefix_tokens, sharding, token_files
+from stationflow.llm import fill_in_middle, language, main_text, mixing, nearest, prefix_tokens, repeats, sharding, token_files
 from stationflow.llm.decontaminate import contaminated
 from stationflow.llm.near_duplicates import near_duplicate_classes
 from stationflow.session import fresh_dir
@@ -95,3 +95,12 @@ def fill_in_middle_texts(spark: SparkSession, root: str) -> DataFrame:
         "doc_id", F.char_length(F.coalesce("text", F.lit(""))).cast("long").alias("n"), "form", "prefix_chars", "middle_chars",
         digest(F.col("output")).alias("output_sha256"),
         digest(fill_in_middle.restored(F.col("output"), F.col("form"))).alias("restored_sha256"))
+
+
+def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document without the 50-byte strings that earlier documents have too."""
+    docs = repeats.without_repeats(_table(spark, root, "documents").select("doc_id", "text"))
+    size = F.octet_length(F.coalesce("text", F.lit(""))).cast("long")
+    return docs.select(
+        "doc_id", size.alias("n_bytes"), (size - F.octet_length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))

@@ -33,7 +33,7 @@ from stationflow.llm.tables import stored
 _BLOCK = 1 << 20
 #: Bytes of text that one task should compare at one time.
 _GROUP = 2_000_000
-_PIECES = "bucket long, id long, text_key long, start long, size int, piece binary"
+_PIECES = "bucket long, id long, text_key long, starts array<long>, size int, piece binary"
 _SPANS = "id long, text_key long, start long, end long"
 _NO_ID = (1 << 63) - 1
 
@@ -114,13 +114,18 @@ def _gather(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> tuple[np
 
 
 def _piece_batch(bucket: np.ndarray, ids: np.ndarray, keys: np.ndarray, starts: np.ndarray, sizes: np.ndarray,
-                 pieces: np.ndarray | None = None) -> pa.RecordBatch:
-    """One row a piece, whose bytes stand one after another in ``pieces``; without them, rows that say which bytes to remove."""
-    column = pa.nulls(len(starts), pa.binary())
+                 pieces: np.ndarray | None = None, places: np.ndarray | None = None) -> pa.RecordBatch:
+    """One row a piece, whose bytes stand one after another in ``pieces``; without them, rows that say which bytes to remove.
+
+    ``places`` says how many of the ``starts`` belong to each row; one if it is left out.
+    """
+    column = pa.nulls(len(sizes), pa.binary())
     if pieces is not None:
         offsets = np.concatenate(([0], np.cumsum(sizes))).astype(np.int32)
-        column = pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(pieces)])
-    columns = [pa.array(bucket.astype(np.int64)), pa.array(ids), pa.array(keys), pa.array(starts), pa.array(sizes.astype(np.int32)), column]
+        column = pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(offsets), pa.py_buffer(pieces)])
+    lists = np.arange(len(sizes) + 1) if places is None else np.concatenate(([0], np.cumsum(places)))
+    columns = [pa.array(bucket.astype(np.int64)), pa.array(ids), pa.array(keys), pa.ListArray.from_arrays(lists.astype(np.int32), starts),
+               pa.array(sizes.astype(np.int32)), column]
     return pa.RecordBatch.from_arrays(columns, [c.split()[0] for c in _PIECES.split(", ")])
 
 
@@ -179,16 +184,17 @@ def _pieces(texts: DataFrame, length: int, buckets: int) -> DataFrame:
                 low, size = low - at[piece] + held.start[piece], high - low + length
                 owner = held.owner[piece]
                 yield _piece_batch(mixed(low.astype(np.uint64)) % np.uint64(buckets), ids[owner], keys[owner], low - begins[owner], size)
-                # of equal strings, one of the smallest id goes on
+                # of equal strings, those with the smallest id go on: one row a document, with all places
                 stay = np.flatnonzero(~found.later)
-                group = np.cumsum(found.first)[stay]
-                kept = stay[np.flatnonzero(np.diff(group, prepend=0))]
-                owner = held.owner[found.piece[kept]]
-                start = held.start[found.piece[kept]] + found.place[kept] - at[found.piece[kept]]
+                group, owner = np.cumsum(found.first)[stay], held.owner[found.piece[stay]]
+                order = np.lexsort((owner, group))
+                stay, group, owner = stay[order], group[order], owner[order]
+                start = held.start[found.piece[stay]] + found.place[stay] - at[found.piece[stay]]
+                rows = np.flatnonzero((np.diff(group, prepend=0) != 0) | (np.diff(owner, prepend=-1) != 0))
+                places, size, one = np.diff(np.append(rows, len(stay))), np.full(len(rows), length), found.place[stay[rows]]
                 text = np.ndarray((len(flat) - 7,), "<u8", flat, strides=(1,))
-                spread = mixed(text[found.place[kept]] ^ mixed(text[found.place[kept] + length - 8])) % np.uint64(buckets)
-                size = np.full(len(kept), length)
-                yield _piece_batch(spread, ids[owner], keys[owner], start - begins[owner], size, _gather(data, start, size)[0])
+                spread = mixed(text[one] ^ mixed(text[one + length - 8])) % np.uint64(buckets)
+                yield _piece_batch(spread, ids[owner[rows]], keys[owner[rows]], start - begins[owner], size, _gather(data, start[rows], size)[0], places)
 
     return texts.select("id", "text_key", "text", "anchors", "common_anchors").mapInArrow(cut, _PIECES)
 
@@ -199,16 +205,21 @@ def _later_spans(pieces: DataFrame, length: int) -> DataFrame:
     def judge(table: pa.Table) -> pa.Table:
         table = table.combine_chunks()
         told = table.filter(pc.is_null(table["piece"]))
+        told_start = told["starts"].combine_chunks().flatten().to_numpy()
         table = table.filter(pc.is_valid(table["piece"]))
-        ids, keys, start, size = (table[c].to_numpy() for c in ("id", "text_key", "start", "size"))
+        ids, keys, size = (table[c].to_numpy() for c in ("id", "text_key", "size"))
         data = np.frombuffer(b"".join(table["piece"].to_pylist()), np.uint8)
         at = np.cumsum(size, dtype=np.int64) - size
         found = _compare(data, at, size.astype(np.int64), ids, length)
-        own, low, high = _joined(found.place[found.later], at)
-        first, end = start[own] + low - at[own], start[own] + high - at[own] + length
-        join = lambda column, own_values: np.concatenate([told[column].to_numpy(), own_values])
-        return pa.table({"id": join("id", ids[own]), "text_key": join("text_key", keys[own]), "start": join("start", first),
-                         "end": np.concatenate([told["start"].to_numpy() + told["size"].to_numpy(), end])})
+        piece, low, high = _joined(found.place[found.later], at)
+        # a piece can stand at several places of its document
+        starts, places = table["starts"].combine_chunks(), pc.list_value_length(table["starts"]).to_numpy()
+        times = places[piece]
+        start = starts.flatten().to_numpy()[ranges((np.cumsum(places) - places)[piece], times)]
+        low, high, own = np.repeat(low - at[piece], times), np.repeat(high - at[piece] + length, times), np.repeat(piece, times)
+        join = lambda column, values: np.concatenate([told[column].to_numpy(), values])
+        return pa.table({"id": join("id", ids[own]), "text_key": join("text_key", keys[own]), "start": np.concatenate([told_start, start + low]),
+                         "end": np.concatenate([told_start + told["size"].to_numpy(), start + high])})
 
     return pieces.groupBy("bucket").applyInArrow(judge, _SPANS)
 

@@ -13,7 +13,7 @@ def _texts(luck, n, alphabet, size):
     out = []
     for _ in range(n):
         parts = [luck.choice(passages) if luck.random() < 0.4 else "".join(luck.choice(alphabet) for _ in range(luck.randrange(size))) for _ in range(luck.randrange(6))]
-        out.append("".join(parts))
+        out.append("".join(parts) * luck.choice([1, 1, 1, 2]))
     return out
 
 
@@ -61,8 +61,11 @@ def test_every_repeat_is_found_and_nothing_else(spark, monkeypatch, length, many
     ids = list(range(len(texts)))
     luck.shuffle(ids)
     rows = [*zip(ids, texts), (None, texts[200]), (None, "z" * 60), (None, "z" * 60), (7, "q" * 70), (7, "q" * 80), (7, "q" * 80)]
+    monkeypatch.setattr(repeats, "_GROUP", 1000)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 20)  # several batches hold the same strings
     docs = spark.createDataFrame([(place, i, t, "x") for place, (i, t) in enumerate(rows)], "place int, doc_id long, text string, kept string")
     got = repeats.without_repeats(docs.repartition(5), length, many).select("place", "removed", "kept").collect()
+    spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
     found = {r.place: ([(s.start, s.end) for s in r.removed], bytes(r.kept)) for r in got}
     assert len(got) == len(rows)
     for place, wanted in enumerate(_wanted(rows, length)):

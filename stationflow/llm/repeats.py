@@ -108,6 +108,11 @@ def _compare(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray, ids: np.nd
     return _Compared(place, piece, new, ids[piece] > np.repeat(least, np.diff(np.append(groups, len(place)))))
 
 
+def _among(values: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Which of the values are in ``known``, which is sorted."""
+    return known[np.minimum(np.searchsorted(known, values), len(known) - 1)] == values if len(known) else np.zeros(len(values), bool)
+
+
 def _gather(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all pieces one after another, and where each begins."""
     return data[ranges(starts, sizes)], np.cumsum(sizes) - sizes
@@ -162,19 +167,19 @@ def _pieces(texts: DataFrame, length: int, buckets: int) -> DataFrame:
             data, ends = _flat(batch["text"])
             begins = np.concatenate(([0], ends))
             ids, keys = batch["id"].to_numpy(), batch["text_key"].to_numpy()
-            rare, common = (np.unique(batch[c].flatten().to_numpy()).view(np.uint64) for c in ("anchors", "common_anchors"))
+            rare, common = (np.unique(batch[c].flatten().to_numpy().view(np.uint64)) for c in ("anchors", "common_anchors"))
             held = []
             for runs in _runs(data, ends, length):
                 def rows(chosen: np.ndarray) -> _Runs:
                     return _Runs(*(x[chosen] for x in runs))
 
-                mine = rows(np.isin(runs.anchor, rare))
+                mine = rows(_among(runs.anchor, rare))
                 if len(mine.start):
                     size = mine.count + length - 1
                     yield _piece_batch(mine.anchor % np.uint64(buckets), ids[mine.owner], keys[mine.owner],
                                        mine.start - begins[mine.owner], size, _gather(data, mine.start, size)[0])
                 if len(common):
-                    held.append(rows(np.isin(runs.anchor, common)))
+                    held.append(rows(_among(runs.anchor, common)))
             if held:
                 held = _Runs(*(np.concatenate(x) for x in zip(*held)))
             if held and len(held.start):
@@ -207,16 +212,26 @@ def _later_spans(pieces: DataFrame, length: int) -> DataFrame:
         told = table.filter(pc.is_null(table["piece"]))
         told_start = told["starts"].combine_chunks().flatten().to_numpy()
         table = table.filter(pc.is_valid(table["piece"]))
-        ids, keys, size = (table[c].to_numpy() for c in ("id", "text_key", "size"))
-        data = np.frombuffer(b"".join(table["piece"].to_pylist()), np.uint8)
-        at = np.cumsum(size, dtype=np.int64) - size
-        found = _compare(data, at, size.astype(np.int64), ids, length)
+        ids, keys = table["id"].to_numpy(), table["text_key"].to_numpy()
+        # equal pieces are compared once, as the piece of the smallest id; in other documents all of it goes
+        pieces = table["piece"].combine_chunks().dictionary_encode()
+        number, pieces = pieces.indices.to_numpy(), pieces.dictionary.to_pylist()
+        size = np.array([len(p) for p in pieces], np.int64)
+        at = np.cumsum(size) - size
+        least = np.full(len(pieces), _NO_ID)
+        np.minimum.at(least, number, ids)
+        whole = ids > least[number]
+        found = _compare(np.frombuffer(b"".join(pieces), np.uint8), at, size, least, length)
         piece, low, high = _joined(found.place[found.later], at)
+        rows = np.flatnonzero(~whole)
+        rows, times = rows[np.argsort(number[rows], kind="stable")], np.bincount(number[rows], minlength=len(pieces))
+        own = np.concatenate([np.flatnonzero(whole), rows[ranges((np.cumsum(times) - times)[piece], times[piece])]])
+        low = np.concatenate([np.zeros(whole.sum(), np.int64), np.repeat(low - at[piece], times[piece])])
+        high = np.concatenate([size[number[whole]], np.repeat(high - at[piece] + length, times[piece])])
         # a piece can stand at several places of its document
-        starts, places = table["starts"].combine_chunks(), pc.list_value_length(table["starts"]).to_numpy()
-        times = places[piece]
-        start = starts.flatten().to_numpy()[ranges((np.cumsum(places) - places)[piece], times)]
-        low, high, own = np.repeat(low - at[piece], times), np.repeat(high - at[piece] + length, times), np.repeat(piece, times)
+        starts, times = table["starts"].combine_chunks(), pc.list_value_length(table["starts"]).to_numpy()
+        start = starts.flatten().to_numpy()[ranges((np.cumsum(times) - times)[own], times[own])]
+        low, high, own = (np.repeat(x, times[own]) for x in (low, high, own))
         join = lambda column, values: np.concatenate([told[column].to_numpy(), values])
         return pa.table({"id": join("id", ids[own]), "text_key": join("text_key", keys[own]), "start": np.concatenate([told_start, start + low]),
                          "end": np.concatenate([told_start + told["size"].to_numpy(), start + high])})
@@ -263,14 +278,14 @@ def without_repeats(docs: DataFrame, length: int = 50, many: int = 1000) -> Data
     firsts = texts.groupBy("text_key", F.md5("text").alias("_digest")).agg(F.min("id").alias("id")).select("id", "text_key")
     texts = texts.filter(F.octet_length("text") >= length)
 
-    shared = stored(_shared_anchors(texts, length, many), "repeats")
+    shared = stored(_shared_anchors(texts, length, many), "repeats", free_shuffles=True)
     buckets = 1 + shared.count() * 3 * length // (2 * _GROUP)
     anchors = lambda which: F.collect_list(F.when(which, F.col("anchor")))
     wanted = shared.join(firsts, "text_key").groupBy("id", "text_key").agg(
         anchors(~F.col("common")).alias("anchors"), anchors(F.col("common")).alias("common_anchors"))
     spans = _later_spans(_pieces(texts.join(wanted, ["id", "text_key"]), length, buckets), length)
     spans = spans.groupBy("id", "text_key").agg(F.collect_list(F.struct("start", "end")).alias("_spans"))
-    found = stored(firsts.join(spans, ["id", "text_key"], "left"), "repeats")
+    found = stored(firsts.join(spans, ["id", "text_key"], "left"), "repeats", free_shuffles=True)
 
     found = found.select(F.col("id").alias("_id"), F.col("text_key").alias("_text_key"), "_spans", F.lit(True).alias("_first"))
     size = F.octet_length(text).cast("long")

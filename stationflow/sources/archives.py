@@ -17,7 +17,7 @@ import zipfile
 
 import pyarrow as pa
 import pyarrow.csv as pacsv
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stationflow.sources.tables import COORD_COLUMNS, TRIP_COLUMNS
@@ -101,12 +101,15 @@ def archive_rows_raw(archives: DataFrame) -> DataFrame:
     return spread.mapInArrow(_read_archives, RAW_DDL)
 
 
+def as_number(column: str) -> Column:
+    """A text column as double; text that is no plain number becomes null."""
+    number = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+    return F.when(F.col(column).rlike(number), F.trim(F.col(column)).cast("double")).alias(column)
+
+
 def typed_trip_rows(raw: DataFrame) -> DataFrame:
     """Coordinates as double (non-numeric text becomes null); other fields as text."""
-    number = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
-    return raw.select(*[
-        (F.when(F.col(c).rlike(number), F.trim(F.col(c)).cast("double")).alias(c) if c in COORD_COLUMNS
-         else F.col(c)) for c in TRIP_COLUMNS], "source_file", "archive_name")
+    return raw.select(*[as_number(c) if c in COORD_COLUMNS else F.col(c) for c in TRIP_COLUMNS], "source_file", "archive_name")
 
 
 def zipped_trip_rows(archives: DataFrame, require_any: bool = True) -> DataFrame:

@@ -16,8 +16,8 @@ from stationflow.operators import split as split_ops
 from stationflow.operators import stations as station_ops
 from stationflow.plans import panels
 from stationflow.session import job_dir
-from stationflow.sources.sinks import write_table
-from stationflow.sources.tables import read_rides, read_weather_lines
+from stationflow.sources.panel_store import read_panel, source_mark, write_panel
+from stationflow.sources.tables import read_rides, read_weather_lines, table_path
 from stationflow.sources.weather import weather_hours
 
 
@@ -47,13 +47,19 @@ def weather(spark: SparkSession, root: str) -> DataFrame:
     return weather_hours(read_weather_lines(spark, root))
 
 
-def hourly_panel(spark: SparkSession, root: str) -> DataFrame:
-    return panels.hourly_panel(hourly_trips(spark, root))
+def store_hourly_panel(spark: SparkSession, root: str) -> DataFrame:
+    """Build the hourly panel from the ride lines and store it in place of an earlier one."""
+    mark = source_mark(spark, table_path(root, "rides"))
+    return write_panel(panels.hourly_panel(hourly_trips(spark, root)), out(spark, "station_hour_panel", root), mark)
 
 
-def stored_hourly_panel(spark: SparkSession, root: str, job: str) -> DataFrame:
-    """The hourly panel, written once for ``job`` and read back: what it then reads is what is stored."""
-    return write_table(hourly_panel(spark, root), out(spark, job, root) + "/panel")
+def hourly_panel(spark: SparkSession, root: str) -> DataFrame:
+    """The stored hourly panel, built first if there is none of the present ride lines."""
+    mark = source_mark(spark, table_path(root, "rides"))
+    stored = read_panel(spark, out(spark, "station_hour_panel", root), mark)
+    if stored is None:
+        stored = store_hourly_panel(spark, root)
+    return stored.select(*panels.HOURLY_COLUMNS)
 
 
 def months_grid(spark: SparkSession, root: str) -> DataFrame:

@@ -57,6 +57,11 @@ def hourly_feature_panel(spark: SparkSession, root: str) -> DataFrame:
     return common.hourly_panel(spark, root)
 
 
+def station_hour_panel_partitioned(spark: SparkSession, root: str) -> DataFrame:
+    """The hourly panel as stored for the audits, forecasts and models: by month, bucketed by station."""
+    return common.store_hourly_panel(spark, root)
+
+
 def panel_weather_join(spark: SparkSession, root: str) -> DataFrame:
     """The month grid with each hour's weather and the rain and snow flags."""
     joined = features.attach_weather(common.months_grid(spark, root), common.weather(spark, root))
@@ -221,12 +226,12 @@ def leakage_gate(spark: SparkSession, root: str) -> DataFrame:
 
 def lag_audit(spark: SparkSession, root: str) -> DataFrame:
     """Per-lag mismatches between stored and recomputed lags."""
-    return quality.audit_lags(common.stored_hourly_panel(spark, root, "lag_audit"))
+    return quality.audit_lags(common.hourly_panel(spark, root))
 
 
 def rolling_audit(spark: SparkSession, root: str) -> DataFrame:
     """Rows whose stored 3-hour mean is outside tolerance."""
-    return quality.audit_rolling(common.stored_hourly_panel(spark, root, "rolling_audit"))
+    return quality.audit_rolling(common.hourly_panel(spark, root))
 
 
 def station_hour_variability(spark: SparkSession, root: str) -> DataFrame:
@@ -236,13 +241,13 @@ def station_hour_variability(spark: SparkSession, root: str) -> DataFrame:
 
 def calendar_audit(spark: SparkSession, root: str) -> DataFrame:
     """Calendar and cyclical fields checked against their definitions."""
-    return quality.audit_calendar(common.stored_hourly_panel(spark, root, "calendar_audit"))
+    return quality.audit_calendar(common.hourly_panel(spark, root))
 
 
 def training_dataset_validation(spark: SparkSession, root: str) -> DataFrame:
     """The fourteen named checks on the stored hourly panel, plus null counts as JSON."""
     base = common.out(spark, "training_dataset_validation", root)
-    stored = write_table(common.hourly_panel(spark, root), f"{base}/panel")
+    stored = common.hourly_panel(spark, root)
     checks = quality.validate_training_dataset(stored)
     nulls = quality.null_counts(stored)
     report = checks.groupBy().agg(F.map_from_entries(F.collect_list(F.struct("check", "passed"))).alias("checks"))
@@ -258,7 +263,7 @@ def dataset_overview(spark: SparkSession, root: str) -> DataFrame:
 
 def feature_correlation(spark: SparkSession, root: str) -> DataFrame:
     """Pearson correlation of the fourteen panel features, long form."""
-    return explore.feature_correlation(common.stored_hourly_panel(spark, root, "feature_correlation"))
+    return explore.feature_correlation(common.hourly_panel(spark, root))
 
 
 def holdout_split(spark: SparkSession, root: str) -> DataFrame:
@@ -361,6 +366,8 @@ SELECT station, date, hour, datetime_hour, is_weekend, net_demand, lat, lng, hou
 FROM hpanel WHERE rn > 24
 """
 
+STORED_PANEL_SQL = f"SELECT *, strftime(datetime_hour, '%Y%m') AS month_key FROM ({HOURLY_FEATURE_PANEL_SQL})"
+
 STATION_ENCODING_SQL = PANEL_STEPS_SQL + """
 SELECT station, (row_number() OVER (ORDER BY station COLLATE "binary") - 1)::INTEGER AS station_id
 FROM (SELECT DISTINCT station FROM hpanel WHERE rn > 24)

@@ -38,6 +38,7 @@ CASES = {
     "station_hour_grid_months": (panels.station_hour_grid_months, panels.STATION_HOUR_GRID_MONTHS_SQL),
     "station_hour_grid_range": (panels.station_hour_grid_range, panels.STATION_HOUR_GRID_RANGE_SQL),
     "hourly_feature_panel": (panels.hourly_feature_panel, panels.HOURLY_FEATURE_PANEL_SQL),
+    "station_hour_panel_partitioned": (panels.station_hour_panel_partitioned, panels.STORED_PANEL_SQL),
     "weather_hours": (panels.weather_hours, panels.WEATHER_HOURS_SQL),
     "weather_duplicate_hours": (panels.weather_duplicate_hours, panels.WEATHER_DUPLICATE_HOURS_SQL),
     "duration_describe": (trips.duration_describe, trips.DURATION_DESCRIBE_SQL),
@@ -71,7 +72,7 @@ PANEL_LEVEL = ("duration_describe", "residual_density", "daily_bike_requirement"
                "baseline_comparison", "percentage_errors", "nonzero_metrics", "hourly_mae", "station_metrics",
                "split_comparison", "dataset_overview", "holdout_split", "validation_split", "macro_vs_pooled",
                "dispatch_list", "panel_time_gaps", "panel_lags", "panel_rolling_mean",
-               "leakage_gate", "station_hour_variability")
+               "leakage_gate", "station_hour_variability", "station_hour_panel")
 TRIP_LEVEL = [n for n in CASES if not n.startswith(PANEL_LEVEL)]
 
 

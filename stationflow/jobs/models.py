@@ -169,6 +169,23 @@ def random_forest_train(spark: SparkSession, root: str) -> DataFrame:
     return write_table(preds, f"{base}/predictions")
 
 
+def ridge_regression_train(spark: SparkSession, root: str) -> DataFrame:
+    """The linear benchmark: ridge regression on the 12 base features, scored on the final week.
+
+    Writes the model, whose rows are the coefficients, and the metrics of both periods.
+    """
+    from stationflow.models.linear import RidgeModel, fit_ridge
+
+    base = model_dir(spark, "ridge_regression_train", root)
+    rows = common.split_panel(spark, root)
+    fit_ridge(rows.filter(F.col("split") == "train"), split_ops.BASE12).save(spark, f"{base}/model")
+    model = RidgeModel.load(spark, f"{base}/model")
+    write_report(model.coefficients(spark), f"{base}/coefficients", "csv")
+    scored = rows.select("station", "datetime_hour", "split", F.col("net_demand").alias("y_true"), model.prediction().alias("y_pred"))
+    write_report(evaluate.grouped_metrics(scored, "split"), f"{base}/metrics", "json")
+    return write_table(scored.filter(F.col("split") == "test").drop("split"), f"{base}/predictions")
+
+
 # --- per-station ARIMAX ------------------------------------------------------
 
 def _arimax_rows(spark: SparkSession, root: str, base: str, split: str) -> DataFrame:

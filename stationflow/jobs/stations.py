@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stationflow.jobs import common
-from stationflow.operators import flows, stations
-from stationflow.sources.sinks import write_report
+from stationflow.operators import flows, regions, stations
+from stationflow.plans import panels
+from stationflow.sources.sinks import write_report, write_table
 
 
 def ghost_stations(spark: SparkSession, root: str) -> DataFrame:
@@ -36,6 +37,15 @@ def station_coordinates(spark: SparkSession, root: str) -> DataFrame:
     return write_report(coords, common.out(spark, "station_coordinates", root), "csv")
 
 
+def regional_station_flow(spark: SparkSession, root: str, k: int = 20, seed: int = 42) -> DataFrame:
+    """Stations in regions by position; writes each region's hourly net demand."""
+    base = common.out(spark, "regional_station_flow", root)
+    kept = write_table(common.kept_trips(spark, root), f"{base}/trips")
+    found = write_table(regions.station_regions(stations.station_coords(kept), k, seed), f"{base}/regions")
+    write_table(regions.regional_flow(panels.months_grid(kept), found), f"{base}/flow")
+    return found
+
+
 def top_start_stations(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """The ten busiest start stations; the full ranking is written as a report."""
     full = write_report(stations.top_stations(common.kept_trips(spark, root), "start", None),

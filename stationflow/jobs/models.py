@@ -10,16 +10,18 @@ from __future__ import annotations
 
 import hashlib
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stationflow.jobs import common
-from stationflow.models import trees
+from stationflow.models import boosting, trees
 from stationflow.operators import evaluate
 from stationflow.operators import split as split_ops
 from stationflow.operators import stations as station_ops
 from stationflow.plans import panels
+from stationflow.sources.panel_store import source_mark
 from stationflow.sources.sinks import write_report, write_table
+from stationflow.sources.tables import table_path
 
 
 def model_dir(spark: SparkSession, name: str, root: str) -> str:
@@ -34,104 +36,117 @@ def with_station_ids(panel: DataFrame) -> DataFrame:
     return panel.join(ids, "station")
 
 
-def hourly_model_rows(spark: SparkSession, root: str, base: str, by: str = "timestamp") -> DataFrame:
-    """Stored hourly panel rows with station ids, ``split`` and ``label``."""
+def hourly_model_rows(spark: SparkSession, root: str, by: str = "timestamp") -> DataFrame:
+    """Hourly panel rows with station ids, ``split`` and ``label``."""
     rows = split_ops.holdout_split(with_station_ids(common.hourly_panel(spark, root)), by=by)
-    return write_table(rows.withColumn("label", F.col("net_demand").cast("double")), f"{base}/rows")
+    return rows.withColumn("label", F.col("net_demand").cast("double"))
 
 
 def enriched_model_rows(spark: SparkSession, root: str, base: str) -> DataFrame:
-    """Stored enriched panel rows with station ids, ``split`` and ``label``."""
+    """Enriched panel rows with station ids, ``split`` and ``label``, stored once below ``base``."""
+    if trees.path_exists(spark, f"{base}/rows/_SUCCESS"):
+        return spark.read.parquet(f"{base}/rows")
     panel = panels.enriched_panel(common.kept_trips(spark, root), common.weather(spark, root))
     rows = split_ops.holdout_split(with_station_ids(panel))
     return write_table(rows.withColumn("label", F.col("net_demand").cast("double")), f"{base}/rows")
 
 
-def _scored(model, test: DataFrame, extra=()) -> DataFrame:
-    return model.transform(test).select(
-        "station", "datetime_hour", F.col("label").alias("y_true"), F.col("y_pred").cast("double").alias("y_pred"),
-        *extra)
+def _scored(model, rows: DataFrame, extra=()) -> DataFrame:
+    return model.transform(rows).select(
+        "station", "datetime_hour", F.col("label").alias("y_true"), F.col("y_pred").cast("double").alias("y_pred"), *extra)
+
+
+#: How the boosted models are grown; penalties are those of the usual defaults.
+BASELINE_BOOSTING = boosting.Settings(trees=100, rate=0.05, depth=6, rows=0.8, columns=0.8)
+RESUMABLE_BOOSTING = boosting.Settings(trees=100, rate=0.1, depth=6)
+WEATHER_BOOSTING = boosting.Settings(trees=500, rate=0.05, depth=8, rows=0.8, columns=0.8)
+
+
+def _boosting_path(spark: SparkSession, root: str, name: str, *tables: str) -> str:
+    """Where the model of the present source tables is saved: other rides never meet an old model."""
+    mark = source_mark(spark, *(table_path(root, t) for t in tables))
+    return f"{common.out(spark, name, root)}/model-{mark}"
+
+
+def _ranked(importance: DataFrame) -> DataFrame:
+    # one row a feature
+    by_gain = Window.orderBy(F.col("gain").desc(), F.col("feature"))
+    return importance.withColumn("rank_gain", F.row_number().over(by_gain).cast("int"))
 
 
-def _rank_gain(importance: DataFrame) -> DataFrame:
-    from pyspark.sql import Window
-    w = Window.orderBy(F.col("gain").desc(), F.col("feature"))
-    return importance.withColumn("rank_gain", F.row_number().over(w).cast("int"))
+def _predictions(model: boosting.BoostedTrees, rows: DataFrame, *extra) -> DataFrame:
+    return model.predict(rows).select("station", "datetime_hour", F.col("label").alias("y_true"), "y_pred", *extra)
 
 
 def boosting_baseline_train(spark: SparkSession, root: str, train_now: bool = True) -> DataFrame:
     """The 13-feature booster: test predictions beside the naive baselines.
 
-    Writes the model, predictions, metrics, baseline and non-zero comparisons
-    and split-count and gain importance.  With ``train_now=False`` the saved
-    model is loaded, and a missing one is an error.
+    Writes the model, predictions, metrics, baseline and non-zero comparisons and the
+    importance of the features.  With ``train_now=False`` the saved model is loaded,
+    and a missing one is an error.
     """
-    base = model_dir(spark, "boosting_baseline_train", root)
-    rows = hourly_model_rows(spark, root, base)
-    model = trees.fit_or_load(trees.boosted_trees(split_ops.ID13, "v2"),
-                              rows.filter(F.col("split") == "train"), f"{base}/model", train_now)
-    preds = _scored(model, rows.filter(F.col("split") == "test"),
-                    ("date", "lag_1h", "lag_24h", "rolling_mean_3h"))
+    base = common.out(spark, "boosting_baseline_train", root)
+    rows = hourly_model_rows(spark, root)
+    path = _boosting_path(spark, root, "boosting_baseline_train", "rides")
+    if train_now:
+        boosting.fit_boosting(rows.filter(F.col("split") == "train"), split_ops.ID13, path, BASELINE_BOOSTING)
+    model = boosting.load_boosting(spark, path)
+    preds = _predictions(model, rows.filter(F.col("split") == "test"), "date", "lag_1h", "lag_24h", "rolling_mean_3h")
     stored = write_table(preds, f"{base}/predictions")
     write_report(evaluate.metrics(stored), f"{base}/metrics", "json")
     write_report(evaluate.baseline_comparison(stored), f"{base}/baseline_comparison", "json")
     write_report(evaluate.nonzero_metrics(stored), f"{base}/nonzero_metrics", "json")
-    importance = trees.split_importance(model, split_ops.ID13, f"{base}/model", spark)
-    write_report(_rank_gain(importance), f"{base}/importance", "csv")
+    write_report(_ranked(model.importance(spark)), f"{base}/importance", "csv")
     return stored
 
 
+def _baseline_model(spark: SparkSession, root: str) -> boosting.BoostedTrees:
+    """The saved 13-feature booster, trained first if there is none of the present rides."""
+    path = _boosting_path(spark, root, "boosting_baseline_train", "rides")
+    train = hourly_model_rows(spark, root).filter(F.col("split") == "train")
+    return boosting.fit_boosting(train, split_ops.ID13, path, BASELINE_BOOSTING)
+
+
 def feature_importance(spark: SparkSession, root: str) -> DataFrame:
-    """Split counts and mean gain of the 13 features in the baseline booster."""
-    base = model_dir(spark, "boosting_baseline_train", root)
-    if not trees._exists(spark, f"{base}/model"):
-        boosting_baseline_train(spark, root)
-    model = trees.fit_or_load(None, None, f"{base}/model", train_now=False)
-    return _rank_gain(trees.split_importance(model, split_ops.ID13, f"{base}/model", spark))
+    """Split counts and mean loss reduction of the 13 features in the baseline booster."""
+    return _ranked(_baseline_model(spark, root).importance(spark))
 
 
 def batch_score(spark: SparkSession, root: str) -> DataFrame:
-    """The saved baseline booster's prediction for every hourly panel row."""
-    base = model_dir(spark, "boosting_baseline_train", root)
-    if not trees._exists(spark, f"{base}/model"):
-        boosting_baseline_train(spark, root)
-    model = trees.fit_or_load(None, None, f"{base}/model", train_now=False)
-    rows = with_station_ids(common.hourly_panel(spark, root)).withColumn(
-        "label", F.col("net_demand").cast("double"))
-    return _scored(model, rows)
+    """The baseline booster's forecast for every hourly panel row."""
+    return _predictions(_baseline_model(spark, root), hourly_model_rows(spark, root))
+
+
+def _weather_model(spark: SparkSession, root: str) -> tuple[boosting.BoostedTrees, DataFrame]:
+    """The 27-feature booster of the present rides and weather, and the rows it belongs to."""
+    path = _boosting_path(spark, root, "boosting_weather_train", "rides", "weather_lines")
+    rows = enriched_model_rows(spark, root, path)
+    return boosting.fit_boosting(rows.filter(F.col("split") == "train"), split_ops.WEATHER27, path, WEATHER_BOOSTING, step=50), rows
 
 
 def boosting_weather_train(spark: SparkSession, root: str) -> DataFrame:
-    """The 27-feature weather booster scored on the final week.
+    """The 27-feature weather booster scored on the final week; missing weather has a bin of its own.
 
-    Weather gaps are filled with the training mean before assembling.  Writes
-    the model, metrics and feature list, hourly MAE, per-round test RMSE and
-    impurity importance.
+    Writes the model, metrics and feature list, hourly MAE, test RMSE after each round
+    and the importance of the features.
     """
-    base = model_dir(spark, "boosting_weather_train", root)
-    rows = enriched_model_rows(spark, root, base)
-    from stationflow.operators.features import WEATHER_MEASURES
-    pipeline = trees.boosted_trees(split_ops.WEATHER27, "weather", nullable=WEATHER_MEASURES)
-    model = trees.fit_or_load(pipeline, rows.filter(F.col("split") == "train"), f"{base}/model")
+    base = common.out(spark, "boosting_weather_train", root)
+    model, rows = _weather_model(spark, root)
     test = rows.filter(F.col("split") == "test")
-    stored = write_table(_scored(model, test), f"{base}/predictions")
+    stored = write_table(_predictions(model, test), f"{base}/predictions")
     metrics = evaluate.metrics(stored).select("rmse", "mae", "r2").withColumn(
         "features", F.array(*[F.lit(c) for c in split_ops.WEATHER27]))
     write_report(metrics, f"{base}/metrics", "json")
     write_report(evaluate.hourly_mae(stored), f"{base}/hourly_mae", "csv")
-    rmse = trees.round_rmse(model, test)
-    curve = spark.createDataFrame([(i + 1, v) for i, v in enumerate(rmse)], "round int, rmse double")
-    write_report(curve, f"{base}/learning_curve", "csv")
-    write_report(trees.impurity_importance(model, split_ops.WEATHER27, spark), f"{base}/importance", "csv")
+    write_report(model.learning_curve(test), f"{base}/learning_curve", "csv")
+    write_report(_ranked(model.importance(spark)), f"{base}/importance", "csv")
     return stored
 
 
 def learning_curve(spark: SparkSession, root: str) -> DataFrame:
-    """Holdout RMSE of the weather booster after each round."""
-    base = model_dir(spark, "boosting_weather_train", root)
-    if not trees._exists(spark, f"{base}/learning_curve/table"):
-        boosting_weather_train(spark, root)
-    return spark.read.parquet(f"{base}/learning_curve/table")
+    """Test RMSE of the weather booster after each round."""
+    model, rows = _weather_model(spark, root)
+    return model.learning_curve(rows.filter(F.col("split") == "test"))
 
 
 def boosting_resumable_train(spark: SparkSession, root: str, max_stages: int | None = None) -> DataFrame:
@@ -140,13 +155,11 @@ def boosting_resumable_train(spark: SparkSession, root: str, max_stages: int | N
     A stopped run resumes from its last saved stage; a finished one trains
     nothing more.  Writes test metrics.
     """
-    base = model_dir(spark, "boosting_resumable_train", root)
-    rows = trees.assemble(hourly_model_rows(spark, root, base, by="date"), split_ops.BASE12)
-    stages = trees.fit_staged_boosting(rows.filter(F.col("split") == "train"), f"{base}/stages",
-                                       total=100, step=25, rate=0.1, depth=6, max_stages=max_stages)
-    n = sum(m.getNumTrees for m in stages)
-    preds = trees.staged_predict(rows.filter(F.col("split") == "test"), stages).select(
-        "station", "datetime_hour", F.col("label").alias("y_true"), "y_pred", F.lit(n).cast("int").alias("trees"))
+    base = common.out(spark, "boosting_resumable_train", root)
+    rows = hourly_model_rows(spark, root, by="date")
+    path = _boosting_path(spark, root, "boosting_resumable_train", "rides")
+    model = boosting.fit_boosting(rows.filter(F.col("split") == "train"), split_ops.BASE12, path, RESUMABLE_BOOSTING, step=25, stop_after=max_stages)
+    preds = _predictions(model, rows.filter(F.col("split") == "test"), F.lit(len(model.trees)).alias("trees"))
     stored = write_table(preds, f"{base}/predictions")
     write_report(evaluate.metrics(stored), f"{base}/metrics", "json")
     return stored
@@ -158,7 +171,7 @@ def random_forest_train(spark: SparkSession, root: str) -> DataFrame:
     Writes the model, predictions, train and test metrics and impurity importance.
     """
     base = model_dir(spark, "random_forest_train", root)
-    rows = hourly_model_rows(spark, root, base)
+    rows = hourly_model_rows(spark, root)
     model = trees.fit_or_load(trees.random_forest(split_ops.ID13), rows.filter(F.col("split") == "train"),
                               f"{base}/model")
     scored = model.transform(rows).select("station", "datetime_hour", "split", F.col("label").alias("y_true"),
@@ -340,7 +353,7 @@ def mlp_train(spark: SparkSession, root: str) -> DataFrame:
     """
     from stationflow.models import mlp
     base = model_dir(spark, "mlp_train", root)
-    rows = hourly_model_rows(spark, root, base)
+    rows = hourly_model_rows(spark, root)
     train = rows.filter(F.col("split") == "train")
     settings = {"layers": (128, 64), "alpha": 1e-4, "rate": 1e-3, "batch": 4096, "epochs": 50, "patience": 5}
     params, scaler, history, scored = _mlp_fit_score(spark, train, rows, split_ops.DOW14, settings)

@@ -1,13 +1,8 @@
-"""Global tree-ensemble regressors on the station-hour panel, trained with MLlib.
+"""Random forests on the station-hour panel, trained with MLlib.
 
 Trees are grown by MLlib's distributed learner: each level of every tree is one
 pass of partial histogram aggregates over the cached training rows, so the
 rows never leave their executors and only split statistics are shuffled.
-
-MLlib's boosting fits each tree to the negative gradient of the squared loss,
-``2 * (y - F)``, so a learning rate ``r`` of a Newton-step booster corresponds
-to ``stepSize = r / 2`` here.  MLlib has no L2 leaf penalty, and it samples the
-column fraction per node rather than per tree.
 """
 
 from __future__ import annotations
@@ -15,20 +10,11 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import Imputer, VectorAssembler
-from pyspark.ml.regression import GBTRegressionModel, GBTRegressor, RandomForestRegressor
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 SEED = 42
 
-# Boosting presets: trees, learning rate, depth, row and column sampling.
-BOOSTING_PRESETS = {
-    "v1": {"trees": 100, "rate": 0.1, "depth": 6, "rows": 1.0, "cols": 1.0},
-    "v2": {"trees": 100, "rate": 0.05, "depth": 6, "rows": 0.8, "cols": 0.8},
-    "weather": {"trees": 500, "rate": 0.05, "depth": 8, "rows": 0.8, "cols": 0.8},
-}
-
-
 def _assembler(features, nullable=()):
     """Stages turning feature columns into one vector; nullable ones are imputed
     with their training mean first."""
@@ -41,15 +27,6 @@ def _assembler(features, nullable=()):
     return stages
 
 
-def boosted_trees(features, preset: str = "v2", nullable=(), label: str = "label") -> Pipeline:
-    p = BOOSTING_PRESETS[preset]
-    gbt = GBTRegressor(featuresCol="features", labelCol=label, predictionCol="y_pred", lossType="squared",
-                       maxIter=p["trees"], stepSize=p["rate"] / 2.0, maxDepth=p["depth"],
-                       subsamplingRate=p["rows"], featureSubsetStrategy=str(p["cols"]) if p["cols"] < 1 else "all",
-                       maxBins=32, seed=SEED)
-    return Pipeline(stages=_assembler(features, nullable) + [gbt])
-
-
 def random_forest(features, trees: int = 300, depth: int = 30, label: str = "label") -> Pipeline:
     """Square-root column sampling per split, leaf size 1; MLlib caps depth at 30.
 
@@ -65,7 +42,7 @@ def random_forest(features, trees: int = 300, depth: int = 30, label: str = "lab
     return Pipeline(stages=_assembler(features) + [rf])
 
 
-def _exists(spark, path: str) -> bool:
+def path_exists(spark, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
@@ -95,7 +72,7 @@ def fit_or_load(estimator: Pipeline, train: DataFrame | None, path: str, train_n
             cached.unpersist()
         model.write().overwrite().save(path)
         return PipelineModel.load(path)
-    if spark is not None and not _exists(spark, path):
+    if spark is not None and not path_exists(spark, path):
         raise FileNotFoundError(f"no saved model at {path}")
     return PipelineModel.load(path)
 
@@ -104,88 +81,7 @@ def tree_model(model: PipelineModel):
     return model.stages[-1]
 
 
-def split_importance(model: PipelineModel, features, model_path: str, spark) -> DataFrame:
-    """Per feature: splits (internal nodes splitting on it) and the mean loss reduction of those splits.
-
-    Read from the saved node table of the ensemble, one row per tree node, so
-    the trees are counted by Spark rather than walked on the driver.
-    """
-    stage_dirs = spark.sparkContext.wholeTextFiles(f"{model_path}/stages/*/metadata").keys().collect()
-    last = sorted(d.rsplit("/metadata", 1)[0] for d in stage_dirs)[-1]
-    nodes = spark.read.parquet(f"{last}/data")
-    inner = nodes.filter(F.col("nodeData.leftChild") >= 0)
-    stats = inner.groupBy(F.col("nodeData.split.featureIndex").alias("idx")).agg(
-        F.count(F.lit(1)).alias("splits"), F.avg(F.col("nodeData.gain") * F.col("nodeData.rawCount")).alias("gain"))
-    names = spark.createDataFrame([(i, f) for i, f in enumerate(features)], "idx int, feature string")
-    return (names.join(stats, "idx", "left")
-                 .select("feature", F.coalesce("splits", F.lit(0)).cast("bigint").alias("splits"),
-                         F.coalesce("gain", F.lit(0.0)).cast("double").alias("gain")))
-
-
 def impurity_importance(model: PipelineModel, features, spark) -> DataFrame:
     """MLlib's normalised impurity-decrease importance per feature."""
     imp = tree_model(model).featureImportances.toArray().tolist()
     return spark.createDataFrame([(f, float(v)) for f, v in zip(features, imp)], "feature string, importance double")
-
-
-def round_rmse(model: PipelineModel, test: DataFrame) -> list:
-    """Test RMSE of the booster truncated after each round, rounds 1 to n."""
-    stages = PipelineModel(model.stages[:-1])
-    gbt: GBTRegressionModel = tree_model(model)
-    losses = gbt.evaluateEachIteration(stages.transform(test), "squared")
-    return [float(x) ** 0.5 for x in losses]
-
-
-def assemble(df: DataFrame, features) -> DataFrame:
-    """Add the ``features`` vector of the given columns."""
-    return VectorAssembler(inputCols=list(features), outputCol="features").transform(df)
-
-
-def fit_staged_boosting(train: DataFrame, path: str, total: int = 100, step: int = 25,
-                        rate: float = 0.1, depth: int = 6, label: str = "label",
-                        max_stages: int | None = None) -> list:
-    """Boost ``total`` trees in stages of ``step``, saving each stage before the next.
-
-    ``train`` carries an assembled ``features`` vector.  Each stage is a
-    booster fitted to the residual of the saved stages before it, so
-    predictions add up across stages.  A rerun loads the saved stages and only
-    trains the missing ones; it never goes past ``total`` trees.  A stage
-    counts as saved once its marker table is written after the model.
-    ``max_stages`` stops after that many new stages, as a stopped run would.
-    """
-    spark = train.sparkSession
-    stages = []
-    while _exists(spark, f"{path}/stage_{len(stages):03d}/done"):
-        stages.append(GBTRegressionModel.load(f"{path}/stage_{len(stages):03d}/model"))
-    trained = 0
-    base = spread(train).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        while sum(m.getNumTrees for m in stages) < total:
-            if max_stages is not None and trained >= max_stages:
-                break
-            k = len(stages)
-            n = min(step, total - sum(m.getNumTrees for m in stages))
-            resid = staged_predict(base, stages).withColumn("_target", F.col(label) - F.col("y_pred"))
-            resid = resid.drop("y_pred").persist(StorageLevel.MEMORY_AND_DISK)
-            gbt = GBTRegressor(featuresCol="features", labelCol="_target", predictionCol="_stage_pred",
-                               lossType="squared", maxIter=n, stepSize=rate / 2.0, maxDepth=depth,
-                               maxBins=32, seed=SEED + k)
-            model = gbt.fit(resid)
-            resid.unpersist()
-            model.write().overwrite().save(f"{path}/stage_{k:03d}/model")
-            spark.createDataFrame([(k, n)], "stage int, trees int").write.mode("overwrite").parquet(
-                f"{path}/stage_{k:03d}/done")
-            stages.append(GBTRegressionModel.load(f"{path}/stage_{k:03d}/model"))
-            trained += 1
-    finally:
-        base.unpersist()
-    return stages
-
-
-def staged_predict(df: DataFrame, stages) -> DataFrame:
-    """``df`` (with ``features``) plus ``y_pred``, the sum of the stage predictions."""
-    out = df.withColumn("y_pred", F.lit(0.0))
-    for m in stages:
-        m = m.copy().setPredictionCol("_stage_pred")
-        out = m.transform(out).withColumn("y_pred", F.col("y_pred") + F.col("_stage_pred")).drop("_stage_pred")
-    return out

@@ -28,35 +28,11 @@ def _mae(df):
     return df.agg(F.avg(F.abs(F.col("label") - F.col("y_pred")))).first()[0]
 
 
-def test_boosting_beats_zero_and_reloads(spark, planted, tmp_path):
-    train, test = planted.filter("split = 'train'"), planted.filter("split = 'test'")
-    pipe = trees.boosted_trees(["x1", "x2"], "v1")
-    model = trees.fit_or_load(pipe, train, str(tmp_path / "m"))
-    zero = test.agg(F.avg(F.abs("label"))).first()[0]
-    first = model.transform(test)
-    assert _mae(first) < 0.5 * zero
-    again = trees.fit_or_load(None, None, str(tmp_path / "m"), train_now=False).transform(test)
-    a = {r["datetime_hour"]: r["y_pred"] for r in first.filter("station = 'A'").collect()}
-    b = {r["datetime_hour"]: r["y_pred"] for r in again.filter("station = 'A'").collect()}
-    assert a == b
-
-
 def test_loading_a_missing_model_fails(spark, planted, tmp_path):
     with pytest.raises(Exception):
         trees.fit_or_load(None, planted, str(tmp_path / "absent"), train_now=False)
 
 
-def test_staged_boosting_resumes_to_the_total(spark, planted, tmp_path):
-    train = trees.assemble(planted.filter("split = 'train'"), ["x1", "x2"])
-    path = str(tmp_path / "stages")
-    first = trees.fit_staged_boosting(train, path, total=6, step=2, max_stages=1)
-    assert sum(m.getNumTrees for m in first) == 2
-    done = trees.fit_staged_boosting(train, path, total=6, step=2)
-    assert sum(m.getNumTrees for m in done) == 6
-    rerun = trees.fit_staged_boosting(train, path, total=6, step=2)
-    assert sum(m.getNumTrees for m in rerun) == 6
-
-
 def test_mlp_learns_the_planted_signal(spark, planted):
     train = planted.filter("split = 'train'")
     params, history = mlp.fit(train, ["x1", "x2"], layers=(16,), batch=64, epochs=30, rate=5e-3)
@@ -90,15 +66,3 @@ def test_arimax_differencing_is_undone_on_levels():
     m = arimax.fit(y[:500], x[:500], (0, 1, 0))
     pred = arimax.forecast(m, y[:500], x[:500], x[500:])
     assert np.allclose(pred, y[500:], atol=1e-6)
-
-
-def test_boosting_accepts_null_weather(spark, planted, tmp_path):
-    """Made-up weather gaps: every fifth hour has no reading."""
-    gappy = planted.withColumn("temp", F.when(F.hour("datetime_hour") % 5 == 0, None).otherwise(F.col("x2")))
-    pipe = trees.boosted_trees(["x1", "temp"], "v1", nullable=["temp"])
-    model = trees.fit_or_load(pipe, gappy.filter("split = 'train'"), str(tmp_path / "w"))
-    scored = model.transform(gappy.filter("split = 'test'"))
-    assert scored.filter(F.col("y_pred").isNull() | F.isnan("y_pred")).count() == 0
-    assert scored.count() == gappy.filter("split = 'test'").count()
-    rmse = trees.round_rmse(model, gappy.filter("split = 'test'"))
-    assert len(rmse) == 100 and all(np.isfinite(rmse))

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 
 SEED = 42
 
+
 def _assembler(features, nullable=()):
     """Stages turning feature columns into one vector; nullable ones are imputed
     with their training mean first."""

@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -32,7 +33,7 @@ from pyspark.sql import functions as F
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)|<(?P<end>/?)(?P<name>[a-zA-Z][^\s/>]*)(?P<rest>(?:[^>"']|"[^"]*"|'[^']*')*+)>|<[/!?a-zA-Z][^>]*(?:>|\Z)""", re.DOTALL)
 _NAMES = re.compile(r"""(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
-_WORD = re.compile(r"[a-z]+")
+_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 #: Elements whose text never shows in the page body.
 _HIDDEN = {"script", "style", "template", "noscript", "title", "textarea", "svg", "iframe", "select", "option", "button"}
 _BLOCKS = {
@@ -49,29 +50,66 @@ _BOILERPLATE = {
     "notice", "alert", "popup", "modal", "newsletter", "subscribe", "share", "sharing", "social", "related", "recommended",
     "comment", "comments", "reply", "replies", "disqus", "widget", "login", "search", "form", "pagination", "pager", "copyright",
 }
+#: First words of names that say what lies beside an element, not what it is.
+_BESIDE = {"has", "with", "no", "without", "hide", "show"}
+#: Last words that leave a name's purpose to the words before them: a ``comment-list`` holds comments, a ``search-page`` more than a search.
+_LAYOUT = {"area", "bar", "block", "box", "button", "buttons", "container", "inner", "item", "items", "left", "link", "links", "list", "right", "section", "wrap", "wrapper"}
 _BINDING = 0.4
 
+#: What an element says about the text in it.  Elements such as ``nav`` hold for all they contain.  Names are less
+#: certain: a ``main`` element overrules them, and an ``article`` does if the page has no other content.
+CONTENT, UNKNOWN, ARTICLE_IN_NAMED, NAMED, CERTAIN = 1, 0, -1, -2, -3
+
 
 class Block(NamedTuple):
     text: str
-    path: tuple[int, ...]
+    depth: int
+    shared: int  # how many of the elements around it are also around the block before
+    around: tuple[int, int]  # serial numbers of the two innermost elements
     linked: int
     role: int
     heading: bool
 
 
-def _role(name: str, rest: str) -> int:
-    """1 for content, -1 for boilerplate, 0 if the element doesn't say."""
-    own = {name}
-    for found in _NAMES.findall(rest):
-        own.update(_WORD.findall("".join(found).lower()))
-    return -1 if own & _BOILERPLATE else 1 if own & _CONTENT else 0
+def _purpose(name: str) -> int:
+    """What one class, id or role says as a whole; its last word counts most."""
+    words = [w.lower() for w in _WORD.findall(name)]
+    if not words or words[0] in _BESIDE:
+        return UNKNOWN
+    content, boilerplate = (any(w in known for w in words) for known in (_CONTENT, _BOILERPLATE))
+    if words[-1] == "header" and words[0] in ("article", "entry", "post", "story"):
+        return CONTENT  # the title
+    if words[-1] in _BOILERPLATE or boilerplate and not content and words[-1] in _LAYOUT:
+        return NAMED
+    return CONTENT if content and not boilerplate else UNKNOWN
+
+
+def _role(name: str, rest: str, above: int) -> int:
+    """The role of an element inside one with the role ``above``."""
+    if name in ("html", "body"):
+        return UNKNOWN  # their names describe the page's layout
+    if name == "main" and above > CERTAIN:
+        return CONTENT
+    own = [_purpose(x) for found in _NAMES.findall(rest) for x in "".join(found).split()]
+    if name == "header" and above in (CONTENT, ARTICLE_IN_NAMED):
+        pass  # an article's own header holds its title
+    elif name in _BOILERPLATE:
+        own.append(NAMED if name == "form" else CERTAIN)  # some pages are one form
+    elif name in _CONTENT:
+        own.append(CONTENT)
+    if min(own, default=UNKNOWN) < 0:
+        return min(above, *own)
+    if above == NAMED and name == "article":
+        return ARTICLE_IN_NAMED
+    return above if above < 0 else max(above, *own, UNKNOWN)
 
 
 def blocks_of(page: str) -> list[Block]:
     """The text blocks of a page in order, with their place in the tree."""
     found, texts, linked = [], [], 0
-    stack: list[tuple[str, int, int]] = [("", 0, 0)]  # name, serial number, role with all above it
+    stack: list[tuple[str, int, int]] = [("", 0, UNKNOWN)]  # name, serial number, role with all above it
+    opened: Counter[str] = Counter()
+    shared = 1  # the lowest height of the stack since the last block
     serial, links, heading, at, size = 0, 0, False, 0, len(page)
 
     def add(raw: str) -> None:
@@ -83,12 +121,20 @@ def blocks_of(page: str) -> list[Block]:
                 linked += len(text)
 
     def close() -> None:
-        nonlocal texts, linked
+        nonlocal texts, linked, shared
         text = " ".join("".join(texts).split())
         if text:
-            found.append(Block(text, tuple(x[1] for x in stack), linked, stack[-1][2], heading))
+            found.append(Block(text, len(stack), shared, (stack[-1][1], stack[max(len(stack) - 2, 0)][1]), linked, stack[-1][2], heading))
+            shared = len(stack)
         texts, linked = [], 0
 
+    def leave() -> str:
+        nonlocal shared
+        name = stack.pop()[0]
+        opened[name] -= 1
+        shared = min(shared, len(stack))
+        return name
+
     while at < size:
         mark = _MARKUP.search(page, at)
         if not mark:
@@ -111,23 +157,19 @@ def blocks_of(page: str) -> list[Block]:
         elif name in _BLOCKS:
             close()
             heading = not ends and name in ("h1", "h2", "h3", "h4", "h5", "h6")
-            names = [x[0] for x in stack]
             if ends:
-                if name in names:
-                    del stack[len(names) - 1 - names[::-1].index(name) :]
+                while opened[name] and leave() != name:
+                    pass
             else:
-                if name in ("p", "li", "dt", "dd", "tr", "td", "th") and names[-1] in ("p", name):
-                    stack.pop()
-                elif names[-1] == "p":
-                    stack.pop()
+                if stack[-1][0] == "p" or name in ("li", "dt", "dd", "tr", "td", "th") and stack[-1][0] == name:
+                    leave()
                 if name not in _EMPTY:
                     serial += 1
-                    above, own = stack[-1][2], _role(name, rest)
-                    if name == "header" and above > 0:
-                        own = 0  # an article's own header holds its title
-                    stack.append((name, serial, -1 if above < 0 or own < 0 else max(above, own)))
+                    stack.append((name, serial, _role(name, rest, stack[-1][2])))
+                    opened[name] += 1
     close()
-    return found
+    least = UNKNOWN if any(b.role == CONTENT for b in found) else ARTICLE_IN_NAMED
+    return [b._replace(role=CONTENT if least <= b.role < UNKNOWN else max(b.role, -1)) for b in found]
 
 
 def features(blocks: list[Block], named: bool = True) -> np.ndarray:
@@ -198,10 +240,8 @@ def neighbours(blocks: list[Block]) -> list[tuple[int, int, float]]:
     edges, last = [], {}
     for i, b in enumerate(blocks):
         if i:
-            other = blocks[i - 1].path
-            common = next((k for k, (x, y) in enumerate(zip(other, b.path)) if x != y), min(len(other), len(b.path)))
-            edges.append((i - 1, i, _BINDING / (1 + len(other) + len(b.path) - 2 * common)))
-        for above in {b.path[-1], b.path[-2] if len(b.path) > 1 else 0}:
+            edges.append((i - 1, i, _BINDING / (1 + blocks[i - 1].depth + b.depth - 2 * b.shared)))
+        for above in set(b.around):
             if above in last and last[above] < i - 1:
                 edges.append((last[above], i, _BINDING / 2))
             last[above] = i
@@ -222,19 +262,26 @@ def extract(page: str | None, weights: np.ndarray) -> str:
 _PRIOR = np.array([-0.5, 3.0, -5.0, -4.0, 2.0, 1.0, 0.5, 1.0, -2.0])
 
 
-def fit(pages: DataFrame, sample: int = 300, longest: int = 100_000) -> np.ndarray:
-    """Train the block classifier on ``sample`` pages of up to ``longest`` characters."""
-    rows = pages.filter(F.length("html").between(1, longest)).select("html")
-    rows = rows.orderBy(F.xxhash64("html"), "html").limit(sample).collect()
-    data, truth = [], []
-    for row in rows:
-        blocks = [b for b in blocks_of(row["html"]) if b.role]
-        if blocks:
-            data += [features(blocks), features(blocks, named=False)]
-            truth += 2 * [np.array([b.role > 0 for b in blocks], float)]
+def fit(pages: DataFrame, sample: int = 300, blocks: int = 20_000) -> np.ndarray:
+    """Train the block classifier on up to ``blocks`` labelled blocks of about ``sample`` pages, whatever their length."""
+    pages = pages.filter(F.length("html") > 0).select("html")
+    part = min(1.0, sample / max(pages.count(), 1))
+    luck = F.pmod(F.xxhash64("html", F.lit("train")), F.lit(1_000_000)) / 1e6
+
+    def examples(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in batches:
+            for page in rows["html"]:
+                labelled = [b for b in blocks_of(page) if b.role]
+                if labelled:
+                    both = np.hstack([features(labelled), features(labelled, named=False)])
+                    yield pd.DataFrame({"x": list(both), "y": [b.role > 0 for b in labelled]})
+
+    found = pages.filter(luck < part).mapInPandas(examples, "x array<double>, y boolean")
+    found = found.orderBy(F.xxhash64("x"), "x", "y").limit(blocks).toPandas()
     weights = _PRIOR.copy()
-    if data:
-        x, y = np.concatenate(data), np.concatenate(truth)
+    if len(found):
+        x = np.stack(found["x"]).reshape(len(found) * 2, -1)
+        y = np.repeat(found["y"].to_numpy(float), 2)
         for _ in range(20):  # Newton steps, held near the prior
             p = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
             slope = x.T @ (y - p) - 0.5 * (weights - _PRIOR)

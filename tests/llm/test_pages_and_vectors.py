@@ -29,6 +29,33 @@ def test_main_text_of_made_up_pages(spark):
     assert got[2] == got[3] == got[5] == "" and got[4] == "just text, no markup at all."
 
 
+def test_container_names_do_not_erase_the_article():
+    article = "<h1>A title</h1><p>The first paragraph of the article, with some words.</p><p>And a second one, which ends it.</p>"
+    whole = "A title\n\nThe first paragraph of the article, with some words.\n\nAnd a second one, which ends it."
+    text = lambda page: main_text.extract(page, main_text._PRIOR)
+    for page in (f"<body class='has-sidebar'>{article}</body>", f"<div class='search-page'>{article}</div>",
+                 f"<div class='content no-sidebar'>{article}</div>", f"<div class='banner'><article>{article}</article></div>",
+                 f"<form id='page'><main>{article}</main></form>", f"<div class='content-sidebar-wrap'><article>{article}</article></div>",
+                 f"<article>{article.replace('<h1>', '<div class=entry-header><h1>').replace('</h1>', '</h1></div>')}</article>"):
+        assert text(page) == whole, page
+        rest = "<div class='siteFooter'><p>All about us, and more.</p></div><ul class='comment-list'><li>Nice article, thank you.</li></ul>"
+        assert text(page.replace("</body>", "") + rest) == whole, page
+    cards = "<div class='related'><article><p>Another article, which is not this one.</p></article></div>"
+    assert text(f"<article>{article}</article>{cards}") == whole
+
+
+def test_deeply_nested_pages_take_time_in_step_with_their_length():
+    page = "<div>word " * 100_000
+    blocks = main_text.blocks_of(page)
+    assert len(blocks) == 100_000 and blocks[-1].depth == 100_001
+    assert len(main_text.neighbours(blocks)) < 300_000
+
+
+def test_an_empty_table_of_pages(spark):
+    pages = spark.createDataFrame([], "page_id long, html string")
+    assert main_text.main_texts(pages, main_text.fit(pages)).count() == 0
+
+
 def test_top_k_matches_a_full_search(spark):
     luck = np.random.default_rng(1)
     data = luck.integers(-50, 50, (700, 8)).astype(float)

@@ -2,15 +2,16 @@
 
 A classifier, trained on a bounded sample of labelled documents, gives every
 document its probability for each domain.  Each document then gets a rate, the
-number of times it should be read: the mean of its domains' rates, weighed by its
-probabilities.  The domains' rates are nonnegative and chosen by projected-gradient
-least squares, so that the tokens of each domain that are expected to be read match
-the target weights.  Every domain counts in units of its own goal, however rare it is.
-
-No wanted domain is read less than once: the scarce ones are repeated instead.
-Documents that more likely belong to domains with target 0 than to others are not
-read.  Documents without words have no tokens and keep the rate that their
-probabilities give.  Without labels, every document has rate one.
+number of times it should be read.  Rates are fitted by projected-gradient least
+squares, so that the tokens of each domain that are expected to be read match the
+target weights.  Every domain counts in units of its own goal, however rare it is.
+
+No document of a wanted domain is read less than once: scarce domains are repeated
+instead.  Documents that more likely belong to domains with target 0 than to others
+are not read.  :func:`expected_shares` tells how near a mix comes to its targets,
+which can be out of reach where the classifier hardly tells two domains apart.
+Documents without words have no tokens and keep the rate that their probabilities
+give.  Without labels, every document has rate one.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationflow.llm.batches import slices, words
@@ -121,51 +122,87 @@ def memberships(docs: DataFrame, domains: list[str], weights: np.ndarray) -> Dat
     return docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash")).mapInPandas(judge, f"doc_id {kind}, text_hash long, n_tokens long, membership array<int>")
 
 
-def domain_rates(shared: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    """How often to read each domain, at least once, for the weights ``wanted``.
+def fit_rates(members: DataFrame, targets: np.ndarray, tolerance: float = 1e-3, most: float = 10.0, passes: int = 40) -> Column:
+    """The rate of a document by its ``membership``; ``targets``: the weight of each domain, in order.
 
-    ``shared``: the tokens that each two domains have in common documents, by
-    both probabilities; a row adds up to the domain's tokens.
+    Every pass adds up, over all documents to be read, how far each domain is from
+    its goal.  A step then moves each document's rate down the slope of the squared
+    gaps, in proportion to what the document holds of each domain, and lifts rates
+    below one back to one.  Steps are as long as the documents that can still move
+    need to close the gaps.  The fit ends when every domain is within ``tolerance``
+    of its own goal, or when getting nearer would mean reading the corpus more than
+    ``most`` times.
     """
-    total = (shared.sum(axis=1) / wanted).max()  # reads the most abundant domain once
-    equations = shared / (wanted * total)[:, None]
-    unit = 1 / np.diag(equations)
-    equations = equations * unit
-    step = 1 / np.linalg.norm(equations, 2) ** 2
-    rates = ahead = np.ones(len(wanted))
-    pull = 1.0
-    for _ in range(100_000):
-        gaps = equations @ ahead - 1
-        new = np.maximum(ahead - step * (equations.T @ gaps), 0)
-        if np.abs(gaps).max() < 1e-4 or np.abs(new - ahead).max() < 1e-10:
-            break
-        if (ahead - new) @ (new - rates) > 0:  # the momentum points uphill
-            pull = 1.0
-        following = (1 + np.sqrt(1 + 4 * pull**2)) / 2
-        ahead, rates, pull = new + (pull - 1) / following * (new - rates), new, following
-    rates = np.maximum(ahead, 0) * unit
-    # domains that the classifier hardly tells apart could ask for any number of repeats
-    return np.maximum(rates / max(rates.min(), 0.25), 1)
-
-
-def fit_rates(members: DataFrame, targets: np.ndarray) -> Column:
-    """The rate of a document by its ``membership``; ``targets``: the weight of each domain, in order."""
-    share = lambda d: F.col("membership")[d] / 100
-    total = lambda ds: sum((F.col("membership")[int(d)] for d in ds), F.lit(0)) / 100
     wanted = np.flatnonzero(targets > 0)
     if not len(wanted):
         return F.lit(1.0)
-    read = total(wanted) >= 0.5
-    products = [F.sum(F.col("n_tokens") * share(int(a)) * share(int(b)) / total(wanted)) for i, a in enumerate(wanted) for b in wanted[: i + 1]]
-    lower = np.zeros((len(wanted), len(wanted)))
-    lower[np.tril_indices(len(wanted))] = [x or 0.0 for x in members.filter(read).agg(*products).first()]
-    shared = lower + np.tril(lower, -1).T
-    there = np.diag(shared) > 0
-    rates = np.ones(len(wanted))
-    if there.any():
-        rates[there] = domain_rates(shared[np.ix_(there, there)], targets[wanted][there] / targets[wanted][there].sum())
-    mean = sum((share(int(d)) * float(r) for d, r in zip(wanted, rates)), F.lit(0.0)) / total(wanted)
-    return F.when(read, mean).otherwise(0.0)
+    read = sum((F.col("membership")[int(d)] for d in wanted), F.lit(0)) >= 50
+    # documents with equal memberships have equal rates in every step
+    alike = stored(members.filter(read & (F.col("n_tokens") > 0)).groupBy("membership").agg(F.sum("n_tokens").alias("n_tokens")), "equal-memberships")
+    share = lambda d: F.col("membership")[int(d)] / 100
+    first = alike.agg(*[F.coalesce(F.sum(F.col("n_tokens") * share(d)), F.lit(0.0)) for d in wanted]).first()
+    tokens = np.array(first, float)
+    wanted, tokens = wanted[tokens > 0], tokens[tokens > 0]
+    if len(wanted) < 2:
+        return F.when(read, 1.0).otherwise(0.0)
+    goals = targets[wanted] / targets[wanted].sum()
+    held = sum((share(d) for d in wanted), F.lit(0.0))
+    # what reading a document once more adds to each domain's gap, in units of its goal
+    pulls = [(share(d) - float(g) * held) / float(g) for d, g in zip(wanted, goals)]
+
+    def move(step: np.ndarray, gaps: np.ndarray) -> Column:
+        """A document's way down; what it adds to the whole narrows or widens the gaps too, as they are shares."""
+        return sum((q * float(s) for q, s in zip(pulls, step)), held * -float(gaps @ step))
+
+    def rate(steps: list[tuple[np.ndarray, np.ndarray]]) -> Column:
+        if not steps:
+            return F.lit(1.0)
+        moves = F.array(*[move(*s) for s in steps])
+        return F.aggregate(moves, F.lit(1.0), lambda r, move: F.greatest(F.lit(1.0), r - move))
+
+    def measure(steps: list[tuple[np.ndarray, np.ndarray]], gaps: np.ndarray) -> tuple[np.ndarray, float, np.ndarray]:
+        """The gaps and the tokens read with these steps, and the products of pulls of documents that can move."""
+        rows = alike.select("n_tokens", rate(steps).alias("rate"), F.array(*pulls).alias("pull"), held.alias("held"), move(gaps, gaps).alias("move"))
+        free = F.when((F.col("rate") > 1) | (F.col("move") < 0), F.col("n_tokens")).otherwise(0)
+        pull = lambda i: F.col("pull")[i]
+        change = lambda i: pull(i) - F.col("held") * float(gaps[i])
+        pairs = list(zip(*np.tril_indices(len(wanted))))
+        out = rows.agg(F.sum(F.col("n_tokens") * F.col("rate") * F.col("held")), *[F.sum(F.col("n_tokens") * F.col("rate") * pull(i)) for i in range(len(wanted))],
+                       *[F.sum(free * change(int(i)) * change(int(j))) for i, j in pairs]).first()
+        total, found, products = out[0], np.array(out[1 : len(wanted) + 1]), np.zeros((len(wanted), len(wanted)))
+        for (i, j), x in zip(pairs, out[len(wanted) + 1 :]):
+            products[i, j] = products[j, i] = x
+        return found / total, total, products / total
+
+    steps: list[tuple[np.ndarray, np.ndarray]] = []
+    gaps = tokens / tokens.sum() / goals - 1
+    gaps, _, products = measure(steps, gaps)
+    current = True  # whether the products were taken at these gaps
+    for _ in range(passes):
+        if np.abs(gaps).max() <= tolerance:
+            break
+        step = np.linalg.pinv(products, rcond=1e-9) @ gaps
+        for _ in range(6):
+            new = measure([*steps, (step, gaps)], gaps)
+            if new[1] <= most * tokens.sum() and new[0] @ new[0] < 0.98 * gaps @ gaps:
+                break
+            step = step / 4
+        else:
+            if current:
+                break  # no way to get nearer
+            products, current = measure(steps, gaps)[2], True
+            continue
+        steps.append((step, gaps))
+        (gaps, _, products), current = new, False
+    return F.when(read, rate(steps)).otherwise(0.0)
+
+
+def expected_shares(mixed: DataFrame) -> DataFrame:
+    """``domain`` and its ``share`` of the tokens that the rates of ``mixed`` are expected to read."""
+    tokens = mixed.select(F.explode("membership").alias("domain", "part"), (F.col("n_tokens") * F.col("rate")).alias("n"))
+    tokens = tokens.groupBy("domain").agg(F.sum(F.col("n") * F.col("part")).alias("n"))
+    # one row a domain
+    return tokens.select("domain", (F.col("n") / F.sum("n").over(Window.partitionBy(F.lit(0)))).alias("share"))
 
 
 def mix(docs: DataFrame, labels: DataFrame, targets: dict[str, float]) -> DataFrame:

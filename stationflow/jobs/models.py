@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stationflow.jobs import common
-from stationflow.models import boosting, trees
+from stationflow.models import backtest, boosting, seasonal, trees
 from stationflow.operators import evaluate
 from stationflow.operators import split as split_ops
 from stationflow.operators import stations as station_ops
@@ -199,6 +199,24 @@ def ridge_regression_train(spark: SparkSession, root: str) -> DataFrame:
     return write_table(scored.filter(F.col("split") == "test").drop("split"), f"{base}/predictions")
 
 
+def weekly_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """The naive forecasts and the linear benchmark on every week of the history, refitted on all hours before it."""
+    return backtest.weekly_backtest(common.hourly_panel(spark, root), split_ops.BASE12)
+
+
+def trend_seasonality_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """The final week forecast from each station's trend and rhythms alone.
+
+    Writes the weights of each station and the metrics of both periods.
+    """
+    base = model_dir(spark, "trend_seasonality_forecast", root)
+    rows = common.split_panel(spark, root).select("station", "datetime_hour", "split", "net_demand")
+    fitted = write_table(seasonal.fit_rhythms(rows.filter(F.col("split") == "train")), f"{base}/weights")
+    scored = seasonal.with_rhythms(rows.withColumnRenamed("net_demand", "y_true"), fitted)
+    write_report(evaluate.grouped_metrics(scored, "split"), f"{base}/metrics", "json")
+    return write_table(scored.filter(F.col("split") == "test").select("station", "datetime_hour", "y_true", "y_pred", *seasonal.PARTS), f"{base}/predictions")
+
+
 # --- per-station ARIMAX ------------------------------------------------------
 
 def _arimax_rows(spark: SparkSession, root: str, base: str, split: str) -> DataFrame:

@@ -19,22 +19,33 @@ from stationflow.models.scaling import fit_scaler, scaled
 from stationflow.sources.sinks import write_table
 
 
-def product_sums(df: DataFrame) -> np.ndarray:
-    """For all columns of ``df`` and a column of ones before them: the sum of each pair's products."""
-    n = len(df.columns) + 1
+def grouped_product_sums(df: DataFrame, by: str) -> dict[int, np.ndarray]:
+    """For each value of the integer column ``by``: the sum of each pair's products, over the other columns and a column of ones before them.
+
+    One small matrix a group comes to the driver, so groups must be few.
+    """
+    names = [c for c in df.columns if c != by]
+    n = len(names) + 1
 
     def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros((n, n))
+        totals: dict[int, np.ndarray] = {}
         for batch in batches:
-            values = np.column_stack([np.ones(len(batch)), batch.to_numpy(np.float64)])
-            total += values.T @ values
-        yield pd.DataFrame({"cell": np.arange(n * n), "value": total.ravel()})
-
-    sums = df.mapInPandas(add, "cell int, value double").groupBy("cell").agg(F.sum("value").alias("value"))
-    out = np.zeros(n * n)
-    for row in sums.collect():  # one row a pair of columns
-        out[row["cell"]] = row["value"]
-    return out.reshape(n, n)
+            for group, rows in batch.groupby(by):
+                values = np.column_stack([np.ones(len(rows)), rows[names].to_numpy(np.float64)])
+                totals[group] = totals.get(group, 0) + values.T @ values
+        for group, total in totals.items():
+            yield pd.DataFrame({"part": group, "cell": np.arange(n * n), "value": total.ravel()})
+
+    out: dict[int, np.ndarray] = {}
+    for row in df.mapInPandas(add, "part int, cell int, value double").groupBy("part", "cell").agg(F.sum("value").alias("value")).collect():
+        out.setdefault(row["part"], np.zeros(n * n))[row["cell"]] = row["value"]
+    return {group: total.reshape(n, n) for group, total in out.items()}
+
+
+def product_sums(df: DataFrame) -> np.ndarray:
+    """For all columns of ``df`` and a column of ones before them: the sum of each pair's products."""
+    n = len(df.columns) + 1
+    return grouped_product_sums(df.withColumn("_all", F.lit(0)), "_all").get(0, np.zeros((n, n)))
 
 
 @dataclass

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stationflow.jobs import common
-from stationflow.operators import flows, regions, stations
+from stationflow.operators import flows, regions, spellings, stations
 from stationflow.plans import panels
 from stationflow.sources.sinks import write_report, write_table
 
@@ -46,6 +46,15 @@ def regional_station_flow(spark: SparkSession, root: str, k: int = 20, seed: int
     return found
 
 
+def station_spelling_merge(spark: SparkSession, root: str) -> DataFrame:
+    """Every delivered station name with the station it means; writes the station-hour flows of merged stations."""
+    base = common.out(spark, "station_spelling_merge", root)
+    clean = common.clean_trips(spark, root)
+    found = write_table(spellings.station_spellings(clean), f"{base}/names")
+    write_table(spellings.merge_spellings(flows.net_flow(clean), found), f"{base}/flow")
+    return found
+
+
 def top_start_stations(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """The ten busiest start stations; the full ranking is written as a report."""
     full = write_report(stations.top_stations(common.kept_trips(spark, root), "start", None),
@@ -155,3 +164,16 @@ SELECT station, lat, lng, net_flow, abs(net_flow)::BIGINT AS magnitude,
        (max(abs(net_flow)) OVER ())::BIGINT AS max_magnitude
 FROM flow WHERE hour = 8
 """
+
+STATION_SPELLINGS_SQL = common.CLEAN_TRIPS_SQL + r"""
+, ends AS (
+  SELECT start_station_name AS name FROM clean WHERE start_station_name IS NOT NULL
+  UNION ALL SELECT end_station_name FROM clean
+), counted AS (
+  SELECT name, count(*) AS trip_ends,
+         trim(regexp_replace(nfc_normalize(lower(name)), '[\s\p{Z}]+', ' ', 'g')) AS plain
+  FROM ends GROUP BY name
+)
+SELECT name, first_value(name) OVER (PARTITION BY plain ORDER BY trip_ends DESC, encode(name)) AS station, trip_ends
+FROM counted
+"""

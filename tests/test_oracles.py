@@ -26,6 +26,7 @@ CASES = {
     "station_coordinates": (stations.station_coordinates, stations.STATION_COORDINATES_SQL),
     "top_start_stations": (stations.top_start_stations, stations.TOP_START_STATIONS_SQL),
     "top_end_stations": (stations.top_end_stations, stations.TOP_END_STATIONS_SQL),
+    "station_spelling_merge": (stations.station_spelling_merge, stations.STATION_SPELLINGS_SQL),
     "hour_of_day_station_flow": (stations.hour_of_day_station_flow, stations.HOUR_OF_DAY_STATION_FLOW_SQL),
     "imbalance_snapshot": (stations.imbalance_snapshot, stations.IMBALANCE_SNAPSHOT_SQL),
     "station_activity": (stations.station_activity, panels.STATION_ACTIVITY_SQL),

@@ -1,10 +1,11 @@
 """A ReLU regression network trained data-parallel with parameter averaging.
 
-Each epoch is one Spark job: the current weights and Adam moments are
-broadcast, every partition runs Adam over its own shuffled mini-batches in
-NumPy (rows arrive as Arrow batches), and returns its updated parameters with
-its row count.  The driver averages them weighted by rows (Zinkevich et al.,
-2010).  Only parameters travel to the driver; rows stay on their executors.
+Training rows are put in random order once and kept as blocks of numbers.  Each
+epoch is one Spark job: the current weights and Adam moments are broadcast, every
+partition runs Adam over the mini-batches of one block after the other, and
+returns its updated parameters with its row count.  The driver averages them
+weighted by rows (Zinkevich et al., 2010).  Only parameters travel to the driver,
+and a task holds one block at a time, however many rows there are.
 Early stopping watches the squared error on a held-out, hash-selected share
 of the training rows, scored by a distributed pass.
 """
@@ -15,10 +16,12 @@ import io
 
 import numpy as np
 import pandas as pd
+from pyspark import RDD, StorageLevel, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SEED = 42
+BLOCK_ROWS = 1 << 16
 
 
 def init_params(n_in: int, layers, seed: int = SEED) -> list:
@@ -47,16 +50,18 @@ def predict(params, X) -> np.ndarray:
 
 
 def grads(params, X, y, alpha: float):
+    """The gradient of the penalised half mean squared error, and the sum of squared errors."""
     acts = forward(params, X)
     n = len(params) // 2
-    delta = (acts[-1][:, 0] - y)[:, None] / len(y)
+    off = acts[-1][:, 0] - y
+    delta = off[:, None] / len(y)
     out = [None] * len(params)
     for k in reversed(range(n)):
         out[2 * k] = acts[k].T @ delta + alpha * params[2 * k] / len(y)
         out[2 * k + 1] = delta.sum(axis=0)
         if k:
             delta = (delta @ params[2 * k].T) * (acts[k] > 0)
-    return out
+    return out, float(off @ off)
 
 
 def pack(arrays) -> bytes:
@@ -70,60 +75,69 @@ def unpack(blob: bytes) -> list:
         return [z[f"arr_{i}"] for i in range(len(z.files))]
 
 
-def _epoch_fn(state_bc, features, settings):
-    def run(batches):
-        from pyspark import TaskContext
+def _blocks(rows: DataFrame, features) -> RDD:
+    """``rows`` in random order as arrays of up to ``BLOCK_ROWS`` lines: features, then the label."""
 
+    def gather(batches):
+        held, n = [], 0
+        for batch in batches:
+            held.append(batch.to_numpy(np.float32))
+            n += len(batch)
+            while n >= BLOCK_ROWS:
+                lines = np.concatenate(held)
+                yield pd.DataFrame({"lines": [lines[:BLOCK_ROWS].tobytes()]})
+                held, n = [lines[BLOCK_ROWS:]], n - BLOCK_ROWS
+        if n:
+            yield pd.DataFrame({"lines": [np.concatenate(held).tobytes()]})
+
+    order = F.xxhash64(F.lit("order"), "station", "datetime_hour")
+    mixed = rows.select(*[F.col(c).cast("float") for c in (*features, "label")], order.alias("order"))
+    mixed = mixed.repartition(rows.sparkSession.sparkContext.defaultParallelism, "order").sortWithinPartitions("order")
+    blocks = mixed.drop("order").mapInPandas(gather, "lines binary").rdd
+    return blocks.map(lambda row: np.frombuffer(row["lines"], np.float32).reshape(-1, len(features) + 1))
+
+
+def _epoch_fn(state_bc, settings):
+    def run(blocks):
         params, m, v, step = state_bc.value
-        params = [p.copy() for p in params]
-        m, v = [a.copy() for a in m], [a.copy() for a in v]
-        frames = [b.to_pandas() for b in batches]
-        if not frames:
-            return
-        pdf = pd.concat(frames)
-        if pdf.empty:
-            return
-        X = pdf[list(features)].to_numpy(dtype=float)
-        y = pdf["label"].to_numpy(dtype=float)
-        ctx = TaskContext.get()
-        rng = np.random.default_rng([settings["seed"], settings["epoch"], ctx.partitionId() if ctx else 0])
-        order = rng.permutation(len(y))
+        params, m, v = ([a.astype(np.float32) for a in group] for group in (params, m, v))
+        rng = np.random.default_rng([settings["seed"], settings["epoch"], TaskContext.get().partitionId()])
         lr, b1, b2, eps = settings["rate"], 0.9, 0.999, 1e-8
-        loss = 0.0
-        t = step
-        for s in range(0, len(y), settings["batch"]):
-            idx = order[s:s + settings["batch"]]
-            g = grads(params, X[idx], y[idx], settings["alpha"])
-            t += 1
-            for i in range(len(params)):
-                m[i] = b1 * m[i] + (1 - b1) * g[i]
-                v[i] = b2 * v[i] + (1 - b2) * g[i] * g[i]
-                params[i] -= lr * (m[i] / (1 - b1 ** t)) / (np.sqrt(v[i] / (1 - b2 ** t)) + eps)
-        loss = float(np.mean((predict(params, X) - y) ** 2)) / 2.0
-        import pyarrow as pa
-        yield pa.RecordBatch.from_pydict({"rows": [len(y)], "steps": [t - step], "loss": [loss],
-                                          "state": [pack(params + m + v)]})
+        squares, rows, t = 0.0, 0, step
+        for lines in blocks:
+            X, y = lines[:, :-1], lines[:, -1]
+            order = rng.permutation(len(y))
+            for s in range(0, len(y), settings["batch"]):
+                idx = order[s:s + settings["batch"]]
+                g, error = grads(params, X[idx], y[idx], settings["alpha"])
+                t += 1
+                squares += error
+                for i in range(len(params)):
+                    m[i] = b1 * m[i] + (1 - b1) * g[i]
+                    v[i] = b2 * v[i] + (1 - b2) * g[i] * g[i]
+                    params[i] -= lr * (m[i] / (1 - b1 ** t)) / (np.sqrt(v[i] / (1 - b2 ** t)) + eps)
+            rows += len(y)
+        if rows:
+            yield {"rows": rows, "steps": t - step, "loss": squares / rows / 2, "state": [a.astype(float) for a in params + m + v]}
     return run
 
 
-def squared_error(params_bc, df: DataFrame, features) -> float:
-    """Mean squared error of the broadcast network over ``df``'s rows."""
-    return float(score(params_bc, df, features, "y_hat").agg(
-        F.avg((F.col("y_hat") - F.col("label")) ** 2)).first()[0] or 0.0)
+def _squared_error(params_bc, blocks: RDD) -> float:
+    """Mean squared error of the broadcast network over all lines of ``blocks``."""
+    def run(lines):
+        errors = [predict(params_bc.value, part[:, :-1]) - part[:, -1] for part in np.array_split(lines, -(-len(lines) // 4096))]
+        return np.array([sum(float(e @ e) for e in errors), len(lines)])
+
+    squares, rows = blocks.map(run).fold(np.zeros(2), np.add)
+    return float(squares / rows) if rows else 0.0
 
 
 def score(params_bc, df: DataFrame, features, out_col: str = "y_pred") -> DataFrame:
     """``df`` with the network's prediction, computed batch by batch in the tasks."""
-    from pyspark.sql.types import DoubleType, StructField, StructType
-    schema = StructType(list(df.schema.fields) + [StructField(out_col, DoubleType())])
-
-    def run(batches):
-        params = params_bc.value
-        for pdf in batches:
-            pdf[out_col] = predict(params, pdf[list(features)].to_numpy(dtype=float)) if len(pdf) else []
-            yield pdf
+    def run(*columns: pd.Series) -> pd.Series:
+        return pd.Series(predict(params_bc.value, np.stack([c.to_numpy(float) for c in columns], axis=1)))
 
-    return df.mapInPandas(run, schema)
+    return df.withColumn(out_col, F.pandas_udf(run, "double")(*[F.col(c).cast("double") for c in features]))
 
 
 def fit(train: DataFrame, features, layers=(128, 64), alpha: float = 1e-4, rate: float = 1e-3,
@@ -131,19 +145,14 @@ def fit(train: DataFrame, features, layers=(128, 64), alpha: float = 1e-4, rate:
     """Train on ``train`` (scaled ``features`` and ``label``).
 
     Returns ``(params, history)`` where history holds one row per epoch: epoch,
-    train loss (half mean squared error, averaged over partitions by rows) and
-    the held-out mean squared error.  Stops after ``patience`` epochs without
+    train loss (half mean squared error of the mini-batches, each before its own
+    step) and the held-out mean squared error.  Stops after ``patience`` epochs without
     a held-out gain and keeps the best epoch's parameters.
     """
-    from pyspark import StorageLevel
-
-    spark = train.sparkSession
-    sc = spark.sparkContext
+    sc = train.sparkSession.sparkContext
     pick = (F.abs(F.xxhash64(F.lit(seed), "station", "datetime_hour")) % 10000) < int(holdout * 10000)
-    cols = ["station", "datetime_hour", *features, "label"]
-    fit_rows = train.filter(~pick).select(*cols).repartition(sc.defaultParallelism).persist(
-        StorageLevel.MEMORY_AND_DISK)
-    held = train.filter(pick).select(*cols).persist(StorageLevel.MEMORY_AND_DISK)
+    fit_rows = _blocks(train.filter(~pick), features).persist(StorageLevel.MEMORY_AND_DISK)
+    held = _blocks(train.filter(pick), features).persist(StorageLevel.MEMORY_AND_DISK)
     params = init_params(len(features), layers, seed)
     m = [np.zeros_like(p) for p in params]
     v = [np.zeros_like(p) for p in params]
@@ -152,18 +161,16 @@ def fit(train: DataFrame, features, layers=(128, 64), alpha: float = 1e-4, rate:
         for epoch in range(1, epochs + 1):
             state = sc.broadcast((params, m, v, step))
             settings = {"seed": seed, "epoch": epoch, "rate": rate, "alpha": alpha, "batch": batch}
-            parts = fit_rows.select(*features, "label").mapInArrow(
-                _epoch_fn(state, features, settings), "rows long, steps long, loss double, state binary").collect()
+            parts = fit_rows.mapPartitions(_epoch_fn(state, settings)).collect()
             state.unpersist()
             total = sum(r["rows"] for r in parts)
             k = len(params)
-            unpacked = [unpack(r["state"]) for r in parts]
-            avg = [sum(u[i] * r["rows"] for u, r in zip(unpacked, parts)) / total for i in range(3 * k)]
+            avg = [sum(r["state"][i] * r["rows"] for r in parts) / total for i in range(3 * k)]
             params, m, v = avg[:k], avg[k:2 * k], avg[2 * k:]
             step += int(round(sum(r["steps"] * r["rows"] for r in parts) / total))
             loss = sum(r["loss"] * r["rows"] for r in parts) / total
             pb = sc.broadcast(params)
-            held_mse = squared_error(pb, held, features)
+            held_mse = _squared_error(pb, held)
             pb.unpersist()
             history.append((epoch, float(loss), float(held_mse)))
             if held_mse < best - 1e-4:

@@ -44,6 +44,15 @@ def test_mlp_learns_the_planted_signal(spark, planted):
     assert _mae(scored) < 0.5 * zero
 
 
+def test_training_holds_one_block_of_rows_at_a_time(spark):
+    """Made-up rows, far more of them in a partition than a block may hold."""
+    n = 9 * mlp.BLOCK_ROWS
+    rows = spark.range(n).select(F.lit("A").alias("station"), F.col("id").alias("datetime_hour"), F.col("id").alias("x"), F.lit(1).alias("label"))
+    sizes = mlp._blocks(rows.coalesce(1), ["x"]).map(lambda lines: (len(lines), float(lines[:, 0].sum(dtype=float)))).collect()
+    assert max(size for size, _ in sizes) <= mlp.BLOCK_ROWS
+    assert sum(size for size, _ in sizes) == n and sum(x for _, x in sizes) == n * (n - 1) / 2
+
+
 def test_arimax_recovers_planted_coefficients():
     rng = np.random.default_rng(0)
     n = 3000

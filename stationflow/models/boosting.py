@@ -4,8 +4,9 @@ Feature values are replaced by the number of their bin, and each task keeps its
 rows as a few arrays.  To grow a tree level by level, every task sums the residuals
 of its rows by node and bin, Spark adds these sums up, and the best splits and the
 values of the new leaves follow from them: rows never move, and what is added up
-does not grow with the rows.  This imperative work on cached arrays is what RDDs
-are for.
+does not grow with the rows.  Of the two children of a node only the smaller one is
+summed; the other has what is left of their parent's sums.  This imperative work on
+cached arrays is what RDDs are for.
 
 Trees are saved stage by stage.  A run that was stopped goes on from the last saved
 stage and gives the same model, since bins, row blocks and random draws are fixed.
@@ -28,7 +29,7 @@ from stationflow.sources.sinks import write_table
 
 #: Values of a feature are told apart by up to so many bins, besides one for nulls.
 _BINS = 64
-_BLOCK_ROWS = 500_000
+_BLOCK_ROWS = 1 << 17
 _TREE = "tree int, feature array<int>, bin array<int>, value array<double>, gain array<double>"
 
 
@@ -62,16 +63,23 @@ class Tree:
         n = 2 ** (depth + 1) - 1
         return Tree(np.full(n, -1, np.int32), np.zeros(n, np.int32), np.zeros(n), np.zeros(n))
 
-    def leaves(self, bins: np.ndarray) -> np.ndarray:
-        """The node that each row ends in; ``bins`` has one line a feature."""
-        node, rows = np.zeros(bins.shape[1], np.int64), np.arange(bins.shape[1])
-        while True:
-            feature = self.feature[node]
-            inner = feature >= 0
-            if not inner.any():
-                return node
-            right = bins[feature, rows] > self.bin[node]
-            node = np.where(inner, 2 * node + 1 + right, node)
+    def ends(self, bins: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """Each leaf, and which rows end in it; ``bins`` has one line a feature."""
+        found = [(0, np.ones(bins.shape[1], bool))]
+        while found:
+            node, rows = found.pop()
+            if self.feature[node] < 0:
+                yield node, rows
+            else:
+                right = rows & (bins[self.feature[node]] > np.uint8(self.bin[node]))
+                found += [(2 * node + 1, rows ^ right), (2 * node + 2, right)]
+
+    def forecast(self, bins: np.ndarray) -> np.ndarray:
+        """What the tree adds to the forecast of each row."""
+        leaf = np.zeros(bins.shape[1], np.uint16)
+        for node, rows in self.ends(bins):
+            leaf += rows * np.uint16(node)
+        return self.value[leaf]
 
 
 @dataclass
@@ -93,7 +101,7 @@ class BoostedTrees:
             bins = model.value.binned([c.to_numpy(np.float64) for c in columns])
             total = np.full(bins.shape[1], model.value.base)
             for tree in model.value.trees:
-                total += tree.value[tree.leaves(bins)]
+                total += tree.forecast(bins)
             return pd.Series(total)
 
         return df.withColumn(name, F.pandas_udf(score, "double")(*[F.col(c).cast("double") for c in self.features]))
@@ -109,7 +117,7 @@ class BoostedTrees:
                 bins, left = model.value.binned(list(values[:-1])), values[-1] - model.value.base
                 n += len(batch)
                 for i, tree in enumerate(model.value.trees):
-                    left -= tree.value[tree.leaves(bins)]
+                    left -= tree.forecast(bins)
                     squares[i] += left @ left
             yield pd.DataFrame({"round": np.arange(1, len(squares) + 1), "squares": squares, "n": n})
 
@@ -163,48 +171,60 @@ def _sums(rdd: RDD) -> np.ndarray:
     return rdd.reduce(np.add) if rdd.getNumPartitions() <= 32 else rdd.treeReduce(np.add)
 
 
+def _sibling(node: int) -> int:
+    return node + 1 if node % 2 else node - 1
+
+
 def _grow(data: RDD, number: int, settings: Settings, features: int) -> Tree:
     """One more tree for ``data``: (block number, bins, residuals)."""
     tree = Tree.empty(settings.depth)
     luck = np.random.default_rng((settings.seed, number))
     columns = np.sort(luck.permutation(features)[: max(1, round(settings.columns * features))])
     width = _BINS + 1
+    sums, counted, nodes = {}, [0], [0]
     for level in range(settings.depth):
-        first, nodes = 2**level - 1, 2**level
 
-        def histogram(block: tuple, tree: Tree = tree, first: int = first, nodes: int = nodes) -> np.ndarray:
+        def histogram(block: tuple, tree: Tree = tree, counted: list[int] = counted) -> np.ndarray:
             place, bins, residuals = block
-            node = tree.leaves(bins) - first
-            seen = node >= 0
-            if settings.rows < 1:
-                seen &= np.random.default_rng((settings.seed, number, place)).random(len(node)) < settings.rows
-            node, residuals = node[seen] * width, residuals[seen]
-            out = np.empty((2, len(columns), nodes * width))
+            seen = np.random.default_rng((settings.seed, number, place)).random(len(residuals)) < settings.rows
+            held = dict(tree.ends(bins))
+            rows = [np.flatnonzero(held[node] & seen) for node in counted]
+            first = np.repeat(np.arange(len(counted)) * width, [len(r) for r in rows])
+            rows = np.concatenate(rows)
+            left, out = residuals[rows], np.empty((2, len(columns), len(counted) * width))
             for i, column in enumerate(columns):
-                cell = node + bins[column][seen]
-                out[0, i] = np.bincount(cell, residuals, nodes * width)
-                out[1, i] = np.bincount(cell, minlength=nodes * width)
+                cell = first + bins[column][rows]
+                out[0, i] = np.bincount(cell, left, out.shape[2])
+                out[1, i] = np.bincount(cell, minlength=out.shape[2])
             return out
 
-        below = _sums(data.map(histogram)).reshape(2, len(columns), nodes, width).cumsum(axis=3)
+        found = _sums(data.map(histogram)).reshape(2, len(columns), len(counted), width)
+        parents, sums = sums, {node: found[:, :, i] for i, node in enumerate(counted)}
+        if level:
+            sums |= {_sibling(node): parents[(node - 1) // 2] - sums[node] for node in counted}
+        below = np.stack([sums[node] for node in nodes], axis=2).cumsum(axis=3)
         total, count = below[:, 0, :, -1]
         score = lambda residuals, rows: residuals**2 / (rows + settings.penalty + 1e-300)
         rest = np.stack([total, count])[:, None, :, None] - below
         gain = score(*below) + score(*rest) - score(total, count)[None, :, None]
         gain = np.where((below[1] >= 1) & (rest[1] >= 1), gain, -1.0)
-        best = gain.transpose(1, 0, 2).reshape(nodes, -1)
+        best = gain.transpose(1, 0, 2).reshape(len(nodes), -1)
         choice = best.argmax(axis=1)
         leaf = lambda residuals, rows: settings.rate * residuals / (rows + settings.penalty + 1e-300)
         if level == 0:
             tree.value[0] = leaf(total, count)[0]
-        splits = [i for i in range(nodes) if best[i, choice[i]] > 1e-9]
-        for i in splits:
+        counted, later = [], []
+        for i, node in enumerate(nodes):
+            if best[i, choice[i]] <= 1e-9:
+                continue
             column, cut = divmod(int(choice[i]), width)
-            node = first + i
             tree.feature[node], tree.bin[node], tree.gain[node] = columns[column], cut, best[i, choice[i]]
             tree.value[2 * node + 1] = leaf(*below[:, column, i, cut])
             tree.value[2 * node + 2] = leaf(*rest[:, column, i, cut])
-        if not splits:
+            later += [2 * node + 1, 2 * node + 2]
+            counted.append(later[-2] if below[1, column, i, cut] <= rest[1, column, i, cut] else later[-1])
+        nodes = later
+        if not nodes:
             break
     return tree
 
@@ -250,7 +270,7 @@ def fit_boosting(train: DataFrame, features: list[str], path: str, settings: Set
         labels = np.frombuffer(row["labels"], np.float64) - started.value.base
         bins = np.frombuffer(row["bins"], np.uint8).reshape(-1, len(labels))
         for tree in started.value.trees:
-            labels = labels - tree.value[tree.leaves(bins)]
+            labels = labels - tree.forecast(bins)
         return row["number"], bins, labels
 
     blocks = spark.read.parquet(f"{path}/blocks")
@@ -265,7 +285,7 @@ def fit_boosting(train: DataFrame, features: list[str], path: str, settings: Set
                 before.unpersist()  # the first sums of this tree have brought its successor into memory
             fresh.append(tree)
             before = data
-            data = before.map(lambda b, tree=tree: (b[0], b[1], b[2] - tree.value[tree.leaves(b[1])])).persist(StorageLevel.MEMORY_AND_DISK)
+            data = before.map(lambda b, tree=tree: (b[0], b[1], b[2] - tree.forecast(b[1]))).persist(StorageLevel.MEMORY_AND_DISK)
             if len(fresh) == step:
                 data.checkpoint()  # or the steps behind each array would grow with every tree
         rows = [(len(model.trees) + i, t.feature.tolist(), t.bin.tolist(), t.value.tolist(), t.gain.tolist()) for i, t in enumerate(fresh)]

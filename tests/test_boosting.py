@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stationflow.jobs import models
+from stationflow.models import boosting
 from stationflow.models.boosting import Settings, fit_boosting, load_boosting
 
 
@@ -57,6 +58,23 @@ def test_a_stopped_run_ends_as_one_that_was_not(spark, tmp_path):
     assert gains["x"] > 20 * gains["z"] and gains["y"] > 20 * gains["z"]
 
 
+def test_only_the_smaller_child_of_a_node_is_summed(spark, monkeypatch, tmp_path):
+    cells, add_up = [], boosting._sums
+
+    def counted(rdd):
+        found = add_up(rdd)
+        cells.append(found.size)
+        return found
+
+    monkeypatch.setattr(boosting, "_sums", counted)
+    df = _frame(spark)
+    model = fit_boosting(df, ["x", "y", "z"], str(tmp_path / "m"), Settings(trees=1, rate=1.0, depth=4, penalty=0.0))
+    assert [n // cells[0] for n in cells] == [1, 1, 2, 4]
+    # without penalty a leaf's value is the mean of its rows, whether they were summed or not
+    leaves = model.predict(df).groupBy("y_pred").agg(F.avg("label").alias("mean")).collect()
+    assert len(leaves) == 16 and all(leaf.mean == pytest.approx(leaf.y_pred) for leaf in leaves)
+
+
 def test_a_missing_model_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         load_boosting(spark, str(tmp_path / "nothing"))

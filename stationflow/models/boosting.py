@@ -19,6 +19,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import RDD, StorageLevel, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -138,7 +139,14 @@ def bin_edges(df: DataFrame, features: list[str]) -> list[np.ndarray]:
 
     A value that most rows have, such as no demand, takes one bin and leaves the others to the rest.
     """
-    values = df.select(F.inline(F.array(*[F.struct(F.lit(i).alias("place"), F.col(c).cast("double").alias("value")) for i, c in enumerate(features)])))
+
+    def different(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [column.unique() for column in batch.columns]
+            places = np.repeat(np.arange(len(found), dtype=np.int32), [len(f) for f in found])
+            yield pa.RecordBatch.from_arrays([pa.array(places), pa.concat_arrays(found)], names=["place", "value"])
+
+    values = df.select(*[F.col(c).cast("double") for c in features]).mapInArrow(different, "place int, value double")
     shares = [i / _BINS for i in range(1, _BINS)]
     cuts = values.dropna().distinct().groupBy("place").agg(F.percentile_approx("value", shares).alias("cuts"), F.max("value").alias("most")).collect()
     found = {row["place"]: np.unique([c for c in row["cuts"] if c < row["most"]]) for row in cuts}

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from stationflow.jobs import models
 from stationflow.models import boosting
-from stationflow.models.boosting import Settings, fit_boosting, load_boosting
+from stationflow.models.boosting import Settings, bin_edges, fit_boosting, load_boosting
 
 
 def _frame(spark, n=3000, seed=1):
@@ -75,6 +75,11 @@ def test_only_the_smaller_child_of_a_node_is_summed(spark, monkeypatch, tmp_path
     assert len(leaves) == 16 and all(leaf.mean == pytest.approx(leaf.y_pred) for leaf in leaves)
 
 
+def test_bins_part_the_different_values(spark):
+    df = spark.createDataFrame([(0.0, None)] * 500 + [(1.0, 7.0), (2.0, float("nan")), (None, 7.0)], "x double, y double").repartition(4)
+    assert [e.tolist() for e in bin_edges(df, ["x", "y"])] == [[0.0, 1.0], []]
+
+
 def test_a_missing_model_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         load_boosting(spark, str(tmp_path / "nothing"))

@@ -264,7 +264,7 @@ def fit_boosting(train: DataFrame, features: list[str], path: str, settings: Set
     spark = train.sparkSession
     if not path_exists(spark, f"{path}/start/_SUCCESS"):
         model = BoostedTrees(list(features), bin_edges(train, features), float(train.agg(F.avg(label)).first()[0]))
-        write_table(_row_blocks(train.repartition(spark.sparkContext.defaultParallelism), model, label), f"{path}/blocks")
+        write_table(_row_blocks(train, model, label), f"{path}/blocks")
         start = [(model.features, [e.tolist() for e in model.edges], model.base)]
         write_table(spark.createDataFrame(start, "features array<string>, edges array<array<double>>, base double"), f"{path}/start")
     model = load_boosting(spark, path)

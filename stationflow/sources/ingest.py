@@ -1,6 +1,8 @@
 """Exactly-once loading of delivered trip archives into a partitioned trip table.
 
-Archives are taken in order of ``delivered_at``, a few per commit.  Each commit
+Archives are taken in order of ``delivered_at``, a few per commit, or a quarter of
+them where many are pending: each commit lists the whole table, so their number
+must not grow with the archives.  Each commit
 writes the rows of its archives with dynamic partition overwrite, partitioned
 by delivery month and archive name, so an archive's rows land all together or
 not at all, and loading an archive again replaces its partition instead of
@@ -18,6 +20,8 @@ from pyspark.sql import functions as F
 from stationflow.sources.archives import zipped_trip_rows
 from stationflow.sources.tables import TRIP_COLUMNS
 
+#: A load makes at most so many commits, unless told how many archives each takes.
+COMMITS = 4
 LEDGER_SCHEMA = "archive_name string, delivered_at timestamp_ntz, archive_month string, rows long"
 
 
@@ -51,7 +55,7 @@ def pending_archives(archives: DataFrame, ledger: DataFrame) -> list:
 
 
 def ingest_archives(archives: DataFrame, table_path: str, ledger_path: str,
-                    per_commit: int = 8, max_archives: int | None = None) -> int:
+                    per_commit: int | None = None, max_archives: int | None = None) -> int:
     """Load every pending archive once; returns how many archives were loaded.
 
     ``max_archives`` stops after that many archives, as a stopped run would.
@@ -60,6 +64,7 @@ def ingest_archives(archives: DataFrame, table_path: str, ledger_path: str,
     pending = pending_archives(archives, loaded_archives(spark, ledger_path))
     if max_archives is not None:
         pending = pending[:max_archives]
+    per_commit = per_commit or max(8, -(-len(pending) // COMMITS))
     done = 0
     for start in range(0, len(pending), per_commit):
         names = [r["archive_name"] for r in pending[start:start + per_commit]]

@@ -1,6 +1,7 @@
 """Archive reading against a plain Python reader, and exactly-once ingest."""
 
 import csv
+import datetime as dt
 import io
 import os
 import zipfile
@@ -9,6 +10,7 @@ from collections import Counter
 import pyarrow.parquet as pq
 import pytest
 
+from stationflow.sources import ingest
 from stationflow.sources.archives import zipped_trip_rows
 from stationflow.sources.ingest import ingest_archives, read_ingested
 from stationflow.sources.tables import COORD_COLUMNS, TRIP_COLUMNS, read_ride_archives
@@ -86,3 +88,22 @@ def test_uneven_lines_and_empty_members_are_kept_out_of_the_way(spark):
     assert len(rows) == 3
     short = next(r for r in rows if r["ride_id"] == "short")
     assert short["rideable_type"] == "classic_bike" and short["started_at"] is None
+
+
+def test_many_archives_are_loaded_in_few_commits(spark, tmp_path, monkeypatch):
+    """Small archives made up by the test; one has no rows."""
+    def packed(i):
+        data = io.BytesIO()
+        with zipfile.ZipFile(data, "w") as zf:
+            zf.writestr("trips.csv", "ride_id\n" + (f"r{i}\n" if i else ""))
+        return bytearray(data.getvalue())
+
+    archives = spark.createDataFrame([(f"a{i}.zip", packed(i), dt.datetime(2024, 1 + i % 12, 1)) for i in range(41)],
+                                     "archive_name string, content binary, delivered_at timestamp_ntz")
+    commits = []
+    monkeypatch.setattr(ingest, "zipped_trip_rows", lambda chosen, **kw: commits.append(1) or zipped_trip_rows(chosen, **kw))
+    table, ledger = str(tmp_path / "trips"), str(tmp_path / "ledger")
+    assert ingest_archives(archives, table, ledger) == 41
+    assert len(commits) == ingest.COMMITS
+    assert sorted(r.ride_id for r in read_ingested(spark, table).collect()) == sorted(f"r{i}" for i in range(1, 41))
+    assert ingest_archives(archives, table, ledger) == 0

@@ -3,8 +3,7 @@
 Documents are cut into passages of 24 words, weighed by TF-IDF over the words of the
 benchmark; no other word can add to a cosine with a benchmark text.  A randomised
 singular value decomposition, summed over the cluster, gives a latent space in which
-passages that share few exact words can still be close.  It is fitted to about
-``FITTED`` passages, those of documents drawn by their hash; all passages are searched.
+passages that share few exact words can still be close.  It is fitted to all passages.
 Benchmark texts are the queries.  The places nearest to one of them are read first,
 and the longest common subsequence with the text around a place decides.  Nearly all
 words in order mean a copy.  Fewer do as a paraphrase, provided that the answer, the
@@ -38,8 +37,6 @@ PASSAGE, RANK = 24, 128
 COMMON = 0.5
 COPY, PARAPHRASE = 0.8, 0.6
 ITEMS = 2000
-#: Passages that the latent space is fitted to.
-FITTED = 200_000
 _CHUNK = 1 << 14
 _FOUND = "doc_id long, text_hash long, item_id long, cosine double, in_order double, answered boolean, first_word long"
 
@@ -116,8 +113,8 @@ def _document_counts(docs: DataFrame, terms: np.ndarray) -> tuple[np.ndarray, in
     return (total[:-1], int(total[-1])) if len(total) else (np.zeros(len(terms)), 0)
 
 
-def _latent_space(docs: DataFrame, terms: np.ndarray, weights: np.ndarray, passages: int) -> np.ndarray:
-    """Leading right singular vectors of the matrix of about ``FITTED`` of all ``passages``.
+def _latent_space(docs: DataFrame, terms: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Leading right singular vectors of the matrix of all passages.
 
     With passages as rows of A, the pass sums AᵀA times random directions; the
     eigenvectors of AᵀA follow from that product alone.
@@ -144,10 +141,9 @@ def _latent_space(docs: DataFrame, terms: np.ndarray, weights: np.ndarray, passa
                 total[term[starts]] += np.add.reduceat(seen[np.repeat(np.arange(len(begins)), sizes)[order]], starts, axis=0)
         yield _emit(total * weights[:, None])
 
-    share = min(1.0, FITTED / max(passages, 1))
-    drawn = F.pmod(F.xxhash64("text", F.lit("latent")), F.lit(1_000_000)) < max(1, round(share * 1_000_000))
-    # a few tasks: each sends a whole matrix
-    product = _summed(docs.select("text").filter(drawn).repartition(8).mapInPandas(sketch, "chunk int, part int, data binary")).reshape(len(terms), width)
+    # each task sends a whole matrix, so there are no more of them than can run at once
+    few = docs.select("text").coalesce(docs.sparkSession.sparkContext.defaultParallelism)
+    product = _summed(few.mapInPandas(sketch, "chunk int, part int, data binary")).reshape(len(terms), width)
     inner = directions.T @ product
     values, vectors = np.linalg.eigh((inner + inner.T) / 2)
     kept = values > max(values[-1], 0) * 1e-10
@@ -275,5 +271,5 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         if not passages:
             break
         weights = np.log((passages + 1) / (counts + 1)) + 1e-3  # never 0: copies of an item make its own words common
-        out = out.unionByName(_search(docs, items, terms, counts, weights, _latent_space(docs, terms, weights, passages)))
+        out = out.unionByName(_search(docs, items, terms, counts, weights, _latent_space(docs, terms, weights)))
     return out

@@ -2,9 +2,11 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
-from stationflow.llm import language, mixing, sharding
+from stationflow.llm import decontaminate, language, mixing, sharding
+from stationflow.llm.batches import words
 from stationflow.llm.decontaminate import contaminated
 
 _LETTERS = {"aa": "abcde", "bb": "vwxyz", "cc": "klmno"}
@@ -188,3 +190,12 @@ def test_leaks_are_dropped_by_text_when_ids_are_null_or_repeated(spark, tmp_path
     rows = [(i, passage(70)) for i in range(30)] + [(None, f"{passage(20)} {item}"), (3, f"{item} {passage(20)}"), (None, "clean")]
     kept = corpus_pipeline.remove_benchmark_leaks(spark, spark.createDataFrame(rows, "doc_id long, text string"), str(tmp_path)).collect()
     assert {(r.doc_id, r.text) for r in kept} == {r for r in rows if item not in r[1]}
+
+
+def test_the_latent_space_is_fitted_to_every_passage(spark):
+    """Made-up texts: a very long one, and short ones that each have a word of their own."""
+    rare = [f"word{i}" for i in range(40)]
+    docs = spark.createDataFrame([(w,) for w in rare], "text string").union(spark.range(1).select(F.repeat(F.lit("often "), 6_000_000)))
+    terms = np.unique(words([" ".join([*rare, "often"])])[0])
+    space = decontaminate._latent_space(docs, terms, np.ones(len(terms)))
+    assert np.linalg.norm(space, axis=1).min() > 0.9  # 0 for a word that was left out

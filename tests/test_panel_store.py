@@ -5,9 +5,11 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from stationflow.functions.times import month_key
 from stationflow.jobs import common, panels
 from stationflow.operators.features import add_lags
-from stationflow.sources.panel_store import read_panel, source_mark, write_panel
+from stationflow.plans.panels import hourly_panel
+from stationflow.sources.panel_store import BUCKET_BYTES, BUCKETS, buckets_for, read_panel, source_mark, write_panel
 from stationflow.sources.tables import read_rides
 
 
@@ -54,6 +56,27 @@ def test_a_month_reads_its_files_and_stations_stay_in_place(spark, panel, tmp_pa
     assert "Exchange" not in plan(add_lags(stored))
 
 
+def test_stations_are_dealt_once_for_lags_and_storage(spark, small_root, tmp_path):
+    trips = common.hourly_trips(spark, small_root)
+    built = hourly_panel(trips, 24)
+    dealt = built.repartition(24, "station").sortWithinPartitions("station", "datetime_hour")
+    above_lags = dealt._jdf.queryExecution().executedPlan().toString().split("Window [")[0]
+    assert "Exchange" not in above_lags and "Sort" not in above_lags
+    stored = write_panel(built, str(tmp_path), "a", 24)
+    spark.sql(f"DROP TABLE {spark.read.parquet(f'{tmp_path}/current').first()['name']}")
+    again = read_panel(spark, str(tmp_path), "a")
+    assert again.count() == built.count() and again.exceptAll(built.withColumn("month_key", month_key("datetime_hour"))).isEmpty()
+    assert stored.columns == again.columns
+
+
+def test_buckets_grow_with_the_ride_files(spark, tmp_path):
+    (tmp_path / "small").write_bytes(b"x")
+    assert buckets_for(spark, str(tmp_path)) == BUCKETS
+    with open(tmp_path / "large", "wb") as file:
+        file.truncate(100 * BUCKET_BYTES)
+    assert buckets_for(spark, str(tmp_path)) == 101
+
+
 def test_changed_rides_never_meet_an_old_panel(spark, small_root, tmp_path):
     rides = read_rides(spark, small_root)
     few = rides.filter(F.col("start_station_name").startswith("A") | F.col("start_station_name").startswith("B"))

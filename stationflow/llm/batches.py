@@ -12,7 +12,7 @@ _INVERSE = pow(_BASE, -1, 1 << 64)
 _powers = {"up": np.ones(1, np.uint64), "down": np.ones(1, np.uint64)}
 
 
-def slices(texts: Sequence[str], limit: int = 1_000_000) -> Iterator[slice]:
+def slices(texts: Sequence[str], limit: int = 250_000) -> Iterator[slice]:
     """Consecutive slices of about ``limit`` characters; a longer text gets its own."""
     first, size = 0, 0
     for i, text in enumerate(texts):

@@ -17,7 +17,19 @@ PACKINGS = ((60, 1), (30, 2), (20, 3), (15, 4), (12, 5), (10, 6), (8, 7), (7, 8)
 _PER_WORD = np.array([n for n, _ in PACKINGS])
 #: The smallest id too wide for each packing, and the rank of its width.
 _LIMITS = np.array([1 << width for _, width in PACKINGS], np.uint64)
-_WIDTH_RANK = np.arange(len(PACKINGS))
+
+
+def _packings(ranks: np.ndarray) -> np.ndarray:
+    """For a word that begins at each id, the selector that holds most ids; ``ranks``: the width each id needs."""
+    chosen, widest, size = np.full(len(ranks), len(PACKINGS) - 1, np.uint8), ranks, 1
+    for selector in range(len(PACKINGS) - 1, -1, -1):
+        more = PACKINGS[selector][0] - size
+        if more:  # the widest of a longer run is that of two shorter ones
+            longer = widest.copy()
+            np.maximum(widest[:-more], widest[more:], out=longer[:-more])
+            widest, size = longer, size + more
+        chosen[widest <= selector] = selector
+    return chosen
 
 
 def pack(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -35,13 +47,12 @@ def pack(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     whole[: len(ids)] = ids
     padded[:, :BLOCK] = whole.reshape(blocks, BLOCK)
     padded = padded.reshape(-1)
-    following = np.lib.stride_tricks.sliding_window_view(np.searchsorted(_LIMITS, padded, "right").astype(np.uint8), _PER_WORD[0])
+    best = _packings(np.searchsorted(_LIMITS, padded, "right").astype(np.uint8))
     at = np.arange(blocks) * (BLOCK + _PER_WORD[0])
     end = at + np.minimum(BLOCK, len(ids) - np.arange(blocks) * BLOCK)
     begins, selectors = [], []
     while at.size:
-        widest = np.maximum.accumulate(following[at], axis=1)[:, _PER_WORD - 1]
-        chosen = np.argmax(widest <= _WIDTH_RANK, axis=1)
+        chosen = best[at]
         begins.append(at)
         selectors.append(chosen)
         at = at + _PER_WORD[chosen]

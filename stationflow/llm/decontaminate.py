@@ -256,8 +256,10 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     that was compared begins.
     """
     spark = docs.sparkSession
-    benchmark = stored(benchmark.filter(F.col("text").isNotNull()).select("item_id", "text").distinct().repartition(
-        max(1, -(-benchmark.count() // ITEMS)), F.xxhash64("text")).withColumn("block", F.spark_partition_id()), "benchmark")
+    # by text alone: each block is a search through all documents, however many partitions there are
+    blocks = max(1, -(-benchmark.count() // ITEMS))
+    benchmark = stored(benchmark.filter(F.col("text").isNotNull()).select("item_id", "text").distinct()
+                       .withColumn("block", F.pmod(F.xxhash64("text"), F.lit(blocks))), "benchmark")
     out = spark.createDataFrame([], _FOUND)
     for block in [r["block"] for r in benchmark.select("block").distinct().orderBy("block").collect()]:
         rows = benchmark.filter(F.col("block") == block).orderBy("item_id", "text").collect()

@@ -94,6 +94,18 @@ def test_benchmark_items_are_found_in_documents(spark):
     assert contaminated(docs.limit(0), benchmark).count() == 0
 
 
+def test_a_small_benchmark_is_searched_once_however_its_rows_are_dealt(spark, monkeypatch):
+    frame, fit, fitted = type(spark.range(0)), decontaminate._latent_space, []
+    dealt = frame.repartition
+    monkeypatch.setattr(frame, "repartition", lambda self, n, *by: dealt(self, 7, *by))
+    monkeypatch.setattr(decontaminate, "_latent_space", lambda *given: fitted.append(1) or fit(*given))
+    items = [(i, f"word{i} second{i} third{i} fourth{i}") for i in range(20)]
+    docs = spark.createDataFrame([(i, f"before {text} after") for i, text in items], "doc_id long, text string")
+    got = contaminated(docs, spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id) for r in got} == {(i, i) for i in range(20)}
+    assert len(fitted) == 1
+
+
 def _vocabulary(luck, n):
     return ["".join(luck.choice("abcdefghijklmnop") for _ in range(6)) for _ in range(n)]
 

@@ -89,3 +89,19 @@ def test_changed_rides_never_meet_an_old_panel(spark, small_root, tmp_path):
     assert source_mark(spark, path) != mark
     latest = lambda df: df.agg(F.max("datetime_hour")).first()[0]
     assert latest(panels.hourly_feature_panel(spark, str(tmp_path))) > latest(first)
+
+
+def test_hourly_panel_rows_are_built_without_sorting_them(spark):
+    """Made-up trips: a station without departures, hours without trips, and names that differ in case."""
+    hour = lambda h: dt.datetime(2024, 1, 30, 22, 15) + dt.timedelta(hours=h)
+    rows = [(hour(h), a, 1.0, 2.0, b, 3.0, 4.0) for h, a, b in
+            [(0, "Dock", "Pier"), (0, "Dock", "dock"), (3, "dock", "Dock"), (26, "Dock", "Sink"), (27, "dock", "Pier"), (60, "Dock", "dock")]]
+    ends = ", ".join(f"{end}_station_name string, {end}_lat double, {end}_lng double" for end in ("start", "end"))
+    trips = spark.createDataFrame(rows, f"started_at timestamp_ntz, {ends}")
+    got, wanted = hourly_panel(trips, 3, series=True), hourly_panel(trips, 3)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, wanted.collect()))
+    assert got.count() == 4 * (61 - 24)
+    plan = got.repartition(3, "station")._jdf.queryExecution().executedPlan().toString()
+    above_hours = plan.split("Generate posexplode")[0]
+    assert above_hours != plan and "Window" not in plan
+    assert "Exchange" not in above_hours and "Sort" not in above_hours

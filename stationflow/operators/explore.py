@@ -251,14 +251,18 @@ def dataset_overview(df: DataFrame, by: str | None = None, scopes=None) -> DataF
 
     ``scopes`` lists groups that get a row even when empty.
     """
-    def summary(frame, scope_col):
-        return frame.groupBy(scope_col.alias("scope")).agg(
-            F.count(F.lit(1)).alias("rows"), F.count_distinct("station").alias("stations"),
-            F.min("datetime_hour").alias("first_hour"), F.max("datetime_hour").alias("last_hour"))
+    # the rows are read once; what follows has a row for each station and group
+    per = df.groupBy("station", *([by] if by else [])).agg(
+        F.count(F.lit(1)).alias("rows"), F.min("datetime_hour").alias("first_hour"), F.max("datetime_hour").alias("last_hour"))
 
-    out = summary(df, F.lit("all"))
+    def summary(scope_col):
+        return per.groupBy(scope_col.alias("scope")).agg(
+            F.sum("rows").alias("rows"), F.count_distinct("station").alias("stations"),
+            F.min("first_hour").alias("first_hour"), F.max("last_hour").alias("last_hour"))
+
+    out = summary(F.lit("all"))
     if by is not None:
-        out = out.unionByName(summary(df, F.col(by)))
+        out = out.unionByName(summary(F.col(by)))
     if scopes:
         spark = df.sparkSession
         spine = spark.createDataFrame([(s,) for s in ["all", *scopes]], "scope string")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from stationflow.functions.times import month_key
 from stationflow.jobs import common, panels
+from stationflow.operators.explore import dataset_overview
 from stationflow.operators.features import add_lags
 from stationflow.plans.panels import hourly_panel
 from stationflow.sources.panel_store import BUCKET_BYTES, BUCKETS, buckets_for, read_panel, source_mark, write_panel
@@ -105,3 +106,9 @@ def test_hourly_panel_rows_are_built_without_sorting_them(spark):
     above_hours = plan.split("Generate posexplode")[0]
     assert above_hours != plan and "Window" not in plan
     assert "Exchange" not in above_hours and "Sort" not in above_hours
+
+
+def test_an_overview_reads_the_panel_once(spark, panel):
+    got = dataset_overview(panel.withColumn("split", F.when(F.col("station") == "NA", "test").otherwise("train")), by="split")
+    assert {(r.scope, r.rows, r.stations) for r in got.collect()} == {("all", 63, 7), ("train", 54, 6), ("test", 9, 1)}
+    assert "ReusedExchange" in got._jdf.queryExecution().executedPlan().toString()

@@ -37,6 +37,8 @@ PASSAGE, RANK = 24, 128
 COMMON = 0.5
 COPY, PARAPHRASE = 0.8, 0.6
 ITEMS = 2000
+#: How many of the most common terms are held as columns of a full matrix.
+OFTEN = 256
 _CHUNK = 1 << 14
 _FOUND = "doc_id long, text_hash long, item_id long, cosine double, in_order double, answered boolean, first_word long"
 
@@ -48,19 +50,38 @@ def _lookup(hashes: np.ndarray, terms: np.ndarray) -> np.ndarray:
 
 
 class _Filter:
-    """:func:`_lookup` behind a table of low bits, which turns most other words away."""
+    """:func:`_lookup` behind a table of low bits, which names the term of most words and turns most others away."""
 
     def __init__(self, terms: np.ndarray):
-        self.terms, self.seen = terms, np.zeros(1 << 18, bool)
-        self.seen[terms & np.uint64((1 << 18) - 1)] = True
+        self.terms, self.held = terms, np.full(1 << 18, -1, np.int32)
+        self.held[terms & np.uint64((1 << 18) - 1)] = np.arange(len(terms))
 
     def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Positions of the words that are terms, and which terms they are."""
-        at = np.flatnonzero(self.seen[hashes & np.uint64((1 << 18) - 1)])
-        term = _lookup(hashes[at], self.terms)
+        term = self.held[(hashes & np.uint64((1 << 18) - 1)).astype(np.int64)]
+        at = np.flatnonzero(term >= 0)
+        term, own = term[at].astype(np.int64), hashes[at]
+        # another term may share the low bits
+        other = np.flatnonzero(self.terms[term] != own)
+        term[other] = _lookup(own[other], self.terms)
         return at[term >= 0], term[term >= 0]
 
 
+def _changes(values: np.ndarray) -> np.ndarray:
+    """Where runs of equal values begin."""
+    return np.flatnonzero(np.concatenate((np.ones(min(len(values), 1), bool), values[1:] != values[:-1])))
+
+
+def _add_rows(total: np.ndarray, to: np.ndarray, table: np.ndarray, take: np.ndarray) -> None:
+    """``total[to] += table[take]`` where ``to`` may repeat: first the first row for each place, then the second ones."""
+    order = np.argsort(to, kind="stable")
+    begins = _changes(to[order])
+    turn = np.arange(len(to)) - np.repeat(begins, np.diff(np.append(begins, len(to))))
+    order = order[np.argsort(turn, kind="stable")]
+    for now in np.split(order, np.cumsum(np.bincount(turn))[:-1]):
+        total[to[now]] += table[take[now]]
+
+
 def _passages(edges: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The number of each text's first passage, the passages in all, and the words before each text."""
     counts = -(-np.diff(edges) // PASSAGE)
@@ -71,10 +92,12 @@ def _cells(hashes: np.ndarray, edges: np.ndarray, known: _Filter) -> tuple[np.nd
     """Passage and term of every distinct benchmark word in each passage, and where texts begin."""
     first, _, _ = _passages(edges)
     at, term = known.find(hashes)
-    text = np.searchsorted(edges, at, "right") - 1
+    text = np.repeat(np.arange(len(edges) - 1), np.diff(edges))[at]
     passage = first[text] + (at - edges[text]) // PASSAGE
-    cells = np.unique(passage * np.int64(len(known.terms)) + term)
-    return cells // len(known.terms), cells % len(known.terms), first
+    cells = np.sort(passage * np.int64(len(known.terms)) + term)
+    cells = cells[np.diff(cells, prepend=-1) > 0]
+    passage = cells // len(known.terms)
+    return passage, cells - passage * len(known.terms), first
 
 
 def _summed(blocks: DataFrame) -> np.ndarray:
@@ -120,6 +143,10 @@ def _latent_space(docs: DataFrame, terms: np.ndarray, weights: np.ndarray) -> np
     eigenvectors of AᵀA follow from that product alone.
     """
     width = min(RANK + 8, len(terms))
+    # a few terms make up most of all text: for them whole matrices are multiplied, for the others rows are added up
+    common = np.argsort(weights, kind="stable")[:OFTEN]
+    column = np.full(len(terms), -1)
+    column[common] = np.arange(len(common))
     directions = np.random.default_rng(0).standard_normal((len(terms), width))
 
     def sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -131,14 +158,17 @@ def _latent_space(docs: DataFrame, terms: np.ndarray, weights: np.ndarray) -> np
                 passage, term, _ = _cells(*words(texts[part]), known)
                 if not len(term):
                     continue
-                begins = np.flatnonzero(np.concatenate(([True], passage[1:] != passage[:-1])))
-                sizes = np.diff(np.append(begins, len(term)))
-                square = np.add.reduceat(weights[term] ** 2, begins)
-                seen = np.add.reduceat(weighted[term], begins, axis=0) / square[:, None]
-                order = np.argsort(term, kind="stable")
-                term = term[order]
-                starts = np.flatnonzero(np.concatenate(([True], term[1:] != term[:-1])))
-                total[term[starts]] += np.add.reduceat(seen[np.repeat(np.arange(len(begins)), sizes)[order]], starts, axis=0)
+                row = np.cumsum(np.diff(passage, prepend=passage[0]) > 0)
+                square = np.bincount(row, weights[term] ** 2)
+                often = column[term] >= 0
+                held = np.zeros((len(square), len(common)), np.float32)
+                held[row[often], column[term[often]]] = 1
+                seen = held @ weighted[common]
+                row, term = row[~often], term[~often]
+                _add_rows(seen, row, weighted, term)
+                seen /= square[:, None].astype(np.float32)
+                total[common] += held.T @ seen
+                _add_rows(total, term, seen, row)
         yield _emit(total * weights[:, None])
 
     # each task sends a whole matrix, so there are no more of them than can run at once
@@ -182,7 +212,7 @@ class _Telling:
         keys = self.item[cell] * total + np.repeat(passage, n)
         order = np.argsort(keys, kind="stable")
         keys, summed = keys[order], np.concatenate(([0.0], np.cumsum(self.share[cell[order]])))
-        found = np.unique(keys)
+        found = keys[_changes(keys)]
         item, at = found // total, found % total
         text, reach = np.searchsorted(first, at, "right") - 1, -(-self.sizes[item] // PASSAGE)
         low, high = np.maximum(first[text], at - reach), np.minimum(first[text + 1], at + 2 + reach)
@@ -199,13 +229,21 @@ def _search(docs: DataFrame, items: list[tuple[int, np.ndarray, np.ndarray]], te
 
     def cosines(passage: np.ndarray, term: np.ndarray, at: np.ndarray, last: np.ndarray, item: np.ndarray) -> np.ndarray:
         """How near each passage, alone or with the next one of its text, is to its item."""
-        begins, best = np.searchsorted(passage, at), np.full(len(at), -1.0)
-        for ends in (at + 1, np.minimum(at + 2, last)):
-            sizes = np.searchsorted(passage, ends) - begins
-            for k in range(0, len(at), 1000):
-                n = sizes[k : k + 1000]
-                latent = np.add.reduceat(vectors[term[ranges(begins[k : k + 1000], n)]], np.cumsum(n) - n, axis=0)
-                best[k : k + 1000] = np.maximum(best[k : k + 1000], (_unit(latent) * queries[item[k : k + 1000]]).sum(axis=1))
+        # each passage is added up once, however many items it may hold
+        starts = _changes(passage)
+        wanted = np.zeros(int(passage[-1]) + 3, bool)
+        wanted[at], wanted[at + 1] = True, True
+        starts, ends = starts[wanted[passage[starts]]], np.append(starts[1:], len(passage))[wanted[passage[starts]]]
+        row = np.full(len(wanted), len(starts))  # the last row stands for passages without terms
+        row[passage[starts]] = np.arange(len(starts))
+        latent, n = np.zeros((len(starts) + 1, vectors.shape[1]), np.float32), ends - starts
+        _add_rows(latent, np.repeat(np.arange(len(n)), n), vectors, term[ranges(starts, n)])
+        best = np.empty(len(at))
+        for k in range(0, len(at), 1000):
+            here, sought = at[k : k + 1000], queries[item[k : k + 1000]]
+            alone = latent[row[here]]
+            both = alone + latent[np.where(here + 1 < last[k : k + 1000], row[here + 1], len(starts))]
+            best[k : k + 1000] = np.maximum((_unit(alone) * sought).sum(axis=1), (_unit(both) * sought).sum(axis=1))
         return best
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -232,7 +270,7 @@ def _search(docs: DataFrame, items: list[tuple[int, np.ndarray, np.ndarray]], te
                     # words that both have at all bound what they have in order
                     around = terms_there[begins[k] : ends[k]]
                     present[around] = True
-                    both = present[held[i]].mean()
+                    both = np.count_nonzero(present[held[i]]) / len(held[i])
                     present[around] = False
                     if both <= max(best[1], PARAPHRASE - 1e-9):
                         continue

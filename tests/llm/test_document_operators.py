@@ -211,3 +211,33 @@ def test_the_latent_space_is_fitted_to_every_passage(spark):
     terms = np.unique(words([" ".join([*rare, "often"])])[0])
     space = decontaminate._latent_space(docs, terms, np.ones(len(terms)))
     assert np.linalg.norm(space, axis=1).min() > 0.9  # 0 for a word that was left out
+
+
+def test_rows_are_added_to_places_that_repeat():
+    luck = np.random.default_rng(0)
+    to, take, table = luck.integers(0, 9, 200), luck.integers(0, 30, 200), luck.random((30, 4))
+    total, expected = np.ones((12, 4)), np.ones((12, 4))
+    np.add.at(expected, to, table[take])
+    decontaminate._add_rows(total, to, table, take)
+    assert np.allclose(total, expected)
+    decontaminate._add_rows(total, to[:0], table, take[:0])
+    assert np.allclose(total, expected)
+
+
+def test_words_with_equal_low_bits_are_told_apart():
+    terms = np.array([5, 7, 5 + (1 << 18), 5 + (1 << 19)], np.uint64)
+    at, term = decontaminate._Filter(terms).find(np.array([5 + (1 << 20), 5, 5 + (1 << 18), 6, 5 + (1 << 19), 7], np.uint64))
+    assert (at.tolist(), term.tolist()) == ([1, 2, 4, 5], [0, 2, 3, 1])
+
+
+def test_latent_space_is_that_of_all_terms_common_or_not(spark):
+    """More terms than are held as a full matrix: the space still spans every passage."""
+    luck = random.Random(5)
+    groups = [[f"w{g}x{i}" for i in range(6)] for g in range(60)]
+    docs = spark.createDataFrame([(" ".join(luck.choice(groups)),) for _ in range(3000)], "text string")
+    terms = np.unique(words([" ".join(w for g in groups for w in g)])[0])
+    assert len(terms) > decontaminate.OFTEN
+    space = decontaminate._latent_space(docs, terms, np.ones(len(terms)))
+    for group in groups:  # words that always stand together point the same way
+        own = space[np.searchsorted(terms, words([" ".join(group)])[0]), : len(groups)]
+        assert np.linalg.norm(own - own.mean(axis=0)) < 1e-4 and np.linalg.norm(own[0]) > 0.3

@@ -17,6 +17,16 @@ PACKINGS = ((60, 1), (30, 2), (20, 3), (15, 4), (12, 5), (10, 6), (8, 7), (7, 8)
 _PER_WORD = np.array([n for n, _ in PACKINGS])
 #: The smallest id too wide for each packing, and the rank of its width.
 _LIMITS = np.array([1 << width for _, width in PACKINGS], np.uint64)
+#: That rank for every id below 2**16.
+_SMALL = np.searchsorted(_LIMITS, np.arange(1 << 16, dtype=np.uint64), "right").astype(np.uint8)
+
+
+def _ranks(ids: np.ndarray) -> np.ndarray:
+    """The rank of the width that each id needs."""
+    ranks = _SMALL[(ids & np.uint64(len(_SMALL) - 1)).astype(np.int64)]
+    large = np.flatnonzero(ids >= len(_SMALL))
+    ranks[large] = np.searchsorted(_LIMITS, ids[large], "right")
+    return ranks
 
 
 def _packings(ranks: np.ndarray) -> np.ndarray:
@@ -47,25 +57,29 @@ def pack(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     whole[: len(ids)] = ids
     padded[:, :BLOCK] = whole.reshape(blocks, BLOCK)
     padded = padded.reshape(-1)
-    best = _packings(np.searchsorted(_LIMITS, padded, "right").astype(np.uint8))
-    at = np.arange(blocks) * (BLOCK + _PER_WORD[0])
-    end = at + np.minimum(BLOCK, len(ids) - np.arange(blocks) * BLOCK)
-    begins, selectors = [], []
-    while at.size:
-        chosen = best[at]
-        begins.append(at)
-        selectors.append(chosen)
-        at = at + _PER_WORD[chosen]
-        at, end = at[at < end], end[at < end]
-    begins, selectors = np.concatenate(begins), np.concatenate(selectors)
-    order = np.argsort(begins)
-    begins, selectors = begins[order], selectors[order]
+    best = _packings(_ranks(padded))
+    places = np.arange(len(padded))
+    after = places + _PER_WORD[best]
+    spare = after.reshape(blocks, -1)[:, BLOCK:]
+    spare[:] = places.reshape(blocks, -1)[:, BLOCK:]  # a block that is used up stays where it is
+    used, at = np.zeros(len(padded), bool), np.arange(blocks) * (BLOCK + _PER_WORD[0])
+    while (at % (BLOCK + _PER_WORD[0]) < BLOCK).any():
+        for _ in range(16):
+            used[at] = True
+            at = after[at]
+    used = used.reshape(blocks, -1)
+    used[:, BLOCK:] = False
+    used[-1, len(ids) - (blocks - 1) * BLOCK :] = False
+    begins = np.flatnonzero(used)
+    selectors = best[begins]
     words = selectors.astype(np.uint64)
     for selector in np.unique(selectors):
         count, width = PACKINGS[selector]
         rows = np.flatnonzero(selectors == selector)
+        held, at = words[rows], begins[rows]
         for k in range(count):
-            words[rows] |= padded[begins[rows] + k] << np.uint64(4 + k * width)
+            held |= padded[at + k] << np.uint64(4 + k * width)
+        words[rows] = held
     first = np.arange(blocks) * (BLOCK + _PER_WORD[0])
     return words, np.append(np.searchsorted(begins, first), len(words))
 

@@ -157,7 +157,8 @@ class PieceVocabulary:
         if not parts:
             empty = np.zeros(0, np.int64)
             return Pieces(empty, empty, empty, empty)
-        chars = np.frombuffer("".join(parts).encode("utf-32-le", "surrogatepass"), np.uint32)
+        joined = "".join(parts)
+        chars = np.frombuffer(joined.encode("utf-32-le", "surrogatepass"), np.uint32)
         sizes = np.array([len(p) for p in parts])
         first = np.cumsum(sizes) - sizes
         begin = self._begins(chars, first)
@@ -172,13 +173,13 @@ class PieceVocabulary:
         if not self.keeps_space:
             kept = self._kinds[chars[begins]] != _SPACE
             begins, ends, part, keys = begins[kept], ends[kept], part[kept], keys[kept]
-        rows = self._rows(keys, chars, begins, ends, np.array(special)[part])
+        rows = self._rows(keys, joined, begins, ends, np.array(special)[part])
         text = np.array(owner)[part]
         lead = np.bincount(owner, sizes, len(texts)).astype(np.int64)
         lead = (np.cumsum(lead) - lead)[text]
         return Pieces(text, begins - lead, ends - lead, rows)
 
-    def _rows(self, keys, chars, begins, ends, special) -> np.ndarray:
+    def _rows(self, keys, joined, begins, ends, special) -> np.ndarray:
         if self._index.size > _MOST_PIECES:
             self._forget()
         rows = self._index.find(keys)
@@ -186,8 +187,7 @@ class PieceVocabulary:
         if new.size:
             distinct, where = np.unique(keys[new], return_index=True)
             where = new[where]
-            raw = chars.tobytes()
-            pieces = [raw[4 * b : 4 * e].decode("utf-32-le", "surrogatepass") for b, e in zip(begins[where], ends[where])]
+            pieces = [joined[b:e] for b, e in zip(begins[where].tolist(), ends[where].tolist())]
             self._index.add(distinct[self._learn(pieces, special[where])])
             rows[new] = self._index.find(keys[new])
         return rows

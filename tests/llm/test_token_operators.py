@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from stationflow.llm import prefix_tokens, token_files
-from stationflow.llm.packed_ids import pack, unpack
+from stationflow.llm.packed_ids import BLOCK, PACKINGS, pack, unpack
 from stationflow.llm.pieces import PieceVocabulary
 from stationflow.session import fresh_dir
 
@@ -69,6 +69,18 @@ def test_packed_ids_come_back(n, top):
     assert (unpack(words, blocks, n) == ids).all()
 
 
+def test_every_word_holds_as_many_ids_as_fit():
+    luck = np.random.default_rng(3)
+    ids = luck.integers(0, 2 ** luck.integers(1, 40, 2600), dtype=np.uint64)
+    expected = []
+    for block in (ids[i : i + BLOCK].tolist() for i in range(0, len(ids), BLOCK)):
+        while block:
+            selector, count = next((s, n) for s, (n, width) in enumerate(PACKINGS) if max(block[:n]) < 1 << width)
+            expected.append(selector)
+            block = block[count:]
+    assert (pack(ids)[0] & np.uint64(15)).tolist() == expected
+
+
 def test_token_files_hold_one_stream_in_document_order(spark):
     path = _path("byte_bpe_50k.json")
     rows = [(7 * i % 31, t) for i, t in enumerate([None, *ODD_TEXTS])]
